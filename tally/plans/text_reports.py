@@ -399,3 +399,16 @@ TOP_CAPITALIZED_WORDS_SQL = ranked_sql(
 )
 TOP_ABBREVIATIONS_SQL = ranked_sql(FREQUENT_ABBREVIATIONS_SQL, "count", "abbrev", "abbrev, count")
 TOP_NAMES_SQL = ranked_sql(FREQUENT_NAMES_SQL, "count", "name", "name, count")
+
+ARTICLE_STATS_SQL = f"""
+WITH {WORDS_CTE},
+lw AS (SELECT raw_word AS word, length(raw_word) AS len FROM words WHERE is_russian
+       ORDER BY length(raw_word) DESC, raw_word LIMIT 1),
+tl AS (SELECT word, count(*) AS c FROM words WHERE is_latin GROUP BY word ORDER BY c DESC, word LIMIT 1)
+SELECT (SELECT count(*) FROM lines WHERE is_header) AS article_count,
+       (SELECT word FROM lw) AS longest_word,
+       CAST((SELECT len FROM lw) AS INTEGER) AS longest_word_length,
+       (SELECT avg(length(raw_word)) FROM words WHERE is_russian) AS avg_word_length,
+       (SELECT word FROM tl) AS top_latin_word,
+       (SELECT c FROM tl) AS top_latin_count
+"""

@@ -281,3 +281,18 @@ UNION ALL SELECT symbol, trade_id, 'null_quote' FROM c WHERE quote_qty IS NULL
 UNION ALL SELECT symbol, trade_id, 'null_side' FROM c WHERE is_buyer_maker IS NULL
 UNION ALL SELECT symbol, trade_id, 'day_mismatch' FROM c WHERE day <> trade_date
 """
+
+STORED_TRADES_SQL = """
+SELECT upper(symbol) AS symbol, trade_date, trade_id, price, quantity, quote_qty, "timestamp",
+       is_buyer_maker, is_best_match
+FROM spot_trades
+"""
+
+# Streamed one-minute candles carry no random column.
+STREAM_CANDLES_SQL = f"""
+WITH {DEDUP_CTE},
+b AS (SELECT *, "timestamp" - (("timestamp" % 60000) + 60000) % 60000 AS open_time FROM trades)
+SELECT symbol, open_time, arg_min(price, trade_id) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, trade_id) AS close, sum(quantity) AS volume, count(*) AS num_trades
+FROM b GROUP BY symbol, open_time
+"""
