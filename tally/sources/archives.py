@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tally.sources.arrow import cap_batch_rows
+
 DEFAULT_BASE_URL = "https://archive.exchange.example/data/spot/daily/trades/"
 
 CSV_FIELDS = [
@@ -122,8 +124,7 @@ def fetch_archives(manifest: DataFrame, *, max_parallel: int = 4, timeout: float
     error``.  Failures (HTTP errors, timeouts, unreachable hosts) are rows with an ``error``,
     and the other days continue.  ``file://`` URLs work too.
     """
-    spark = manifest.sparkSession
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARCHIVE_BATCH_ROWS))
+    cap_batch_rows(manifest.sparkSession, ARCHIVE_BATCH_ROWS)
     return (
         manifest.select("symbol", "archive_date", "url")
         .repartition(max_parallel)
@@ -191,10 +192,7 @@ def archive_members(archives: DataFrame) -> DataFrame:
     a truncated ZIP) gives a single row with ``archive_error = 'bad_archive'`` and no lines.
     Rows of failed HTTP fetches (status not 200 or no body) are not read.
     """
-    spark = archives.sparkSession
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if int(spark.conf.get(key, "10000")) > ARCHIVE_BATCH_ROWS:
-        spark.conf.set(key, str(ARCHIVE_BATCH_ROWS))
+    cap_batch_rows(archives.sparkSession, ARCHIVE_BATCH_ROWS)
     fetched = archives.filter((F.col("http_status") == 200) & F.col("payload").isNotNull())
     return fetched.select("archive_id", "payload").mapInArrow(_members, MEMBER_SCHEMA)
 

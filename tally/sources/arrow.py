@@ -1,0 +1,18 @@
+"""Arrow batch sizing for Python tasks that receive large binary values."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+BATCH_ROWS_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def cap_batch_rows(spark: SparkSession, rows: int) -> None:
+    """Lower the rows per Arrow batch handed to Python to ``rows`` if the session allows more.
+
+    Spark's default (10,000 rows) would put hundreds of MiB of 64 KiB blocks or whole ZIP
+    archives into one batch; a smaller setting already in place is kept.
+    """
+    current = int(spark.conf.get(BATCH_ROWS_KEY, "10000"))
+    if current <= 0 or current > rows:
+        spark.conf.set(BATCH_ROWS_KEY, str(rows))
