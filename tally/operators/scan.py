@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.plans.sizing import bounded_broadcast
+
 DEFAULT_WIDTH = 1 << 16
 
 
@@ -27,7 +29,8 @@ def running_max(
     *,
     inclusive: bool = True,
     width: int = DEFAULT_WIDTH,
-    levels: int = 2,
+    levels: int = 1,
+    adaptive: bool = False,
 ) -> DataFrame:
     """Add column ``out``: the max of ``value`` over rows of the same ``keys`` up to ``pos``.
 
@@ -45,7 +48,27 @@ def running_max(
     carry = f"__carry_{out}"
     val = f"__value_{out}"
 
-    staged = df.withColumn(val, value).withColumn(chunk, F.floor(F.col(pos) / F.lit(width)))
+    staged = df.withColumn(val, value)
+    if adaptive:
+        lo, step = f"__lo_{out}", f"__step_{out}"
+        spans = df.groupBy(*keys).agg(
+            F.min(pos).alias(lo),
+            F.greatest(
+                F.lit(1),
+                F.ceil(
+                    (F.max(pos).cast("double") - F.min(pos).cast("double") + 1.0)
+                    * F.lit(float(width))
+                    / F.count(F.lit(1))
+                ),
+            ).alias(step),
+        )
+        staged = (
+            staged.join(bounded_broadcast(spans), on=keys)
+            .withColumn(chunk, F.floor((F.col(pos) - F.col(lo)) / F.col(step)))
+            .drop(lo, step)
+        )
+    else:
+        staged = staged.withColumn(chunk, F.floor(F.col(pos) / F.lit(width)))
     frame_end = Window.currentRow if inclusive else -1
     w_local = (
         Window.partitionBy(*keys, chunk).orderBy(pos).rowsBetween(Window.unboundedPreceding, frame_end)

@@ -145,8 +145,8 @@ def out_of_order_trades(trades: DataFrame, *, width: int = DEFAULT_WIDTH) -> Dat
     """Late trades: time earlier than the latest time among smaller ids of the same pair.
 
     Returns ``symbol, trade_id, timestamp, lag_ms, crosses_day``.  The running maximum is a
-    chunked prefix scan over trade ids (:mod:`tally.operators.scan`), so a hot pair is not
-    sorted in one task.
+    chunked prefix scan over trade ids with chunk widths fitted to each pair's id density
+    (:mod:`tally.operators.scan`), so a hot pair is not sorted in one task.
     """
     deduped = dedup_trades(trades, ["symbol", "trade_id", "timestamp", "trade_date"])
     scanned = running_max(
@@ -157,6 +157,7 @@ def out_of_order_trades(trades: DataFrame, *, width: int = DEFAULT_WIDTH) -> Dat
         "prior_max",
         inclusive=False,
         width=width,
+        adaptive=True,
     )
     return scanned.filter(F.col("timestamp") < F.col("prior_max")).select(
         "symbol",

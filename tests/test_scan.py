@@ -30,9 +30,22 @@ def brute(rows, inclusive):
     width=st.integers(1, 9),
     levels=st.integers(1, 3),
     inclusive=st.booleans(),
+    adaptive=st.booleans(),
 )
-def test_running_max_matches_brute_force(spark, rows, width, levels, inclusive):
+def test_running_max_matches_brute_force(spark, rows, width, levels, inclusive, adaptive):
     df = spark.createDataFrame(rows, "k string, pos bigint, v bigint")
-    got = running_max(df, ["k"], "pos", F.col("v"), "m", inclusive=inclusive, width=width, levels=levels)
+    got = running_max(
+        df, ["k"], "pos", F.col("v"), "m", inclusive=inclusive, width=width, levels=levels, adaptive=adaptive
+    )
     result = {(r.k, r.pos): r.m for r in got.collect()}
     assert result == brute(rows, inclusive)
+
+
+def test_adaptive_chunks_follow_density(spark):
+    # Ids 10^8 apart: fixed-width chunks would hold one row each; adaptive ones hold ~width.
+    df = spark.range(0, 4000).select(
+        F.lit("k").alias("k"), (F.col("id") * 100_000_000).alias("pos"), F.col("id").alias("v")
+    )
+    got = running_max(df, ["k"], "pos", F.col("v"), "m", inclusive=False, width=500, adaptive=True)
+    assert got.filter(F.col("m") != F.col("v") - 1).count() == 0
+    assert got.filter(F.col("m").isNull()).count() == 1  # only the first row has no prior
