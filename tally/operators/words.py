@@ -247,3 +247,54 @@ def heavy_hitters(words: DataFrame, *, share: float = 0.01) -> DataFrame:
     return latin.filter(F.col("count") >= total * F.lit(share)).select(
         "word", F.col("count").alias("approx_count")
     )
+
+
+def vocabulary(texts: DataFrame) -> DataFrame:
+    """Distinct tokens of all three tokenizers with their occurrence counts: ``kind, token, n``.
+
+    ``kind`` is ``word`` (tokens of 2+ letters), ``abbrev`` (abbreviation-like tokens) or
+    ``name`` (capitalised Cyrillic tokens of 3+ letters, before the lexicon test).  One pass
+    over the text and one partial-aggregated shuffle; every dump-wide statistic can then be read
+    from this table, which grows with the vocabulary rather than with the text.
+    """
+    word = texts.select(F.lit("word").alias("kind"), F.explode(tokens("text", WORD_KEEP)).alias("token")).filter(
+        F.length("token") >= 2
+    )
+    abbrev = texts.select(
+        F.lit("abbrev").alias("kind"), F.explode(tokens("text", ABBREVIATION_KEEP)).alias("token")
+    ).filter(F.col("token").rlike(ABBREVIATION_PATTERN) & (F.length("token") <= 4))
+    name = texts.select(F.lit("name").alias("kind"), F.explode(tokens("text", NAME_KEEP)).alias("token")).filter(
+        (F.length("token") >= 3) & F.col("token").rlike(CAPITALISED)
+    )
+    return word.unionByName(abbrev).unionByName(name).groupBy("kind", "token").agg(F.count(F.lit(1)).alias("n"))
+
+
+def vocabulary_words(vocab: DataFrame) -> DataFrame:
+    """The ``word`` part of a vocabulary as ``raw_word, n, is_russian, is_latin``."""
+    return vocab.filter(F.col("kind") == "word").select(
+        F.col("token").alias("raw_word"),
+        "n",
+        F.col("token").rlike(RUSSIAN_WORD).alias("is_russian"),
+        F.col("token").rlike(LATIN_WORD).alias("is_latin"),
+    )
+
+
+def capitalized_from_vocabulary(
+    vocab: DataFrame, *, count_above: int = 10, share_above: float = 0.5
+) -> DataFrame:
+    """:func:`capitalized_words` (uppercase rule) computed from a vocabulary table."""
+    grouped = (
+        vocabulary_words(vocab)
+        .filter("is_russian")
+        .groupBy(F.lower("raw_word").alias("word"))
+        .agg(
+            F.sum(F.when(F.col("raw_word").rlike(CAPITALISED), F.col("n")).otherwise(F.lit(0))).alias(
+                "uppercase_count"
+            ),
+            F.sum("n").alias("total_count"),
+        )
+    )
+    return grouped.filter(
+        (F.col("uppercase_count") > count_above)
+        & (F.col("uppercase_count") > F.col("total_count") * F.lit(share_above))
+    )

@@ -40,12 +40,12 @@ def _materialise(df: DataFrame, path: str) -> DataFrame:
 def write_partitioned(df: DataFrame, path: str, columns: list[str] = PARTITION_COLUMNS) -> None:
     """Write ``df`` partitioned by ``columns``, replacing only the partitions present in ``df``.
 
-    Rows are range-partitioned on the partition columns plus ``trade_id`` when present, so a
-    hot day is split over several tasks while each task still touches few partitions.
+    A ``rebalance`` on the partition columns clusters each day into few tasks (few files per
+    day); adaptive execution splits a hot day over several tasks and merges small ones, with
+    no sampling pass.
     """
-    order = columns + (["trade_id"] if "trade_id" in df.columns else [])
     (
-        df.repartitionByRange(*order)
+        df.hint("rebalance", *columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*columns)
@@ -73,29 +73,47 @@ def article_load_job(spark: SparkSession, tables_dir: str, out: str | None = Non
 def article_stats_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """One-row dump report, plus the capitalised-word, abbreviation and name lists as tables.
 
-    The per-line article text is written once to the shared folder and every statistic is
-    computed from that table.  Side outputs go to ``<out>/capitalized_words``,
-    ``<out>/abbreviations`` and ``<out>/names``; the report to ``<out>/report``.
+    The per-line article text is written once to the shared folder; one pass over it builds
+    the dump's vocabulary (distinct tokens of the three tokenizers with counts), which is also
+    written.  Every statistic and side list is computed from that small table.  Side outputs go
+    to ``<out>/capitalized_words``, ``<out>/abbreviations`` and ``<out>/names``; the report to
+    ``<out>/report``.
     """
     base = _out(spark, out, "article-stats")
     lines = read_table(spark, tables_dir, "dump_lines").select("file_name", "line_no", "line")
     lexicon = read_table(spark, tables_dir, "name_lexicon").select("term", "kind")
     texts = _materialise(articles.article_text_lines(lines), os.path.join(base, "_texts"))
-    toks = words.word_tokens(texts)
-
-    words.capitalized_words(toks).write.mode("overwrite").parquet(os.path.join(base, "capitalized_words"))
-    words.count_by(words.abbreviation_tokens(texts), "abbrev").filter(F.col("count") > 10).write.mode(
-        "overwrite"
-    ).parquet(os.path.join(base, "abbreviations"))
-    words.count_by(words.name_tokens(texts, lexicon), "name").filter(F.col("count") > 5).write.mode(
-        "overwrite"
-    ).parquet(os.path.join(base, "names"))
-
-    n_articles = articles.article_count(lines).select("n").scalar()
-    longest = words.longest_words(toks, 1).select(F.struct("word", "length")).scalar()
-    average = words.average_word_length(toks).select("avg_length").scalar()
+    vocab = _materialise(words.vocabulary(texts), os.path.join(base, "_vocabulary"))
+    ws = words.vocabulary_words(vocab)
+
+    words.capitalized_from_vocabulary(vocab).write.mode("overwrite").parquet(
+        os.path.join(base, "capitalized_words")
+    )
+    vocab.filter((F.col("kind") == "abbrev") & (F.col("n") > 10)).select(
+        F.col("token").alias("abbrev"), F.col("n").alias("count")
+    ).write.mode("overwrite").parquet(os.path.join(base, "abbreviations"))
+    allowed = words.lexicon_names(lexicon).withColumnRenamed("term", "token")
+    vocab.filter(F.col("kind") == "name").join(allowed, "token", "left_semi").filter(F.col("n") > 5).select(
+        F.col("token").alias("name"), F.col("n").alias("count")
+    ).write.mode("overwrite").parquet(os.path.join(base, "names"))
+
+    n_articles = texts.filter(F.col("text_line_no") == F.col("line_no")).select(F.count(F.lit(1))).scalar()
+    russian = ws.filter("is_russian")
+    longest = (
+        words.top_k(
+            russian.select(F.col("raw_word").alias("word"), F.length("raw_word").alias("length")),
+            [F.col("length").desc(), F.col("word").asc()],
+            1,
+        )
+        .select(F.struct("word", "length"))
+        .scalar()
+    )
+    average = russian.select(
+        F.try_divide(F.sum(F.length("raw_word") * F.col("n")).cast("double"), F.sum("n"))
+    ).scalar()
+    latin = ws.filter("is_latin").groupBy(F.lower("raw_word").alias("word")).agg(F.sum("n").alias("count"))
     top = (
-        words.top_k(words.latin_word_frequencies(toks), [F.col("count").desc(), F.col("word").asc()], 1)
+        words.top_k(latin, [F.col("count").desc(), F.col("word").asc()], 1)
         .select(F.struct("word", "count"))
         .scalar()
     )

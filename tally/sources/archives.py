@@ -132,18 +132,36 @@ def fetch_archives(manifest: DataFrame, *, max_parallel: int = 4, timeout: float
     )
 
 
-def _read_member(payload: bytes) -> list[str]:
-    """Lines of the first member of a ZIP; raises if it is not a complete readable archive."""
+# Bytes read per step when checking an archive member.
+_READ_CHUNK = 1 << 20
+
+
+def _first_member(zf: zipfile.ZipFile) -> str:
+    names = zf.namelist()
+    if not names:
+        raise zipfile.BadZipFile("archive has no members")
+    return names[0]
+
+
+def _check_member(payload: bytes) -> None:
+    """Read the first member to its end, so a truncated or corrupt archive raises (CRC check)."""
+    with zipfile.ZipFile(io.BytesIO(payload)) as zf:
+        with zf.open(_first_member(zf)) as fh:
+            while fh.read(_READ_CHUNK):
+                pass
+
+
+def _member_lines(payload: bytes) -> Iterator[tuple[int, str]]:
+    """``(line_no, line)`` of the first member, streamed; a trailing CR is removed from a line."""
     with zipfile.ZipFile(io.BytesIO(payload)) as zf:
-        names = zf.namelist()
-        if not names:
-            raise zipfile.BadZipFile("archive has no members")
-        data = zf.read(names[0])  # reads fully and checks the CRC
-    text = data.decode("utf-8", errors="replace")
-    lines = text.split("\n")
-    if lines and lines[-1] == "":
-        lines.pop()
-    return [ln[:-1] if ln.endswith("\r") else ln for ln in lines]
+        with zf.open(_first_member(zf)) as fh:
+            text = io.TextIOWrapper(fh, encoding="utf-8", errors="replace", newline="\n")
+            for no, line in enumerate(text, start=1):
+                if line.endswith("\n"):
+                    line = line[:-1]
+                if line.endswith("\r"):
+                    line = line[:-1]
+                yield no, line
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,15 +180,17 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for archive_id, payload in zip(
             batch.column("archive_id").to_pylist(), batch.column("payload").to_pylist()
         ):
+            # Check the whole member first, so that a bad archive yields no lines at all; then
+            # stream its lines in bounded batches without holding the decompressed text.
             try:
-                lines = _read_member(payload)
+                _check_member(payload)
             except Exception:
                 yield emit([archive_id], [None], [None], ["bad_archive"])
                 continue
             # One marker row per readable archive, so archives without lines are still seen.
             yield emit([archive_id], [None], [None], [None])
             ids, nos, texts = [], [], []
-            for i, line in enumerate(lines, start=1):
+            for i, line in _member_lines(payload):
                 if not line:
                     continue
                 ids.append(archive_id)

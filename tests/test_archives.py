@@ -138,3 +138,8 @@ def test_ingest_job_rerun_and_late_success(spark, scratch, fetched):
     day3 = third.filter(F.col("trade_date") == "2025-03-03").collect()
     assert [r.trade_id for r in day3] == [9]
     assert third.filter(F.col("trade_date") == "2025-03-09").count() == 2
+
+
+def test_member_lines_keep_numbering_and_strip_line_ends():
+    payload = zipped("a,b\r\n\nc\rstill c\n\nlast")
+    assert list(archives._member_lines(payload)) == [(1, "a,b"), (2, ""), (3, "c\rstill c"), (4, ""), (5, "last")]

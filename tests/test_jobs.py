@@ -69,3 +69,16 @@ def test_packed_stats_job_reports_rejected_files(spark, sf001, scratch):
     stats = jobs.packed_stats_job(spark, sf001, out)
     rejected = spark.read.parquet(os.path.join(out, "rejected"))
     assert rejected.count() == stats.filter(F.col("error").isNotNull()).count()
+
+
+def test_stats_job_side_outputs_match_reports(spark, sf001, scratch):
+    from tally.plans import text_reports
+
+    out = os.path.join(scratch, "stats2")
+    jobs.article_stats_job(spark, sf001, out)
+    for side, report in (
+        ("capitalized_words", text_reports.capitalized_words),
+        ("abbreviations", text_reports.frequent_abbreviations),
+        ("names", text_reports.frequent_names),
+    ):
+        assert spark_rows(spark.read.parquet(os.path.join(out, side))) == spark_rows(report(spark, sf001))
