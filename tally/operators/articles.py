@@ -139,3 +139,24 @@ def duplicate_urls(lines: DataFrame) -> DataFrame:
         )
         .filter(F.col("n_articles") > 1)
     )
+
+
+def article_lengths(lines: DataFrame, *, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Per article, ``file_name, line_no, n_lines, n_chars``: the length of its assembled content.
+
+    Computed from line lengths (each body line adds one LF), without building the content.
+    """
+    texts = article_text_lines(lines, width=width)
+    return texts.groupBy("file_name", "line_no").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        (F.sum(F.length("text")) + F.count(F.lit(1)) - F.lit(1)).cast("long").alias("n_chars"),
+    )
+
+
+def length_distribution(lines: DataFrame, *, band_chars: int = 1_000, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Articles per file and content-length band: ``file_name, band_start, n_articles, n_chars``."""
+    lengths = article_lengths(lines, width=width)
+    band = (F.floor(F.col("n_chars") / F.lit(band_chars)) * F.lit(band_chars)).cast("long")
+    return lengths.groupBy("file_name", band.alias("band_start")).agg(
+        F.count(F.lit(1)).alias("n_articles"), F.sum("n_chars").cast("long").alias("n_chars")
+    )

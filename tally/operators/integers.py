@@ -146,3 +146,14 @@ def approx_quantiles(
 def records_of_whole_files(blocks: DataFrame) -> DataFrame:
     """Alias of :func:`tally.sources.packed.read_u32_blocks`, for symmetry with the stats."""
     return read_u32_blocks(blocks)
+
+
+def value_histogram(blocks: DataFrame) -> DataFrame:
+    """Exact counts of values per 65,536-wide bucket over all whole files: ``bucket_start, n``.
+
+    ``bucket_start`` is the smallest value of the bucket (its high 16 bits shifted back).  Each
+    block is counted in NumPy; Spark only adds at most 65,536 rows per block.
+    """
+    return _whole_histogram(blocks, 0).select(
+        (F.col("bucket") * F.lit(65_536)).alias("bucket_start"), F.col("n").cast("long").alias("n")
+    )

@@ -240,3 +240,27 @@ def price_quantiles(
         "num_trades",
         *[F.col("_q").getItem(i).alias(n) for i, n in enumerate(names)],
     )
+
+
+def trading_gaps(trades: DataFrame, *, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Per pair and UTC day, the longest stretch between consecutive distinct trade times.
+
+    Returns ``symbol, day, num_times, max_gap_ms, gap_start, gap_end`` where a gap belongs to the
+    day of its end.  The previous distinct time of each trade time comes from the chunked
+    prefix scan (not a per-pair window), so a hot pair is still spread over many tasks.
+    """
+    times = canonical_trades(trades, ["symbol", "timestamp"]).distinct()
+    scanned = running_max(
+        times, ["symbol"], "timestamp", F.col("timestamp"), "previous", inclusive=False, width=width, adaptive=True
+    )
+    gaps = scanned.withColumn("gap", F.col("timestamp") - F.col("previous")).withColumn(
+        "day", utc_day("timestamp")
+    )
+    # Longest gap first, the earliest of equally long ones; a pair's first time has no gap.
+    order = F.when(F.col("gap").isNotNull(), F.struct(F.col("gap"), -F.col("timestamp")))
+    return gaps.groupBy("symbol", "day").agg(
+        F.count(F.lit(1)).alias("num_times"),
+        F.max("gap").alias("max_gap_ms"),
+        F.max_by(F.col("previous"), order).alias("gap_start"),
+        F.max_by(F.col("timestamp"), order).alias("gap_end"),
+    )

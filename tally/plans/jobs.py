@@ -232,6 +232,17 @@ def packed_stats_job(spark: SparkSession, tables_dir: str, out: str | None = Non
     return stats
 
 
+def packed_read_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Records of every whole packed file, with the rejected (torn) files written to ``<out>/rejected``.
+
+    Returns ``file_name, idx, value`` (lazy; scanning happens when the result is used).
+    """
+    base = _out(spark, out, "packed-read")
+    blocks = read_table(spark, tables_dir, "packed_blocks").select("file_name", "block_offset", "payload")
+    packed.torn_files(blocks).write.mode("overwrite").parquet(os.path.join(base, "rejected"))
+    return packed.read_u32_blocks(blocks)
+
+
 # --- Trade archives --------------------------------------------------------------------------
 
 LEDGER = "_loaded_days"

@@ -48,6 +48,10 @@ def articles_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return articles.assemble_articles(_lines(spark, tables_dir))
 
 
+def article_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return articles.length_distribution(_lines(spark, tables_dir))
+
+
 def article_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return articles.article_count(_lines(spark, tables_dir))
 
@@ -412,3 +416,10 @@ SELECT (SELECT count(*) FROM lines WHERE is_header) AS article_count,
        (SELECT word FROM tl) AS top_latin_word,
        (SELECT c FROM tl) AS top_latin_count
 """
+
+ARTICLE_LENGTH_DISTRIBUTION_SQL = f"""
+WITH a AS ({ARTICLES_SQL})
+SELECT file_name, CAST(floor(length(content) / 1000) * 1000 AS BIGINT) AS band_start,
+       count(*) AS n_articles, sum(length(content)) AS n_chars
+FROM a GROUP BY 1, 2
+"""

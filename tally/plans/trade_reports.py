@@ -122,6 +122,10 @@ def trade_check_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked.select("symbol", "trade_id", F.explode("reasons").alias("reason"))
 
 
+def trading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trades.trading_gaps(_spot(spark, tables_dir))
+
+
 def price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trades.price_quantiles(_spot(spark, tables_dir), quantiles=(0.5, 0.99))
 
@@ -296,3 +300,21 @@ SELECT symbol, open_time, arg_min(price, trade_id) AS open, max(price) AS high,
        arg_max(price, trade_id) AS close, sum(quantity) AS volume, count(*) AS num_trades
 FROM b GROUP BY symbol, open_time
 """
+
+TRADING_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT upper(symbol) AS symbol, "timestamp" FROM spot_trades),
+g AS (
+  SELECT symbol, "timestamp",
+         lag("timestamp") OVER (PARTITION BY symbol ORDER BY "timestamp") AS previous
+  FROM t
+),
+d AS (
+  SELECT *, "timestamp" - previous AS gap,
+         (DATE '1970-01-01' + CAST(floor("timestamp" / 86400000.0) AS INTEGER)) AS day
+  FROM g
+)
+SELECT symbol, day, count(*) AS num_times, max(gap) AS max_gap_ms,
+       arg_max(previous, CASE WHEN gap IS NOT NULL THEN (gap, -"timestamp") END) AS gap_start,
+       arg_max("timestamp", CASE WHEN gap IS NOT NULL THEN (gap, -"timestamp") END) AS gap_end
+FROM d GROUP BY symbol, day
+"""
