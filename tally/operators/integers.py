@@ -12,8 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.sources.packed import block_histogram, block_stats, read_u32_blocks, whole_files
-from tally.plans.sizing import bounded_broadcast
+from tally.sources.packed import block_histogram, block_stats, read_u32_blocks, whole_file_list
 
 TOTAL_TYPE = "decimal(30,0)"
 
@@ -70,8 +69,10 @@ def values_stats(values: DataFrame, col: str = "value") -> DataFrame:
     )
 
 
-def _whole_histogram(blocks: DataFrame, level: int, select_hi: int | None = None) -> DataFrame:
-    keep = bounded_broadcast(whole_files(blocks))
+def _whole_histogram(
+    blocks: DataFrame, level: int, select_hi: int | None = None, keep: DataFrame | None = None
+) -> DataFrame:
+    keep = keep if keep is not None else whole_file_list(blocks)
     hist = block_histogram(blocks.join(keep, "file_name", "left_semi"), level=level, select_hi=select_hi)
     return hist.groupBy("bucket").agg(F.sum("n").alias("n"))
 
@@ -104,8 +105,9 @@ def exact_median(blocks: DataFrame) -> DataFrame:
     if not n:
         return spark.createDataFrame([(0, None)], "n_values bigint, median bigint")
     rank = (n + 1) // 2
-    hi, within = _locate(_whole_histogram(blocks, 0), rank)
-    lo, _ = _locate(_whole_histogram(blocks, 1, hi), within)
+    keep = whole_file_list(blocks)
+    hi, within = _locate(_whole_histogram(blocks, 0, keep=keep), rank)
+    lo, _ = _locate(_whole_histogram(blocks, 1, hi, keep=keep), within)
     return spark.createDataFrame([(n, (hi << 16) | lo)], "n_values bigint, median bigint")
 
 

@@ -31,6 +31,7 @@ def running_max(
     width: int = DEFAULT_WIDTH,
     levels: int = 1,
     adaptive: bool = False,
+    density: DataFrame | None = None,
 ) -> DataFrame:
     """Add column ``out``: the max of ``value`` over rows of the same ``keys`` up to ``pos``.
 
@@ -51,7 +52,7 @@ def running_max(
     staged = df.withColumn(val, value)
     if adaptive:
         lo, step = f"__lo_{out}", f"__step_{out}"
-        spans = df.groupBy(*keys).agg(
+        spans = (density if density is not None else df).groupBy(*keys).agg(
             F.min(pos).alias(lo),
             F.greatest(
                 F.lit(1),

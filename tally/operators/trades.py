@@ -158,6 +158,7 @@ def out_of_order_trades(trades: DataFrame, *, width: int = DEFAULT_WIDTH) -> Dat
         inclusive=False,
         width=width,
         adaptive=True,
+        density=canonical_trades(trades, ["symbol", "trade_id"]),
     )
     return scanned.filter(F.col("timestamp") < F.col("prior_max")).select(
         "symbol",
@@ -251,7 +252,15 @@ def trading_gaps(trades: DataFrame, *, width: int = DEFAULT_WIDTH) -> DataFrame:
     """
     times = canonical_trades(trades, ["symbol", "timestamp"]).distinct()
     scanned = running_max(
-        times, ["symbol"], "timestamp", F.col("timestamp"), "previous", inclusive=False, width=width, adaptive=True
+        times,
+        ["symbol"],
+        "timestamp",
+        F.col("timestamp"),
+        "previous",
+        inclusive=False,
+        width=width,
+        adaptive=True,
+        density=canonical_trades(trades, ["symbol", "timestamp"]),
     )
     gaps = scanned.withColumn("gap", F.col("timestamp") - F.col("previous")).withColumn(
         "day", utc_day("timestamp")
