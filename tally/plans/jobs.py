@@ -172,6 +172,19 @@ def trades_validate_job(spark: SparkSession, tables_dir: str, out: str | None =
     return stored.select("symbol", "trade_id", F.explode("reasons").alias("reason"))
 
 
+def write_bars(bars_df: DataFrame, path: str, *, single_file: bool = False) -> None:
+    """Write candles or VWAP bars as Parquet in time order, replacing earlier output.
+
+    The sort is a range-partitioned global sort, so part files hold consecutive ranges.
+    ``single_file`` merges the sorted partitions into one file in order (only for outputs small
+    enough for one writer).
+    """
+    ordered = bars.order_bars(bars_df)
+    if single_file:
+        ordered = ordered.coalesce(1)
+    ordered.write.mode("overwrite").parquet(path)
+
+
 def candles_job(
     spark: SparkSession,
     tables_dir: str,
@@ -191,7 +204,7 @@ def candles_job(
         read_trades(spark, source), ["symbol", "trade_id", "price", "quantity", "timestamp"]
     )
     built = bars.candles(deduped, interval).select("symbol", "open_time", *bars.CANDLE_COLUMNS)
-    bars.order_bars(built).write.mode("overwrite").parquet(path)
+    write_bars(built, path)
     return spark.read.parquet(path)
 
 
@@ -210,7 +223,7 @@ def discrete_trades_job(
         read_trades(spark, source),
         ["symbol", "trade_id", "price", "quantity", "quote_qty", "timestamp", "is_buyer_maker"],
     )
-    bars.order_bars(bars.discrete_trades(deduped, interval)).write.mode("overwrite").parquet(path)
+    write_bars(bars.discrete_trades(deduped, interval), path)
     return spark.read.parquet(path)
 
 

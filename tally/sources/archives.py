@@ -252,3 +252,14 @@ def parse_trades(lines: DataFrame, keep: Sequence[str] = ("archive_id", "line_no
     """``keep..., <seven typed trade fields>, valid`` for each row of ``line``."""
     typed, valid = parse_trade_line("line")
     return lines.select(*keep, *typed, valid.alias("valid"))
+
+
+def read_trades_csv(spark, path: str) -> DataFrame:
+    """Headerless trade CSV files under ``path`` as the seven typed trade columns, by position.
+
+    Lines are parsed with the same rules as archive members: a field that does not parse is
+    null and ``valid`` tells whether the whole line is a proper trade row.
+    """
+    lines = spark.read.text(path).select(F.col("value").alias("line")).filter(F.length("line") > 0)
+    typed, valid = parse_trade_line("line")
+    return lines.select(*typed, valid.alias("valid"))

@@ -143,3 +143,12 @@ def test_ingest_job_rerun_and_late_success(spark, scratch, fetched):
 def test_member_lines_keep_numbering_and_strip_line_ends():
     payload = zipped("a,b\r\n\nc\rstill c\n\nlast")
     assert list(archives._member_lines(payload)) == [(1, "a,b"), (2, ""), (3, "c\rstill c"), (4, ""), (5, "last")]
+
+
+def test_read_trades_csv(spark, scratch):
+    path = os.path.join(scratch, "day.csv")
+    with open(path, "w") as fh:
+        fh.write(GOOD + "7,n/a,1.0,1.0,1741000000300,True,True\n")
+    rows = {r.trade_id: r for r in archives.read_trades_csv(spark, path).collect()}
+    assert rows[1].price == 100.5 and rows[1].valid
+    assert rows[7].price is None and not rows[7].valid

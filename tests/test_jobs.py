@@ -82,3 +82,13 @@ def test_stats_job_side_outputs_match_reports(spark, sf001, scratch):
         ("names", text_reports.frequent_names),
     ):
         assert spark_rows(spark.read.parquet(os.path.join(out, side))) == spark_rows(report(spark, sf001))
+
+
+def test_write_bars_single_file_keeps_order(spark, sf001, scratch):
+    out = os.path.join(scratch, "bars1")
+    jobs.write_bars(trade_reports.discrete_trades_1s(spark, sf001), out, single_file=True)
+    files = [f for f in os.listdir(out) if f.endswith(".parquet")]
+    assert len(files) == 1
+    got = spark.read.parquet(out).collect()
+    keys = [(r.symbol, r.open_time, r.side) for r in got]
+    assert keys == sorted(keys)

@@ -112,3 +112,20 @@ def test_reader_rejects_torn_file(spark, scratch):
         fh.write(b"\x00\x00\x00\x01\x00")
     with pytest.raises(Exception):
         packed.read_u32(spark, scratch).collect()
+
+
+def test_generate_write_and_file_stats(spark, scratch):
+    gen = packed.generate_u32(spark, 5000, seed=7, file_records=2048, num_partitions=3)
+    again = packed.generate_u32(spark, 5000, seed=7, file_records=2048, num_partitions=7)
+    assert spark_rows(gen) == spark_rows(again)
+    out = os.path.join(scratch, "gen")
+    packed.write_u32(gen, out)
+    with open(os.path.join(out, "u32", "torn.bin"), "wb") as fh:
+        fh.write(b"\x00\x00\x00\x01\x00\x00")
+    stats = {r.file_name: r for r in packed.packed_file_stats(spark, out, split_bytes=1000).collect()}
+    assert stats["u32/torn.bin"].error == "partial_record" and stats["u32/torn.bin"].n_values is None
+    values = np.array([r.value for r in gen.collect()], dtype=np.int64)
+    good = [r for name, r in stats.items() if r.error is None]
+    assert sum(r.n_values for r in good) == 5000
+    assert sum(int(r.total) for r in good) == int(values.sum())
+    assert min(r.min_value for r in good) == values.min() and max(r.max_value for r in good) == values.max()
