@@ -7,9 +7,9 @@ id so that a replayed batch recomputes exactly what it wrote before:
   arrived (only a file's first header matters, so that is all that is kept per file).  Lines
   waiting for such a header are kept in a *pending* snapshot; each batch emits the word-count
   deltas of the lines that became countable.  The result is the sum of deltas per word.
-* **article load** – lines are appended to a line store.  After each batch the files it
-  touched are checked: an article is complete when the next header of its file has arrived and
-  every line between the two is present.  Complete articles not emitted before are written.
+* **article load** – lines are appended to a line store.  After each batch, the region of each
+  touched file that the new lines can affect is checked: an article is complete when the next
+  header of its file has arrived and every line between the two is present.  Complete articles not emitted before are written.
   When the stream has caught up, the remaining articles (each file's last one) are completed
   from the line store, so every article appears exactly once with its full content.
 """
@@ -94,15 +94,36 @@ def article_stream_word_counts(
     return deltas.groupBy("word").agg(F.sum("count").cast("long").alias("count"))
 
 
-def _complete_articles(stored: DataFrame, files: DataFrame) -> DataFrame:
-    """Articles of ``files`` whose next header has arrived and whose lines are all present.
+def _affected_lines(stored: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """Stored lines of the region a batch can change, per touched file.
+
+    New lines of a file span ``[new_lo, new_hi]``.  Only articles from the last header before
+    ``new_lo`` (an article whose next header just arrived included) up to the first header after
+    ``new_hi`` can change state; lines outside that window are not read.
+    """
+    span = new_lines.groupBy("file_name").agg(
+        F.min("line_no").alias("new_lo"), F.max("line_no").alias("new_hi")
+    )
+    headers = stored.filter(is_header("line")).select("file_name", "line_no").join(span, "file_name")
+    bounds = headers.groupBy("file_name").agg(
+        F.max(F.when(F.col("line_no") < F.col("new_lo"), F.col("line_no"))).alias("lo"),
+        F.min(F.when(F.col("line_no") > F.col("new_hi"), F.col("line_no"))).alias("hi"),
+    )
+    window = span.join(bounds, "file_name", "left").select("file_name", "lo", "hi")
+    inside = (F.col("line_no") >= F.coalesce(F.col("lo"), F.lit(0))) & (
+        F.col("hi").isNull() | (F.col("line_no") <= F.col("hi"))
+    )
+    return stored.join(window, "file_name").filter(inside).select("file_name", "line_no", "line")
+
+
+def _complete_articles(lines: DataFrame) -> DataFrame:
+    """Articles among ``lines`` whose next header has arrived and whose lines are all present.
 
     With the headers seen so far, an article's assigned lines run from its header to its last
     line ``last``.  It is complete when there is no gap (``count == last - header + 1``) and the
     line ``last + 1`` is a header: had a header in between not arrived yet, its own line would
     be a gap.  One equi-join, no pairs of headers.
     """
-    lines = stored.join(files, "file_name", "left_semi")
     assigned = articles.assign_lines(lines).filter(F.col("header_line_no").isNotNull())
     spans = assigned.groupBy("file_name", F.col("header_line_no").alias("line_no")).agg(
         F.count(F.lit(1)).alias("present"), F.max("line_no").alias("last")
@@ -130,11 +151,11 @@ def article_stream_load(
         lines = batch.select("file_name", "line_no", "line")
         write_batch(lines, lines_root, batch_id)
         stored = read_batches(spark_, lines_root, LINE_SCHEMA, before=batch_id + 1).drop("batch")
-        touched = lines.select("file_name").distinct()
         done = read_batches(spark_, emitted_root, ARTICLE_SCHEMA, before=batch_id).select(
             "file_name", "line_no"
         )
-        fresh = _complete_articles(stored, touched).join(done, ["file_name", "line_no"], "left_anti")
+        region = _affected_lines(stored, lines)
+        fresh = _complete_articles(region).join(done, ["file_name", "line_no"], "left_anti")
         write_batch(fresh, emitted_root, batch_id)
 
     stream = stream_table(spark, tables_dir, "dump_lines", max_files_per_trigger=max_files_per_trigger)

@@ -85,6 +85,10 @@ def test_article_streams(spark, sf001, scratch):
 
     want_a = articles.assemble_articles(lines.select("file_name", "line_no", "line"))
     assert spark_rows(got_a) == spark_rows(want_a)
+    # Articles emitted while streaming (before the end-of-input flush) are complete and final.
+    streamed = spark.read.parquet(os.path.join(out_a, "articles")).drop("batch")
+    assert streamed.count() >= want_a.count() - 2
+    assert spark_rows(streamed.join(want_a, list(want_a.columns), "left_anti")) == []
     assert got_a.count() == got_a.select("file_name", "line_no").distinct().count()
     want_w = text_reports.russian_word_frequencies(spark, sf001)
     assert spark_rows(got_w) == spark_rows(want_w)
