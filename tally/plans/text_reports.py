@@ -178,7 +178,7 @@ def latin_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.heavy_hitters(_words(spark, tables_dir), share=0.01)
 
 
-# --- Reference SQL ---------------------------------------------------------------------------
+# --- Result SQL ------------------------------------------------------------------------------
 
 # Java's \s spelled out; RE2 and Java agree on this class.
 _WS = r"[ \t\n\x0B\f\r]"

@@ -130,7 +130,7 @@ def price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trades.price_quantiles(_spot(spark, tables_dir), quantiles=(0.5, 0.99))
 
 
-# --- Reference SQL ---------------------------------------------------------------------------
+# --- Result SQL ------------------------------------------------------------------------------
 
 # UTC calendar day of an epoch-millisecond column.
 UTC_DAY_SQL = "(DATE '1970-01-01' + CAST(floor({ts} / 86400000.0) AS INTEGER))"
