@@ -111,3 +111,36 @@ def loaded_rows(archives: DataFrame, outcomes: DataFrame, parsed: DataFrame) ->
     return lines.join(winners, "archive_id").select(
         "symbol", "trade_date", *[name for name, _ in CSV_FIELDS]
     )
+
+
+def reconcile_days(loaded: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per pair and day loaded from archives, how the stored trade table agrees with it.
+
+    ``loaded`` is :func:`loaded_rows` output; ``stored`` a trade table with ``symbol,
+    trade_date, trade_id, price, quantity``.  Both sides are reduced to one row per
+    ``(symbol, trade_date, trade_id)`` and matched with a full outer join on that key (hash
+    partitioned on the trade id, so a busy day spreads over all tasks); only days present in
+    ``loaded`` are reported.  Returns ``symbol, trade_date, archive_rows, table_rows, matched,
+    only_in_archive, only_in_table, value_mismatches``.
+    """
+    keys = ["symbol", "trade_date", "trade_id"]
+    a = loaded.select(*keys, F.col("price").alias("a_price"), F.col("quantity").alias("a_qty")).dropDuplicates(keys)
+    days = a.select("symbol", "trade_date").distinct()
+    s = (
+        stored.select(F.upper("symbol").alias("symbol"), "trade_date", "trade_id", "price", "quantity")
+        .join(days, ["symbol", "trade_date"], "left_semi")
+        .dropDuplicates(keys)
+        .select(*keys, F.col("price").alias("s_price"), F.col("quantity").alias("s_qty"))
+    )
+    both = a.join(s, keys, "full")
+    in_a = F.col("a_price").isNotNull() | F.col("a_qty").isNotNull()
+    in_s = F.col("s_price").isNotNull() | F.col("s_qty").isNotNull()
+    differs = (F.col("a_price") != F.col("s_price")) | (F.col("a_qty") != F.col("s_qty"))
+    return both.groupBy("symbol", "trade_date").agg(
+        F.count_if(in_a).alias("archive_rows"),
+        F.count_if(in_s).alias("table_rows"),
+        F.count_if(in_a & in_s).alias("matched"),
+        F.count_if(in_a & ~in_s).alias("only_in_archive"),
+        F.count_if(in_s & ~in_a).alias("only_in_table"),
+        F.count_if(in_a & in_s & differs).alias("value_mismatches"),
+    )

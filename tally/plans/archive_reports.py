@@ -54,6 +54,15 @@ def report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.ingest_report(outcomes(spark, tables_dir))
 
 
+def reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loaded pair-day: the winning archive's rows against ``spot_trades``, by trade id."""
+    archives = _archives(spark, tables_dir)
+    parsed = ingest.parsed_members(archives)
+    outcomes = ingest.fetch_outcomes(archives, parsed)
+    loaded = ingest.loaded_rows(archives, outcomes, parsed)
+    return ingest.reconcile_days(loaded, read_table(spark, tables_dir, "spot_trades"))
+
+
 MANIFEST_SQL = f"""
 SELECT DISTINCT upper(p.symbol) AS symbol, CAST(d.day AS DATE) AS archive_date,
        '{archive_source.DEFAULT_BASE_URL}' || upper(p.symbol) || '/' || upper(p.symbol) || '-trades-'

@@ -152,3 +152,23 @@ def test_read_trades_csv(spark, scratch):
     rows = {r.trade_id: r for r in archives.read_trades_csv(spark, path).collect()}
     assert rows[1].price == 100.5 and rows[1].valid
     assert rows[7].price is None and not rows[7].valid
+
+
+def test_reconciliation(spark, fetched):
+    outcomes = ingest.fetch_outcomes(fetched)
+    parsed = ingest.parsed_members(fetched)
+    loaded = ingest.loaded_rows(fetched, outcomes, parsed)
+    # A made-up stored table: day 3 matches, day 9 has one changed price and one extra trade.
+    stored = spark.createDataFrame(
+        [
+            ("xusd", dt.date(2025, 3, 3), 1, 100.5, 2.0),
+            ("XUSD", dt.date(2025, 3, 3), 2, 101.0, 1.0),
+            ("XUSD", dt.date(2025, 3, 9), 1, 100.5, 2.0),
+            ("XUSD", dt.date(2025, 3, 9), 2, 101.0, 1.0),
+            ("XUSD", dt.date(2025, 3, 9), 5, 1.0, 1.0),
+            ("XUSD", dt.date(2025, 3, 20), 9, 1.0, 1.0),
+        ],
+        "symbol string, trade_date date, trade_id bigint, price double, quantity double",
+    )
+    got = {r.trade_date.day: tuple(r)[2:] for r in ingest.reconcile_days(loaded, stored).collect()}
+    assert got == {3: (2, 2, 2, 0, 0, 0), 9: (2, 3, 2, 0, 1, 1)}
