@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.plans.sizing import bounded_broadcast
+from tally.plans.storage import cut_lineage
 
 DEFAULT_WIDTH = 1 << 16
 
@@ -63,8 +64,9 @@ def running_max(
                 ),
             ).alias(step),
         )
+        # One row per key: checkpointed once, then broadcast if its size allows.
         staged = (
-            staged.join(bounded_broadcast(spans), on=keys)
+            staged.join(bounded_broadcast(cut_lineage(spans)), on=keys)
             .withColumn(chunk, F.floor((F.col(pos) - F.col(lo)) / F.col(step)))
             .drop(lo, step)
         )
