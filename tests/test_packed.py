@@ -102,7 +102,8 @@ def test_write_then_read_round_trip(spark, scratch):
     for name, data in files.items():
         with open(os.path.join(out, name), "rb") as fh:
             assert fh.read() == data
-    assert not [f for f in os.listdir(out) if not f.startswith("_") and f != "u32"]
+    assert os.listdir(out) in (["u32"], ["u32", "_staging"], ["_staging", "u32"])
+    assert not os.path.exists(os.path.join(out, "_staging")) or not os.listdir(os.path.join(out, "_staging"))
     back = packed.read_u32(spark, out, split_bytes=1000)
     assert spark_rows(back) == spark_rows(recs)
 
