@@ -20,13 +20,23 @@ from tally.operators.trades import TRADE_COLUMNS
 from tally.plans.jobs import write_partitioned
 from tally.plans.storage import fresh_dir
 from tally.sources.archives import CSV_FIELDS
-from tally.streaming.changelog import latest_batch, run_until_caught_up, stream_table, write_batch
+from tally.streaming.changelog import (
+    FILES_PER_TRIGGER,
+    latest_batch,
+    run_until_caught_up,
+    stream_table,
+    write_batch,
+)
 
 WINNER_SCHEMA = "symbol string, trade_date date, archive_id bigint, fetched_at timestamp"
 
 
 def archive_ingest_stream(
-    spark: SparkSession, tables_dir: str, out: str | None = None, *, max_files_per_trigger: int = 1
+    spark: SparkSession,
+    tables_dir: str,
+    out: str | None = None,
+    *,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Keep ``<out>/trades`` holding each day's latest successful fetch; returns that table."""
     base = out or fresh_dir(spark, "archive-stream")

@@ -25,6 +25,7 @@ from tally.functions.text import header_parts, is_header
 from tally.operators import articles, words
 from tally.plans.storage import fresh_dir
 from tally.streaming.changelog import (
+    FILES_PER_TRIGGER,
     latest_batch,
     read_batches,
     run_until_caught_up,
@@ -49,7 +50,11 @@ def _countable_texts(lines: DataFrame) -> DataFrame:
 
 
 def article_stream_word_counts(
-    spark: SparkSession, tables_dir: str, out: str | None = None, *, max_files_per_trigger: int = 1
+    spark: SparkSession,
+    tables_dir: str,
+    out: str | None = None,
+    *,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Running counts of normalised Russian words of the dump; returns ``word, count``."""
     base = out or fresh_dir(spark, "word-count-stream")
@@ -139,7 +144,11 @@ def _complete_articles(lines: DataFrame) -> DataFrame:
 
 
 def article_stream_load(
-    spark: SparkSession, tables_dir: str, out: str | None = None, *, max_files_per_trigger: int = 1
+    spark: SparkSession,
+    tables_dir: str,
+    out: str | None = None,
+    *,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Assemble dump articles as lines arrive; returns every article exactly once."""
     base = out or fresh_dir(spark, "article-stream")

@@ -18,6 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "batch"
 
+# Files per micro-batch when reading a table folder as a stream.
+FILES_PER_TRIGGER = 16
+
 
 def stream_table(
     spark: SparkSession, tables_dir: str, name: str, *, max_files_per_trigger: int | None = None

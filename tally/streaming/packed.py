@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from tally.plans.storage import fresh_dir
 from tally.sources.packed import BLOCK_STATS_SCHEMA, _block_stats, limit_arrow_batches
-from tally.streaming.changelog import latest_rows, read_batches, run_until_caught_up, stream_table, write_batch
+from tally.streaming.changelog import (
+    FILES_PER_TRIGGER,
+    latest_rows,
+    read_batches,
+    run_until_caught_up,
+    stream_table,
+    write_batch,
+)
 
 STATE_SCHEMA = (
     "file_name string, n_bytes bigint, n_values bigint, total decimal(30,0), "
@@ -51,11 +58,17 @@ def finish(state: DataFrame) -> DataFrame:
     )
 
 
-def packed_stats_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+def packed_stats_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    out: str | None = None,
+    *,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
+) -> DataFrame:
     """Keep per-file stats of ``packed_blocks`` up to date; return the current table."""
     base = out or fresh_dir(spark, "packed-stream")
     changes = os.path.join(base, "changes")
-    stream = stream_table(spark, tables_dir, "packed_blocks", max_files_per_trigger=1)
+    stream = stream_table(spark, tables_dir, "packed_blocks", max_files_per_trigger=max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, changes, batch_id)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tally.functions.timeops import interval_ms, trade_side
 from tally.plans.storage import fresh_dir
 from tally.streaming.changelog import (
+    FILES_PER_TRIGGER,
     latest_rows,
     read_batches,
     run_until_caught_up,
@@ -124,20 +125,30 @@ def current(spark: SparkSession, out: str, schema: str, keys: list[str]) -> Data
 
 
 def candles_stream(
-    spark: SparkSession, tables_dir: str, out: str | None = None, *, interval: str = "1m"
+    spark: SparkSession,
+    tables_dir: str,
+    out: str | None = None,
+    *,
+    interval: str = "1m",
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Keep one-minute candles of ``spot_trades`` up to date; return the current table."""
     base = out or fresh_dir(spark, "candles-stream")
-    stream = stream_table(spark, tables_dir, "spot_trades", max_files_per_trigger=1)
+    stream = stream_table(spark, tables_dir, "spot_trades", max_files_per_trigger=max_files_per_trigger)
     maintain(candle_updates(stream, interval), os.path.join(base, "changes"), os.path.join(base, "_checkpoint"))
     return current(spark, os.path.join(base, "changes"), CANDLE_SCHEMA, ["symbol", "open_time"])
 
 
 def discrete_trades_stream(
-    spark: SparkSession, tables_dir: str, out: str | None = None, *, interval: str = "1h"
+    spark: SparkSession,
+    tables_dir: str,
+    out: str | None = None,
+    *,
+    interval: str = "1h",
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Keep hourly per-side VWAP bars of ``spot_trades`` up to date; return the current table."""
     base = out or fresh_dir(spark, "bars-stream")
-    stream = stream_table(spark, tables_dir, "spot_trades", max_files_per_trigger=1)
+    stream = stream_table(spark, tables_dir, "spot_trades", max_files_per_trigger=max_files_per_trigger)
     maintain(bar_updates(stream, interval), os.path.join(base, "changes"), os.path.join(base, "_checkpoint"))
     return current(spark, os.path.join(base, "changes"), BAR_SCHEMA, ["symbol", "open_time", "side"])

@@ -39,15 +39,15 @@ def test_candles_and_bars_stream_with_restart(spark, sf001, scratch):
     # stored day), a restart halfway, and a final file repeating rows already seen.
     write_parts(spark, table, [raw.filter(F.col("trade_date") == d) for d in first])
     out_c, out_b = os.path.join(scratch, "c"), os.path.join(scratch, "b")
-    trade_streams.candles_stream(spark, os.path.dirname(table), out_c)
-    trade_streams.discrete_trades_stream(spark, os.path.dirname(table), out_b)
+    trade_streams.candles_stream(spark, os.path.dirname(table), out_c, max_files_per_trigger=1)
+    trade_streams.discrete_trades_stream(spark, os.path.dirname(table), out_b, max_files_per_trigger=1)
     write_parts(
         spark,
         table,
         [raw.filter(F.col("trade_date") == d) for d in second] + [raw.filter(F.col("trade_date") == days[-1]).limit(50)],
     )
-    got_c = trade_streams.candles_stream(spark, os.path.dirname(table), out_c)
-    got_b = trade_streams.discrete_trades_stream(spark, os.path.dirname(table), out_b)
+    got_c = trade_streams.candles_stream(spark, os.path.dirname(table), out_c, max_files_per_trigger=1)
+    got_b = trade_streams.discrete_trades_stream(spark, os.path.dirname(table), out_b, max_files_per_trigger=1)
 
     deduped = trades.dedup_trades(raw)
     want_c = bars.candles(deduped, "1m").select(
@@ -64,9 +64,9 @@ def test_packed_stream(spark, sf001, scratch):
     ids = sorted(r.block_id for r in blocks.select("block_id").collect())
     write_parts(spark, table, [blocks.filter(F.col("block_id") == i) for i in reversed(ids[1:])])
     out = os.path.join(scratch, "p")
-    packed_streams.packed_stats_stream(spark, os.path.dirname(table), out)
+    packed_streams.packed_stats_stream(spark, os.path.dirname(table), out, max_files_per_trigger=1)
     write_parts(spark, table, [blocks.filter(F.col("block_id") == ids[0])])
-    got = packed_streams.packed_stats_stream(spark, os.path.dirname(table), out)
+    got = packed_streams.packed_stats_stream(spark, os.path.dirname(table), out, max_files_per_trigger=1)
     assert spark_rows(got) == spark_rows(integers.file_stats(blocks))
 
 
@@ -77,11 +77,11 @@ def test_article_streams(spark, sf001, scratch):
     slices = [lines.filter(F.pmod(F.col("line_no") * 7, F.lit(5)) == k) for k in (4, 2, 0, 3, 1)]
     write_parts(spark, table, slices[:3])
     out_a, out_w = os.path.join(scratch, "a"), os.path.join(scratch, "w")
-    article_streams.article_stream_load(spark, os.path.dirname(table), out_a)
-    article_streams.article_stream_word_counts(spark, os.path.dirname(table), out_w)
+    article_streams.article_stream_load(spark, os.path.dirname(table), out_a, max_files_per_trigger=1)
+    article_streams.article_stream_word_counts(spark, os.path.dirname(table), out_w, max_files_per_trigger=1)
     write_parts(spark, table, slices[3:])
-    got_a = article_streams.article_stream_load(spark, os.path.dirname(table), out_a)
-    got_w = article_streams.article_stream_word_counts(spark, os.path.dirname(table), out_w)
+    got_a = article_streams.article_stream_load(spark, os.path.dirname(table), out_a, max_files_per_trigger=1)
+    got_w = article_streams.article_stream_word_counts(spark, os.path.dirname(table), out_w, max_files_per_trigger=1)
 
     want_a = articles.assemble_articles(lines.select("file_name", "line_no", "line"))
     assert spark_rows(got_a) == spark_rows(want_a)
