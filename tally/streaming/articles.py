@@ -26,6 +26,7 @@ from tally.operators import articles, words
 from tally.plans.storage import fresh_dir
 from tally.streaming.changelog import (
     FILES_PER_TRIGGER,
+    batch_path,
     latest_batch,
     read_batches,
     run_until_caught_up,
@@ -38,6 +39,14 @@ FIRST_HEADER_SCHEMA = "file_name string, first_header bigint"
 COUNT_SCHEMA = "word string, count bigint"
 ARTICLE_SCHEMA = "file_name string, line_no bigint, url string, title string, content string"
 
+# The line store is partitioned by a hash of the file name, so a batch reads only the parts
+# holding the files it touched.
+STORE_PARTS = 64
+
+
+def _store_part(file_name: str = "file_name") -> F.Column:
+    return F.pmod(F.xxhash64(F.col(file_name)), F.lit(STORE_PARTS)).cast("int")
+
 
 def _countable_texts(lines: DataFrame) -> DataFrame:
     """Analysed text of lines already known to be inside an article (header text or line)."""
@@ -157,9 +166,17 @@ def article_stream_load(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        lines = batch.select("file_name", "line_no", "line")
-        write_batch(lines, lines_root, batch_id)
-        stored = read_batches(spark_, lines_root, LINE_SCHEMA, before=batch_id + 1).drop("batch")
+        staged = batch.select("file_name", "line_no", "line").withColumn("part", _store_part())
+        write_batch(staged, lines_root, batch_id, partition_by=["part"])
+        # Reuse the stored copy of this batch instead of reading the source again.
+        lines = spark_.read.parquet(batch_path(lines_root, batch_id))
+        parts = [r.part for r in lines.select("part").distinct().collect()]
+        stored = (
+            read_batches(spark_, lines_root, LINE_SCHEMA + ", part int", before=batch_id + 1)
+            .filter(F.col("part").isin(parts))
+            .select("file_name", "line_no", "line")
+        )
+        lines = lines.drop("part")
         done = read_batches(spark_, emitted_root, ARTICLE_SCHEMA, before=batch_id).select(
             "file_name", "line_no"
         )
@@ -178,7 +195,7 @@ def article_stream_load(
     # rebuilt on every run and excludes what the stream itself has emitted.
     query.awaitTermination()
     final_root = os.path.join(base, "final")
-    stored = read_batches(spark, lines_root, LINE_SCHEMA).drop("batch")
+    stored = read_batches(spark, lines_root, LINE_SCHEMA + ", part int").select("file_name", "line_no", "line")
     done = read_batches(spark, emitted_root, ARTICLE_SCHEMA).select("file_name", "line_no")
     rest = articles.assemble_articles(stored).join(done, ["file_name", "line_no"], "left_anti")
     rest.write.mode("overwrite").parquet(final_root)

@@ -44,9 +44,14 @@ def batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"{BATCH}={batch_id}")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(
+    df: DataFrame, root: str, batch_id: int, *, partition_by: Sequence[str] = ()
+) -> None:
     """Write one micro-batch's rows to ``root/batch=<id>``, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(batch_path(root, batch_id))
 
 
 def committed_batches(root: str, before: int | None = None) -> list[int]:
