@@ -73,7 +73,7 @@ def article_stream_word_counts(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        lines = batch.select("file_name", "line_no", "line")
+        lines = batch.select("file_name", "line_no", "line").persist()
         previous_first = latest_batch(spark_, first_root, FIRST_HEADER_SCHEMA, before=batch_id)
         new_first = lines.filter(is_header("line")).groupBy("file_name").agg(
             F.min("line_no").alias("first_header")
@@ -96,6 +96,7 @@ def article_stream_word_counts(
 
         toks = words.word_tokens(_countable_texts(ready).withColumn("text_line_no", F.col("line_no")))
         write_batch(words.russian_word_frequencies(toks), deltas_root, batch_id)
+        lines.unpersist()
 
     stream = stream_table(spark, tables_dir, "dump_lines", max_files_per_trigger=max_files_per_trigger)
     run_until_caught_up(
