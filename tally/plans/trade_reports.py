@@ -7,11 +7,13 @@ under their names, and the test suite compares the two.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators import bars, trades
-from tally.sources.tables import read_table
+from tally.sources.tables import read_table, read_trades
 
 CALENDAR_START = "2025-03-03"
 CALENDAR_END = "2025-03-16"
@@ -26,6 +28,11 @@ def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "symbol_pairs")
 
 
+def stored_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trade table as stored, read from its Parquet files only (all rows, all columns)."""
+    return read_trades(spark, os.path.join(tables_dir, "spot_trades.parquet"))
+
+
 def distinct_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per trade with the symbol upper-cased."""
     return trades.dedup_trades(_spot(spark, tables_dir))
@@ -318,3 +325,9 @@ SELECT symbol, day, count(*) AS num_times, max(gap) AS max_gap_ms,
        arg_max("timestamp", CASE WHEN gap IS NOT NULL THEN (gap, -"timestamp") END) AS gap_end
 FROM d GROUP BY symbol, day
 """
+
+PARQUET_READ_SQL = """
+SELECT symbol, trade_date, trade_id, price, quantity, quote_qty, "timestamp", is_buyer_maker,
+       is_best_match
+FROM spot_trades
+"""
