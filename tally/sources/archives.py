@@ -77,9 +77,11 @@ def archive_manifest(
 
 
 def _fetcher(timeout: float):
+    names = ["symbol", "archive_date", "url", "fetched_at", "http_status", "payload", "error"]
+    types = [pa.string(), pa.date32(), pa.string(), pa.timestamp("us", tz="UTC"), pa.int32(), pa.binary(), pa.string()]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = {k: [] for k in ("symbol", "archive_date", "url", "fetched_at", "http_status", "payload", "error")}
             for symbol, day, url in zip(
                 batch.column("symbol").to_pylist(),
                 batch.column("archive_date").to_pylist(),
@@ -94,25 +96,11 @@ def _fetcher(timeout: float):
                     status, error = exc.code, f"http_{exc.code}"
                 except Exception as exc:  # network, DNS, timeouts: recorded per fetch
                     error = f"{type(exc).__name__}: {exc}"[:500]
-                out["symbol"].append(symbol)
-                out["archive_date"].append(day)
-                out["url"].append(url)
-                out["fetched_at"].append(dt.datetime.now(dt.timezone.utc))
-                out["http_status"].append(status)
-                out["payload"].append(body)
-                out["error"].append(error)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(out["symbol"], pa.string()),
-                    pa.array(out["archive_date"], pa.date32()),
-                    pa.array(out["url"], pa.string()),
-                    pa.array(out["fetched_at"], pa.timestamp("us", tz="UTC")),
-                    pa.array(out["http_status"], pa.int32()),
-                    pa.array(out["payload"], pa.binary()),
-                    pa.array(out["error"], pa.string()),
-                ],
-                names=list(out),
-            )
+                row = [symbol, day, url, dt.datetime.now(dt.timezone.utc), status, body, error]
+                # One fetch per batch, so at most one archive body is held at a time.
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([v], t) for v, t in zip(row, types)], names=names
+                )
 
     return run
 
