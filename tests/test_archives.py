@@ -110,14 +110,15 @@ def test_manifest(spark, sf0001):
 
 def test_fetch_file_urls(spark, scratch):
     good = os.path.join(scratch, "good.zip")
+    body = zipped(GOOD)
     with open(good, "wb") as fh:
-        fh.write(zipped(GOOD))
+        fh.write(body)
     manifest = spark.createDataFrame(
         [("XUSD", dt.date(2025, 3, 3), f"file://{good}"), ("XUSD", dt.date(2025, 3, 4), f"file://{scratch}/none.zip")],
         "symbol string, archive_date date, url string",
     )
     got = {r.archive_date.day: r for r in archives.fetch_archives(manifest, max_parallel=2).collect()}
-    assert got[3].payload == zipped(GOOD) and got[3].error is None
+    assert got[3].payload == body and got[3].error is None
     assert got[4].payload is None and got[4].error is not None
 
 
