@@ -266,7 +266,7 @@ WITH {WORDS_CTE},
 per AS (
   SELECT file_name, line_no, count(*) FILTER (WHERE is_russian) AS russian_words,
          count(*) FILTER (WHERE is_latin) AS latin_words,
-         coalesce(sum(length(raw_word)) FILTER (WHERE is_russian), 0) AS russian_chars
+         CAST(coalesce(sum(length(raw_word)) FILTER (WHERE is_russian), 0) AS BIGINT) AS russian_chars
   FROM words GROUP BY file_name, line_no
 )
 SELECT l.file_name, l.line_no, split_part(l.line, chr(9), 1) AS url,
@@ -420,6 +420,6 @@ SELECT (SELECT count(*) FROM lines WHERE is_header) AS article_count,
 ARTICLE_LENGTH_DISTRIBUTION_SQL = f"""
 WITH a AS ({ARTICLES_SQL})
 SELECT file_name, CAST(floor(length(content) / 1000) * 1000 AS BIGINT) AS band_start,
-       count(*) AS n_articles, sum(length(content)) AS n_chars
+       count(*) AS n_articles, CAST(sum(length(content)) AS BIGINT) AS n_chars
 FROM a GROUP BY 1, 2
 """
