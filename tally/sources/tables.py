@@ -28,9 +28,6 @@ def read_trades(spark: SparkSession, path: str) -> DataFrame:
     Only ``*.parquet`` files are read, so marker and staging files beside them are ignored.
     A path without any Parquet file raises an error when the scan is planned.
     """
-    reader = spark.read.option("pathGlobFilter", "*.parquet")
-    if os.path.isdir(path):
-        reader = reader.option("recursiveFileLookup", "false")
-    df = reader.parquet(path)
+    df = spark.read.option("pathGlobFilter", "*.parquet").parquet(path)
     cols = [c for c in TRADE_COLUMNS if c in df.columns]
     return df.select(*cols)

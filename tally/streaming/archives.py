@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tally.operators import ingest
 from tally.operators.trades import TRADE_COLUMNS
 from tally.plans.jobs import write_partitioned
-from tally.plans.storage import fresh_dir
+from tally.plans.storage import fresh_dir, path_exists
 from tally.sources.archives import CSV_FIELDS
 from tally.streaming.changelog import (
     FILES_PER_TRIGGER,
@@ -78,7 +78,7 @@ def archive_ingest_stream(
 
     stream = stream_table(spark, tables_dir, "trade_archives", max_files_per_trigger=max_files_per_trigger)
     run_until_caught_up(stream, sink, os.path.join(base, "_checkpoint"), output_mode="append")
-    if not os.path.isdir(trades_path):
+    if not path_exists(spark, trades_path):
         return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in _TRADE_TYPES))
     return spark.read.parquet(trades_path).select(*TRADE_COLUMNS)
 

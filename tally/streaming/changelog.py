@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tally.plans.storage import is_dir, list_names, path_exists
+
 BATCH = "batch"
 
 # Files per micro-batch when reading a table folder as a stream.
@@ -35,7 +37,7 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
@@ -54,13 +56,11 @@ def write_batch(
     writer.parquet(batch_path(root, batch_id))
 
 
-def committed_batches(root: str, before: int | None = None) -> list[int]:
+def committed_batches(spark: SparkSession, root: str, before: int | None = None) -> list[int]:
     """Batch ids with a committed folder under ``root`` (``_SUCCESS`` present)."""
-    if not os.path.isdir(root):
-        return []
     ids = []
-    for entry in os.listdir(root):
-        if entry.startswith(f"{BATCH}=") and os.path.exists(os.path.join(root, entry, "_SUCCESS")):
+    for entry in list_names(spark, root):
+        if entry.startswith(f"{BATCH}=") and path_exists(spark, os.path.join(root, entry, "_SUCCESS")):
             bid = int(entry.split("=", 1)[1])
             if before is None or bid < before:
                 ids.append(bid)
@@ -71,7 +71,7 @@ def read_batches(
     spark: SparkSession, root: str, schema: str, *, before: int | None = None
 ) -> DataFrame:
     """All committed batch folders of ``root`` (with a ``batch`` column); empty when none."""
-    ids = committed_batches(root, before)
+    ids = committed_batches(spark, root, before)
     if not ids:
         return spark.createDataFrame([], f"{schema}, {BATCH} int")
     paths = [batch_path(root, i) for i in ids]
@@ -82,7 +82,7 @@ def latest_batch(
     spark: SparkSession, root: str, schema: str, *, before: int | None = None
 ) -> DataFrame:
     """The newest committed batch folder of a snapshot table (empty when none)."""
-    ids = committed_batches(root, before)
+    ids = committed_batches(spark, root, before)
     if not ids:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(batch_path(root, ids[-1]))
