@@ -92,3 +92,33 @@ def test_article_streams(spark, sf001, scratch):
     assert got_a.count() == got_a.select("file_name", "line_no").distinct().count()
     want_w = text_reports.russian_word_frequencies(spark, sf001)
     assert spark_rows(got_w) == spark_rows(want_w)
+
+
+def test_archive_stream_keeps_latest_success_whatever_the_order(spark, scratch):
+    import datetime as dt
+
+    from test_archives import ARCHIVE_SCHEMA, GOOD, fetch, zipped
+
+    from tally.streaming import archives as archive_streams
+
+    later = zipped(GOOD.replace("100.5", "100.75"))
+    # Made-up fetches of one day: the later success arrives first, the earlier success after it,
+    # then a failed fetch that is later than both.
+    arrivals = [
+        [fetch(8, 9, 5, 200, later)],
+        [fetch(7, 9, 1, 200, zipped(GOOD)), fetch(1, 3, 1, 200, zipped(GOOD))],
+        [fetch(9, 9, 9, 404, None), fetch(3, 5, 1, 200, b"<html>503</html>")],
+    ]
+    table = os.path.join(scratch, "tables", "trade_archives.parquet")
+    out = os.path.join(scratch, "arch")
+    write_parts(spark, table, [spark.createDataFrame(arrivals[0], ARCHIVE_SCHEMA)])
+    archive_streams.archive_ingest_stream(spark, os.path.dirname(table), out, max_files_per_trigger=1)
+    write_parts(spark, table, [spark.createDataFrame(rows, ARCHIVE_SCHEMA) for rows in arrivals[1:]])
+    got = archive_streams.archive_ingest_stream(spark, os.path.dirname(table), out, max_files_per_trigger=1)
+
+    day9 = sorted((r.trade_id, r.price) for r in got.filter(F.col("trade_date") == dt.date(2025, 3, 9)).collect())
+    assert day9 == [(1, 100.75), (2, 101.0)]
+    assert got.filter(F.col("trade_date") == dt.date(2025, 3, 3)).count() == 2
+    assert got.count() == 4
+    failures = spark.read.parquet(os.path.join(out, "failures")).select("archive_id", "error").collect()
+    assert sorted((r.archive_id, r.error) for r in failures) == [(3, "bad_archive"), (9, "not_found")]
