@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tally.functions.hashing import seeded_rank, seeded_rank_key
+from tally.functions.hashing import seeded_rank_key
 from tally.functions.timeops import interval_ms, time_bucket, trade_side
 
 CANDLE_COLUMNS = ["open", "high", "low", "close", "random", "volume", "num_trades"]
@@ -139,8 +139,3 @@ def order_bars(bars: DataFrame, *, by: Sequence[str] = ("symbol",)) -> DataFrame
     """
     keys = [*by, "open_time"] + (["side"] if "side" in bars.columns else [])
     return bars.orderBy(*keys)
-
-
-def seeded_rank_column(trade_id: str = "trade_id", seed: int = 42) -> Column:
-    """The raw 60-bit rank used by :func:`random_pick`, for inspection and tests."""
-    return seeded_rank(trade_id, seed)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.sources.packed import block_histogram, block_stats, read_u32_blocks, whole_file_list
+from tally.sources.packed import block_histogram, block_stats, whole_file_list
 
 TOTAL_TYPE = "decimal(30,0)"
 
@@ -145,11 +145,6 @@ def approx_quantiles(
     ).select(F.col("z.q").alias("q"), F.col("z.value").cast("long").alias("value"))
 
 
-def records_of_whole_files(blocks: DataFrame) -> DataFrame:
-    """Alias of :func:`tally.sources.packed.read_u32_blocks`, for symmetry with the stats."""
-    return read_u32_blocks(blocks)
-
-
 def value_histogram(blocks: DataFrame) -> DataFrame:
     """Exact counts of values per 65,536-wide bucket over all whole files: ``bucket_start, n``.
 
