@@ -73,17 +73,18 @@ def article_load_job(spark: SparkSession, tables_dir: str, out: str | None = Non
 def article_stats_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """One-row dump report, plus the capitalised-word, abbreviation and name lists as tables.
 
-    The per-line article text is written once to the shared folder; one pass over it builds
-    the dump's vocabulary (distinct tokens of the three tokenizers with counts), which is also
-    written.  Every statistic and side list is computed from that small table.  Side outputs go
-    to ``<out>/capitalized_words``, ``<out>/abbreviations`` and ``<out>/names``; the report to
-    ``<out>/report``.
+    One pass over the dump's article text builds its vocabulary (distinct tokens of the three
+    tokenizers with counts), which is written to the shared folder; every statistic and side
+    list is computed from that table, which grows with the vocabulary, not with the text.  Side
+    outputs go to ``<out>/capitalized_words``, ``<out>/abbreviations`` and ``<out>/names``; the
+    report to ``<out>/report``.
     """
     base = _out(spark, out, "article-stats")
     lines = read_table(spark, tables_dir, "dump_lines").select("file_name", "line_no", "line")
     lexicon = read_table(spark, tables_dir, "name_lexicon").select("term", "kind")
-    texts = _materialise(articles.article_text_lines(lines), os.path.join(base, "_texts"))
-    vocab = _materialise(words.vocabulary(texts), os.path.join(base, "_vocabulary"))
+    vocab = _materialise(
+        words.vocabulary(articles.article_text_lines(lines)), os.path.join(base, "_vocabulary")
+    )
     ws = words.vocabulary_words(vocab)
 
     words.capitalized_from_vocabulary(vocab).write.mode("overwrite").parquet(
@@ -97,7 +98,7 @@ def article_stats_job(spark: SparkSession, tables_dir: str, out: str | None = No
         F.col("token").alias("name"), F.col("n").alias("count")
     ).write.mode("overwrite").parquet(os.path.join(base, "names"))
 
-    n_articles = texts.filter(F.col("text_line_no") == F.col("line_no")).select(F.count(F.lit(1))).scalar()
+    n_articles = articles.article_count(lines).select("n").scalar()
     russian = ws.filter("is_russian")
     longest = (
         words.top_k(
@@ -155,20 +156,17 @@ def trades_dedup_job(spark: SparkSession, tables_dir: str, out: str | None = Non
 def trades_validate_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Split distinct trades into a clean table and a quarantine table with reasons.
 
-    Returns the failures, one row per trade and failed check: ``symbol, trade_id, reason``.
+    One write partitioned by ``status, symbol, trade_date`` produces both tables in a single pass:
+    ``<out>/trades/status=clean`` and ``<out>/trades/status=quarantine``, both with the trade
+    columns and ``reasons`` (empty for clean trades).  Returns the failures, one row per trade and failed check:
+    ``symbol, trade_id, reason``.
     """
     base = _out(spark, out, "trades-validate")
-    checked = _materialise(
-        trades.validate_trades(
-            read_table(spark, tables_dir, "spot_trades"), read_table(spark, tables_dir, "symbol_pairs")
-        ),
-        os.path.join(base, "_checked"),
-    )
-    clean = checked.filter(F.size("reasons") == 0).drop("reasons")
-    write_partitioned(clean, os.path.join(base, "clean"))
-    quarantine = checked.filter(F.size("reasons") > 0)
-    quarantine.write.mode("overwrite").parquet(os.path.join(base, "quarantine"))
-    stored = spark.read.parquet(os.path.join(base, "quarantine"))
+    checked = trades.validate_trades(
+        read_table(spark, tables_dir, "spot_trades"), read_table(spark, tables_dir, "symbol_pairs")
+    ).withColumn("status", F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine")))
+    write_partitioned(checked, os.path.join(base, "trades"), ["status", *PARTITION_COLUMNS])
+    stored = spark.read.parquet(os.path.join(base, "trades", "status=quarantine"))
     return stored.select("symbol", "trade_id", F.explode("reasons").alias("reason"))
 
 

@@ -49,8 +49,9 @@ def test_bars_job_output_is_ordered(spark, sf001, scratch):
 def test_validate_job_splits_clean_and_quarantine(spark, sf001, scratch):
     out = os.path.join(scratch, "validate")
     failures = jobs.trades_validate_job(spark, sf001, out)
-    clean = spark.read.parquet(os.path.join(out, "clean"))
-    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
+    clean = spark.read.parquet(os.path.join(out, "trades", "status=clean"))
+    quarantine = spark.read.parquet(os.path.join(out, "trades", "status=quarantine"))
+    assert clean.filter(F.size("reasons") > 0).count() == 0
     distinct = spark.read.parquet(f"{sf001}/spot_trades.parquet").select(F.upper("symbol"), "trade_id").distinct()
     assert clean.count() + quarantine.count() == distinct.count()
     assert failures.select("symbol", "trade_id").distinct().count() == quarantine.count()
