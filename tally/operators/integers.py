@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.plans.storage import cut_lineage
 from tally.sources.packed import block_histogram, block_stats, whole_file_list
 
 TOTAL_TYPE = "decimal(30,0)"
@@ -97,18 +98,20 @@ def exact_median(blocks: DataFrame) -> DataFrame:
     """One row: ``n_values`` and ``median``, the value at rank ``ceil(n / 2)`` (null if none).
 
     Exact selection in two passes of 16-bit histograms (high half, then low half inside the
-    chosen bucket).  Work is a counting pass per block; no sort, and no task ever holds more
-    than one block's values.  Each pass ends in a one-row action on the driver.
+    chosen bucket); the count comes from the first histogram.  Work is a counting pass per
+    block, with no sort, and no task ever holds more than one block's values.  The histograms
+    have at most 65,536 rows; each pass ends in a one-row action on the driver.
     """
     spark = blocks.sparkSession
-    n = integer_stats(blocks).select("n_values").first()["n_values"]
+    keep = whole_file_list(blocks)
+    high = cut_lineage(_whole_histogram(blocks, 0, keep=keep))
+    n = high.agg(F.sum("n")).first()[0] or 0
     if not n:
         return spark.createDataFrame([(0, None)], "n_values bigint, median bigint")
     rank = (n + 1) // 2
-    keep = whole_file_list(blocks)
-    hi, within = _locate(_whole_histogram(blocks, 0, keep=keep), rank)
+    hi, within = _locate(high, rank)
     lo, _ = _locate(_whole_histogram(blocks, 1, hi, keep=keep), within)
-    return spark.createDataFrame([(n, (hi << 16) | lo)], "n_values bigint, median bigint")
+    return spark.createDataFrame([(int(n), (hi << 16) | lo)], "n_values bigint, median bigint")
 
 
 def approx_distinct(values: DataFrame, col: str = "value", *, rsd: float = 0.01) -> DataFrame:
