@@ -265,8 +265,13 @@ def trading_gaps(trades: DataFrame, *, width: int = DEFAULT_WIDTH) -> DataFrame:
     gaps = scanned.withColumn("gap", F.col("timestamp") - F.col("previous")).withColumn(
         "day", utc_day("timestamp")
     )
-    # Longest gap first, the earliest of equally long ones; a pair's first time has no gap.
-    order = F.when(F.col("gap").isNotNull(), F.struct(F.col("gap"), -F.col("timestamp")))
+    # Longest gap first, the earliest of equally long ones; a pair's first time has no gap.  The
+    # order is packed into one decimal(38,0) (gap above 64 bits, 2^63 - 1 - time below) so the
+    # aggregate stays hash-based; gaps up to 2^62 ms fit.
+    packed = F.col("gap").cast("decimal(38,0)") * F.lit(str(2**64)).cast("decimal(38,0)") + (
+        F.lit(str(2**63 - 1)).cast("decimal(38,0)") - F.col("timestamp").cast("decimal(38,0)")
+    )
+    order = F.when(F.col("gap").isNotNull(), packed.cast("decimal(38,0)"))
     return gaps.groupBy("symbol", "day").agg(
         F.count(F.lit(1)).alias("num_times"),
         F.max("gap").alias("max_gap_ms"),
