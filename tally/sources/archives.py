@@ -227,7 +227,7 @@ def parse_trade_line(line: Column | str) -> tuple[list[Column], Column]:
             value = F.when(_is_bool(raw), F.lower(raw) == "true")
             checks.append(_is_bool(raw))
         else:
-            value = F.expr(f"try_cast(null as {kind})") if raw is None else raw.try_cast(kind)
+            value = raw.try_cast(kind)
             checks.append(value.isNotNull())
         typed.append(value.alias(name))
     valid = checks[0]
