@@ -144,13 +144,18 @@ def quote_volume_by_asset(trades: DataFrame, pairs: DataFrame) -> DataFrame:
 def out_of_order_trades(trades: DataFrame, *, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Late trades: time earlier than the latest time among smaller ids of the same pair.
 
-    Returns ``symbol, trade_id, timestamp, lag_ms, crosses_day``.  The running maximum is a
-    chunked prefix scan over trade ids with chunk widths fitted to each pair's id density
-    (:mod:`tally.operators.scan`), so a hot pair is not sorted in one task.
+    Returns ``symbol, trade_id, timestamp, lag_ms, crosses_day``, one row per late trade.  The
+    running maximum is a chunked prefix scan over trade ids with chunk widths fitted to each
+    pair's id density (:mod:`tally.operators.scan`), so a hot pair is not sorted in one task.
+
+    The scan runs on the stored rows, without deduplicating first: copies of a trade share its id
+    and time, and adding a trade's own time to its running maximum can neither make
+    ``timestamp < prior_max`` true nor change ``prior_max`` when it is.  Only the late rows, a
+    small set, are deduplicated, which saves a shuffle of the whole table.
     """
-    deduped = dedup_trades(trades, ["symbol", "trade_id", "timestamp", "trade_date"])
+    rows = canonical_trades(trades, ["symbol", "trade_id", "timestamp", "trade_date"])
     scanned = running_max(
-        deduped,
+        rows,
         ["symbol"],
         "trade_id",
         F.col("timestamp"),
@@ -158,15 +163,15 @@ def out_of_order_trades(trades: DataFrame, *, width: int = DEFAULT_WIDTH) -> Dat
         inclusive=False,
         width=width,
         adaptive=True,
-        density=canonical_trades(trades, ["symbol", "trade_id"]),
     )
-    return scanned.filter(F.col("timestamp") < F.col("prior_max")).select(
+    late = scanned.filter(F.col("timestamp") < F.col("prior_max")).select(
         "symbol",
         "trade_id",
         "timestamp",
         (F.col("prior_max") - F.col("timestamp")).alias("lag_ms"),
         (utc_day("timestamp") != F.col("trade_date")).alias("crosses_day"),
     )
+    return late.dropDuplicates(["symbol", "trade_id"])
 
 
 def missing_days(
