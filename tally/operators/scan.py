@@ -40,19 +40,53 @@ def running_max(
     orderable type, nulls ignored; a struct whose first field is the position turns the max
     into "the latest marked row".  ``pos`` must be a non-negative integer column that is unique
     within a key when ``inclusive`` is false.  ``width`` bounds the rows per window partition
-    per level (positions are unique within a key); ``levels`` is the recursion depth.
+    (positions unique within a key); ``levels`` is the recursion depth; ``adaptive`` sizes chunks per key (see above)
+    from ``density`` (``keys`` and ``pos`` columns; ``df`` itself by default).  The sizes only
+    shape the chunks, never the result, so ``density`` may be a cheaper superset such as the
+    rows before deduplication.
+    """
+    return running_maxes(
+        df,
+        keys,
+        pos,
+        [(out, value, inclusive)],
+        width=width,
+        levels=levels,
+        adaptive=adaptive,
+        density=density,
+    )
+
+
+def running_maxes(
+    df: DataFrame,
+    keys: Sequence[str],
+    pos: str,
+    specs: Sequence[tuple[str, Column, bool]],
+    *,
+    width: int = DEFAULT_WIDTH,
+    levels: int = 1,
+    adaptive: bool = False,
+    density: DataFrame | None = None,
+) -> DataFrame:
+    """Several running maxima in one scan: ``specs`` is ``[(out, value, inclusive), ...]``.
+
+    All maxima share one sort per chunk, one per-chunk aggregate and one carry, so adding a
+    second maximum costs a column, not another pass over the input.
     """
     if width < 1 or levels < 1:
         raise ValueError("width and levels must be positive")
     keys = list(keys)
-    chunk = f"__chunk_{out}"
-    local = f"__local_{out}"
-    carry = f"__carry_{out}"
-    val = f"__value_{out}"
+    tag = "_".join(out for out, _, _ in specs)
+    chunk = f"__chunk_{tag}"
+    vals = {out: f"__value_{out}" for out, _, _ in specs}
+    locals_ = {out: f"__local_{out}" for out, _, _ in specs}
+    carries = {out: f"__carry_{out}" for out, _, _ in specs}
 
-    staged = df.withColumn(val, value)
+    staged = df
+    for out, value, _ in specs:
+        staged = staged.withColumn(vals[out], value)
     if adaptive:
-        lo, step = f"__lo_{out}", f"__step_{out}"
+        lo, step = f"__lo_{tag}", f"__step_{tag}"
         spans = (density if density is not None else df).groupBy(*keys).agg(
             F.min(pos).alias(lo),
             F.greatest(
@@ -72,28 +106,32 @@ def running_max(
         )
     else:
         staged = staged.withColumn(chunk, F.floor(F.col(pos) / F.lit(width)))
-    frame_end = Window.currentRow if inclusive else -1
-    w_local = (
-        Window.partitionBy(*keys, chunk).orderBy(pos).rowsBetween(Window.unboundedPreceding, frame_end)
-    )
-    with_local = staged.withColumn(local, F.max(val).over(w_local))
 
-    per_chunk = staged.groupBy(*keys, chunk).agg(F.max(val).alias(val))
+    ordered = Window.partitionBy(*keys, chunk).orderBy(pos)
+    with_local = staged
+    for out, _, inclusive in specs:
+        frame_end = Window.currentRow if inclusive else -1
+        w_local = ordered.rowsBetween(Window.unboundedPreceding, frame_end)
+        with_local = with_local.withColumn(locals_[out], F.max(vals[out]).over(w_local))
+
+    per_chunk = staged.groupBy(*keys, chunk).agg(*[F.max(v).alias(v) for v in vals.values()])
     if levels > 1:
-        carries = running_max(
+        carried = running_maxes(
             per_chunk,
             keys,
             chunk,
-            F.col(val),
-            carry,
-            inclusive=False,
+            [(carries[out], F.col(vals[out]), False) for out, _, _ in specs],
             width=width,
             levels=levels - 1,
         )
     else:
         w_chunks = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-        carries = per_chunk.withColumn(carry, F.max(val).over(w_chunks))
-    carries = carries.select(*keys, chunk, carry)
+        carried = per_chunk
+        for out, _, _ in specs:
+            carried = carried.withColumn(carries[out], F.max(vals[out]).over(w_chunks))
+    carried = carried.select(*keys, chunk, *carries.values())
 
-    joined = with_local.join(carries, on=[*keys, chunk], how="left")
-    return joined.withColumn(out, F.greatest(F.col(local), F.col(carry))).drop(chunk, local, carry, val)
+    joined = with_local.join(carried, on=[*keys, chunk], how="left")
+    for out, _, _ in specs:
+        joined = joined.withColumn(out, F.greatest(F.col(locals_[out]), F.col(carries[out])))
+    return joined.drop(chunk, *vals.values(), *locals_.values(), *carries.values())

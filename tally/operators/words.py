@@ -21,11 +21,13 @@ from tally.functions.text import (
     NAME_KEEP,
     RUSSIAN_WORD,
     WORD_KEEP,
+    header_parts,
+    is_header,
     normalize_word,
     split_pieces,
     tokens,
 )
-from tally.operators.scan import DEFAULT_WIDTH, running_max
+from tally.operators.scan import DEFAULT_WIDTH, running_maxes
 from tally.plans.sizing import bounded_broadcast
 
 
@@ -90,65 +92,65 @@ def name_tokens(texts: DataFrame, lexicon: DataFrame, *, min_length: int = 3) ->
     return exploded.join(allowed, "name", "left_semi").select("file_name", "line_no", "name")
 
 
-def full_name_pairs(
-    texts: DataFrame, lexicon: DataFrame, *, width: int = DEFAULT_WIDTH
-) -> DataFrame:
+def full_name_pairs(lines: DataFrame, lexicon: DataFrame, *, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Adjacent capitalised word pairs, one row per occurrence: ``file_name, line_no, full_name``.
 
-    Article text is split on whitespace without deleting characters.  A pair is two consecutive
-    pieces that each match ``[А-ЯЁ][а-яё]{1,20}`` entirely and are not stop terms; overlapping
-    pairs count.  Pairs inside a line come from the line's piece array; a pair across a line
-    break joins the first piece of a line with the last piece of the closest earlier line of
-    the same article that has pieces, found with a prefix scan rather than a per-article window.
+    Takes dump lines (``file_name, line_no, line``); ``line_no`` in the result is the article's
+    header line.  Article text is split on whitespace without deleting characters.  A pair is
+    two consecutive pieces that each match ``[А-ЯЁ][а-яё]{1,20}`` entirely and are not stop
+    terms; overlapping pairs count.  Pairs inside a line come from the line's piece array; a
+    pair across a line break joins the first piece of a line with the last piece of the closest
+    earlier line of the same article that has pieces.  One prefix scan over the lines gives each
+    line both its article header and that earlier line, so no per-article window is needed.
     """
     stops = bounded_broadcast(stop_terms(lexicon).withColumnRenamed("term", "piece"))
-
-    def ok(piece: Column) -> Column:
-        return piece.rlike(FULL_NAME_PART)
-
-    pieces = texts.select(
-        "file_name", "line_no", "text_line_no", split_pieces("text").alias("pieces")
-    )
-    # Pairs inside one line: piece i with piece i + 1.
-    inner = pieces.select(
-        "file_name",
-        "line_no",
-        F.explode(
-            F.zip_with(
-                F.slice("pieces", 1, F.greatest(F.size("pieces") - 1, F.lit(0))),
-                F.slice("pieces", 2, F.greatest(F.size("pieces") - 1, F.lit(0))),
-                lambda a, b: F.struct(a.alias("first"), b.alias("second")),
-            )
-        ).alias("pair"),
-    ).select("file_name", "line_no", "pair.first", "pair.second")
-
-    nonempty = pieces.filter(F.size("pieces") > 0).select(
+    _, _, start = header_parts("line")
+    header = is_header("line")
+    prepared = lines.select(
         "file_name",
         "line_no",
-        "text_line_no",
-        F.col("pieces").getItem(0).alias("first_piece"),
-        F.element_at("pieces", -1).alias("last_piece"),
+        header.alias("is_header"),
+        split_pieces(F.when(header, start).otherwise(F.col("line"))).alias("pieces"),
     )
-    # Latest earlier non-empty line of the same file, as (line number, its last piece).
-    scanned = running_max(
-        nonempty,
+    scanned = running_maxes(
+        prepared,
         ["file_name"],
-        "text_line_no",
-        F.struct(F.col("text_line_no").alias("at"), F.col("last_piece").alias("piece")),
-        "prev",
-        inclusive=False,
+        "line_no",
+        [
+            ("header_line_no", F.when(F.col("is_header"), F.col("line_no")), True),
+            (
+                "prev",
+                F.when(
+                    F.size("pieces") > 0,
+                    F.struct(F.col("line_no").alias("at"), F.element_at("pieces", -1).alias("piece")),
+                ),
+                False,
+            ),
+        ],
         width=width,
+    ).filter(F.col("header_line_no").isNotNull())
+
+    n = F.size("pieces")
+    inner = F.zip_with(
+        F.slice("pieces", 1, F.greatest(n - 1, F.lit(0))),
+        F.slice("pieces", 2, F.greatest(n - 1, F.lit(0))),
+        lambda a, b: F.struct(a.alias("first"), b.alias("second")),
     )
-    across = scanned.filter(
-        F.col("prev").isNotNull() & (F.col("prev.at") >= F.col("line_no"))
-    ).select(
+    crosses = (n > 0) & F.col("prev").isNotNull() & (F.col("prev.at") >= F.col("header_line_no"))
+    across = F.when(
+        crosses,
+        F.array(F.struct(F.col("prev.piece").alias("first"), F.col("pieces").getItem(0).alias("second"))),
+    ).otherwise(F.array().cast("array<struct<first:string,second:string>>"))
+    pairs = scanned.select(
         "file_name",
-        "line_no",
-        F.col("prev.piece").alias("first"),
-        F.col("first_piece").alias("second"),
-    )
+        F.col("header_line_no").alias("line_no"),
+        F.explode(F.concat(inner, across)).alias("pair"),
+    ).select("file_name", "line_no", "pair.first", "pair.second")
+
+    def ok(piece: Column) -> Column:
+        return piece.rlike(FULL_NAME_PART)
 
-    pairs = inner.unionByName(across).filter(ok(F.col("first")) & ok(F.col("second")))
+    pairs = pairs.filter(ok(F.col("first")) & ok(F.col("second")))
     pairs = pairs.join(stops.withColumnRenamed("piece", "first"), "first", "left_anti")
     pairs = pairs.join(stops.withColumnRenamed("piece", "second"), "second", "left_anti")
     return pairs.select(

@@ -145,7 +145,7 @@ def frequent_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def frequent_full_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pairs = words.full_name_pairs(_texts(spark, tables_dir), _lexicon(spark, tables_dir))
+    pairs = words.full_name_pairs(_lines(spark, tables_dir), _lexicon(spark, tables_dir))
     return words.count_by(pairs, "full_name").filter(F.col("count") > 5)
 
 

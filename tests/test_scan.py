@@ -49,3 +49,23 @@ def test_adaptive_chunks_follow_density(spark):
     got = running_max(df, ["k"], "pos", F.col("v"), "m", inclusive=False, width=500, adaptive=True)
     assert got.filter(F.col("m") != F.col("v") - 1).count() == 0
     assert got.filter(F.col("m").isNull()).count() == 1  # only the first row has no prior
+
+
+@settings(max_examples=15, deadline=None)
+@given(rows=rows_strategy, width=st.integers(1, 9), levels=st.integers(1, 2))
+def test_two_maxima_in_one_scan(spark, rows, width, levels):
+    from tally.operators.scan import running_maxes
+
+    df = spark.createDataFrame(rows, "k string, pos bigint, v bigint")
+    got = running_maxes(
+        df,
+        ["k"],
+        "pos",
+        [("incl", F.col("v"), True), ("excl", F.col("v") * 2, False)],
+        width=width,
+        levels=levels,
+    )
+    result = {(r.k, r.pos): (r.incl, r.excl) for r in got.collect()}
+    doubled = [(k, p, None if v is None else 2 * v) for k, p, v in rows]
+    want_incl, want_excl = brute(rows, True), brute(doubled, False)
+    assert result == {key: (want_incl[key], want_excl[key]) for key in want_incl}

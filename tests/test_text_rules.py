@@ -110,9 +110,9 @@ def test_names_exact_match(spark, dump_dir):
 
 
 def test_full_name_pairs_cross_lines(spark, dump_dir):
-    texts = articles.article_text_lines(text._lines(spark, dump_dir))
     pairs = sorted(
-        r.full_name for r in words.full_name_pairs(texts, text._lexicon(spark, dump_dir)).collect()
+        r.full_name
+        for r in words.full_name_pairs(text._lines(spark, dump_dir), text._lexicon(spark, dump_dir)).collect()
     )
     # 'Встретил' is a stop term; 'Ивана' ends one line and 'Петрова' starts the next.
     assert pairs == ["Иван Петров", "Ивана Петрова"]
@@ -150,8 +150,8 @@ def test_small_dump_matches_sql(spark, dump_dir, report, sql):
 
 
 def test_full_names_match_sql_with_low_threshold(spark, dump_dir):
-    texts = articles.article_text_lines(text._lines(spark, dump_dir))
-    counts = words.count_by(words.full_name_pairs(texts, text._lexicon(spark, dump_dir)), "full_name")
+    lines = text._lines(spark, dump_dir)
+    counts = words.count_by(words.full_name_pairs(lines, text._lexicon(spark, dump_dir)), "full_name")
     sql = text.FREQUENT_FULL_NAMES_SQL.replace("HAVING count(*) > 5", "")
     assert_same(counts, duck(dump_dir), sql)
 
