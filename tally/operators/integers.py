@@ -7,12 +7,14 @@ overflow past 8 GiB of input.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.plans.storage import cut_lineage
 from tally.sources.packed import block_histogram, block_stats, whole_file_list
 
 TOTAL_TYPE = "decimal(30,0)"
@@ -71,47 +73,82 @@ def values_stats(values: DataFrame, col: str = "value") -> DataFrame:
 
 
 def _whole_histogram(
-    blocks: DataFrame, level: int, select_hi: int | None = None, keep: DataFrame | None = None
+    blocks: DataFrame, level: int, select_hi: tuple[int, ...] = (), keep: DataFrame | None = None
 ) -> DataFrame:
     keep = keep if keep is not None else whole_file_list(blocks)
     hist = block_histogram(blocks.join(keep, "file_name", "left_semi"), level=level, select_hi=select_hi)
-    return hist.groupBy("bucket").agg(F.sum("n").alias("n"))
+    return hist.groupBy("hi", "bucket").agg(F.sum("n").alias("n"))
+
+
+def _counts(hist: DataFrame) -> dict[int, np.ndarray]:
+    """A bounded histogram (at most 65,536 buckets per high value) as arrays on the driver."""
+    out: dict[int, np.ndarray] = {}
+    for row in hist.collect():
+        arr = out.setdefault(int(row["hi"]), np.zeros(1 << 16, dtype=np.int64))
+        arr[int(row["bucket"])] = int(row["n"])
+    return out
+
+
+def _find(counts: np.ndarray, rank: int) -> tuple[int, int]:
+    """Bucket holding the ``rank``-th value (1-based) and the rank inside that bucket."""
+    upto = np.cumsum(counts)
+    bucket = int(np.searchsorted(upto, rank, side="left"))
+    before = int(upto[bucket - 1]) if bucket else 0
+    return bucket, rank - before
 
 
-def _locate(hist: DataFrame, rank: int) -> tuple[int, int] | None:
-    """Bucket holding the ``rank``-th value (1-based) and the rank within that bucket.
+def values_at_ranks(blocks: DataFrame, ranks_of) -> tuple[int, dict]:
+    """Exact values at 1-based ranks over all whole files, by two 16-bit radix passes.
 
-    ``hist`` has at most 65,536 rows, so the running sum is a bounded single-partition window.
+    ``ranks_of(n)`` maps the value count to the ranks wanted.  Pass one counts values per high
+    16 bits, pass two per low 16 bits inside the (few) high buckets that hold a wanted rank;
+    both are NumPy counts per block, and only the bounded histograms reach the driver.  Returns
+    ``(n, {rank: value})``.
     """
-    w = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    row = (
-        hist.withColumn("upto", F.sum("n").over(w))
-        .filter(F.col("upto") >= rank)
-        .orderBy("bucket")
-        .select("bucket", (F.lit(rank) - (F.col("upto") - F.col("n"))).alias("within"))
-        .first()
-    )
-    return None if row is None else (int(row["bucket"]), int(row["within"]))
+    keep = whole_file_list(blocks)
+    high = _counts(_whole_histogram(blocks, 0, keep=keep)).get(0, np.zeros(1 << 16, dtype=np.int64))
+    n = int(high.sum())
+    if not n:
+        return 0, {}
+    wanted = sorted(set(ranks_of(n)))
+    located = {r: _find(high, r) for r in wanted}
+    low = _counts(_whole_histogram(blocks, 1, tuple(sorted({hi for hi, _ in located.values()})), keep=keep))
+    values = {}
+    for r, (hi, within) in located.items():
+        lo, _ = _find(low[hi], within)
+        values[r] = (hi << 16) | lo
+    return n, values
 
 
 def exact_median(blocks: DataFrame) -> DataFrame:
     """One row: ``n_values`` and ``median``, the value at rank ``ceil(n / 2)`` (null if none).
 
-    Exact selection in two passes of 16-bit histograms (high half, then low half inside the
-    chosen bucket); the count comes from the first histogram.  Work is a counting pass per
-    block, with no sort, and no task ever holds more than one block's values.  The histograms
-    have at most 65,536 rows; each pass ends in a one-row action on the driver.
+    Exact selection with :func:`values_at_ranks`: no sort, and no task ever holds more than one
+    block's values.
     """
     spark = blocks.sparkSession
-    keep = whole_file_list(blocks)
-    high = cut_lineage(_whole_histogram(blocks, 0, keep=keep))
-    n = high.agg(F.sum("n")).first()[0] or 0
-    if not n:
-        return spark.createDataFrame([(0, None)], "n_values bigint, median bigint")
-    rank = (n + 1) // 2
-    hi, within = _locate(high, rank)
-    lo, _ = _locate(_whole_histogram(blocks, 1, hi, keep=keep), within)
-    return spark.createDataFrame([(int(n), (hi << 16) | lo)], "n_values bigint, median bigint")
+    n, values = values_at_ranks(blocks, lambda n: [(n + 1) // 2])
+    median = values[(n + 1) // 2] if n else None
+    return spark.createDataFrame([(n, median)], "n_values bigint, median bigint")
+
+
+def exact_quantiles(
+    blocks: DataFrame, quantiles: Sequence[float] = (0.01, 0.25, 0.5, 0.75, 0.99)
+) -> DataFrame:
+    """One row per quantile, ``q, value``: the value at rank ``max(1, ceil(q * n))``.
+
+    Exact, from the same two radix passes as the median, so the values' rank covers ``q * n``;
+    no rows when there are no values.
+    """
+    spark = blocks.sparkSession
+    qs = [float(q) for q in quantiles]
+
+    def ranks(n: int) -> list[int]:
+        return [max(1, math.ceil(q * n)) for q in qs]
+
+    n, values = values_at_ranks(blocks, ranks)
+    rows = [(q, values[r]) for q, r in zip(qs, ranks(n))] if n else []
+    return spark.createDataFrame(rows, "q double, value bigint")
 
 
 def approx_distinct(values: DataFrame, col: str = "value", *, rsd: float = 0.01) -> DataFrame:

@@ -130,3 +130,16 @@ def test_generate_write_and_file_stats(spark, scratch):
     assert sum(r.n_values for r in good) == 5000
     assert sum(int(r.total) for r in good) == int(values.sum())
     assert min(r.min_value for r in good) == values.min() and max(r.max_value for r in good) == values.max()
+
+
+def test_exact_quantiles_match_numpy(spark):
+    rng = np.random.default_rng(21)
+    a = rng.integers(0, 2**32, size=3001, dtype=np.uint64)
+    b = rng.integers(0, 40, size=500, dtype=np.uint64)  # many repeats in one high bucket
+    data = {"a": a.astype(">u4").tobytes(), "b": b.astype(">u4").tobytes(), "t": b"\x00\x00\x01"}
+    got = {r.q: r.value for r in integers.exact_quantiles(blocks_of(spark, data, 256)).collect()}
+    allv = np.sort(np.concatenate([a, b]))
+    n = allv.size
+    for q in (0.01, 0.25, 0.5, 0.75, 0.99):
+        assert got[q] == int(allv[max(1, int(np.ceil(q * n))) - 1])
+    assert integers.exact_quantiles(blocks_of(spark, {"e": b""})).count() == 0
