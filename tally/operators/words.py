@@ -1,9 +1,10 @@
 """Word statistics over article text.
 
-All operators take the per-line article text from
+The token operators take the per-line article text from
 :func:`tally.operators.articles.article_text_lines` (``file_name, line_no, text_line_no, text``)
 and tokenize each line on its own, which gives exactly the tokens of the whole article because
-LF separates lines.  Counting is a ``groupBy`` with map-side partial aggregation, so a word that
+LF separates lines.  :func:`full_name_pairs` takes the dump lines themselves, since its pairs
+can cross a line break.  Counting is a ``groupBy`` with map-side partial aggregation, so a word that
 makes up a third of all occurrences still shuffles one row per map task.
 """
 
