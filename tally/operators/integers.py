@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.sources.packed import block_histogram, block_stats, whole_file_list
+from tally.sources.packed import block_distinct_values, block_histogram, block_stats, whole_file_list
 
 TOTAL_TYPE = "decimal(30,0)"
 
@@ -151,6 +151,20 @@ def exact_quantiles(
     return spark.createDataFrame(rows, "q double, value bigint")
 
 
+def approx_distinct_blocks(blocks: DataFrame, *, rsd: float = 0.01) -> DataFrame:
+    """:func:`approx_distinct` over the whole files of a block table.
+
+    Blocks are first reduced to their distinct values with counts, so the count stays exact and
+    the HyperLogLog sees each value once per block instead of once per occurrence.
+    """
+    keep = whole_file_list(blocks)
+    per_block = block_distinct_values(blocks.join(keep, "file_name", "left_semi"))
+    return per_block.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_values"),
+        F.approx_count_distinct("value", rsd).alias("_d"),
+    ).select("n_values", F.least(F.col("_d"), F.col("n_values")).alias("approx_distinct"))
+
+
 def approx_distinct(values: DataFrame, col: str = "value", *, rsd: float = 0.01) -> DataFrame:
     """One row: exact ``n_values`` and a HyperLogLog++ estimate ``approx_distinct``.
 

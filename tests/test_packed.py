@@ -143,3 +143,16 @@ def test_exact_quantiles_match_numpy(spark):
     for q in (0.01, 0.25, 0.5, 0.75, 0.99):
         assert got[q] == int(allv[max(1, int(np.ceil(q * n))) - 1])
     assert integers.exact_quantiles(blocks_of(spark, {"e": b""})).count() == 0
+
+
+def test_approx_distinct_from_blocks(spark):
+    rng = np.random.default_rng(13)
+    runs = np.repeat(rng.integers(0, 2**32, size=300, dtype=np.uint64), 40)
+    small = rng.integers(0, 700, size=20_000, dtype=np.uint64)
+    data = {"runs": runs.astype(">u4").tobytes(), "small": small.astype(">u4").tobytes(), "t": b"\x01"}
+    row = integers.approx_distinct_blocks(blocks_of(spark, data, 4096)).first()
+    d = np.unique(np.concatenate([runs, small])).size
+    assert row.n_values == runs.size + small.size
+    assert abs(row.approx_distinct - d) <= 0.05 * d
+    empty = integers.approx_distinct_blocks(blocks_of(spark, {"e": b""})).first()
+    assert (empty.n_values, empty.approx_distinct) == (0, 0)
