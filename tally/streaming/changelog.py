@@ -117,3 +117,54 @@ def run_until_caught_up(
     query = writer.start()
     query.awaitTermination()
     return query
+
+
+SNAPSHOT = "snapshot"
+# Batches written after the newest snapshot before :func:`current_table` writes a new one.
+SNAPSHOT_EVERY = 32
+
+
+def _snapshots(spark: SparkSession, root: str) -> list[int]:
+    ids = []
+    for entry in list_names(spark, root):
+        if entry.startswith(f"{SNAPSHOT}=") and path_exists(spark, os.path.join(root, entry, "_SUCCESS")):
+            ids.append(int(entry.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def current_table(
+    spark: SparkSession,
+    root: str,
+    schema: str,
+    keys: Sequence[str],
+    *,
+    snapshot_every: int = SNAPSHOT_EVERY,
+) -> DataFrame:
+    """The current table of a changelog: newest row per key.
+
+    Reads the newest snapshot (the current table as of some batch) plus only the batches after
+    it.  When ``snapshot_every`` or more batches follow the newest snapshot, a new snapshot is
+    written first, so reading cost stays bounded as batches accumulate; nothing is deleted.
+    """
+    snaps = _snapshots(spark, root)
+    base_id = snaps[-1] if snaps else -1
+    later = [b for b in committed_batches(spark, root) if b > base_id]
+    if len(later) >= snapshot_every:
+        merged = _merge(spark, root, schema, keys, base_id, later)
+        merged.write.mode("overwrite").parquet(os.path.join(root, f"{SNAPSHOT}={later[-1]}"))
+        base_id, later = later[-1], []
+    return _merge(spark, root, schema, keys, base_id, later)
+
+
+def _merge(
+    spark: SparkSession, root: str, schema: str, keys: Sequence[str], base_id: int, later: list[int]
+) -> DataFrame:
+    if base_id >= 0:
+        base = spark.read.schema(schema).parquet(os.path.join(root, f"{SNAPSHOT}={base_id}"))
+    else:
+        base = spark.createDataFrame([], schema)
+    base = base.withColumn(BATCH, F.lit(base_id))
+    if not later:
+        return base.drop(BATCH)
+    changes = spark.read.option("basePath", root).parquet(*[batch_path(root, b) for b in later])
+    return latest_rows(base.unionByName(changes.withColumn(BATCH, F.col(BATCH).cast("int"))), keys)

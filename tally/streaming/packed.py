@@ -17,8 +17,7 @@ from tally.plans.storage import fresh_dir
 from tally.sources.packed import BLOCK_STATS_SCHEMA, _block_stats, limit_arrow_batches
 from tally.streaming.changelog import (
     FILES_PER_TRIGGER,
-    latest_rows,
-    read_batches,
+    current_table,
     run_until_caught_up,
     stream_table,
     write_batch,
@@ -74,4 +73,4 @@ def packed_stats_stream(
         write_batch(batch, changes, batch_id)
 
     run_until_caught_up(file_stat_updates(stream), sink, os.path.join(base, "_checkpoint"))
-    return finish(latest_rows(read_batches(spark, changes, STATE_SCHEMA), ["file_name"]))
+    return finish(current_table(spark, changes, STATE_SCHEMA, ["file_name"]))

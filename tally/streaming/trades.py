@@ -19,8 +19,7 @@ from tally.functions.timeops import interval_ms, trade_side
 from tally.plans.storage import fresh_dir
 from tally.streaming.changelog import (
     FILES_PER_TRIGGER,
-    latest_rows,
-    read_batches,
+    current_table,
     run_until_caught_up,
     stream_table,
     write_batch,
@@ -121,7 +120,7 @@ def maintain(
 
 def current(spark: SparkSession, out: str, schema: str, keys: list[str]) -> DataFrame:
     """The current table behind a changelog folder: newest row per key."""
-    return latest_rows(read_batches(spark, out, schema), keys)
+    return current_table(spark, out, schema, keys)
 
 
 def candles_stream(

@@ -122,3 +122,20 @@ def test_archive_stream_keeps_latest_success_whatever_the_order(spark, scratch):
     assert got.count() == 4
     failures = spark.read.parquet(os.path.join(out, "failures")).select("archive_id", "error").collect()
     assert sorted((r.archive_id, r.error) for r in failures) == [(3, "bad_archive"), (9, "not_found")]
+
+
+def test_changelog_snapshots_keep_the_current_table(spark, scratch):
+    from tally.streaming.changelog import current_table, write_batch
+
+    root = os.path.join(scratch, "log")
+    schema = "k string, v bigint"
+    for b in range(5):
+        rows = [("a", b), (f"only{b}", b)] + ([("z", 100 + b)] if b % 2 == 0 else [])
+        write_batch(spark.createDataFrame(rows, schema), root, b)
+    want = {("a", 4), ("z", 104)} | {(f"only{b}", b) for b in range(5)}
+    first = current_table(spark, root, schema, ["k"], snapshot_every=3)
+    assert {tuple(r) for r in first.collect()} == want
+    assert os.path.isdir(os.path.join(root, "snapshot=4"))
+    write_batch(spark.createDataFrame([("a", 50)], schema), root, 5)
+    again = current_table(spark, root, schema, ["k"], snapshot_every=3)
+    assert {tuple(r) for r in again.collect()} == (want - {("a", 4)}) | {("a", 50)}
