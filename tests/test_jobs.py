@@ -93,3 +93,13 @@ def test_write_bars_single_file_keeps_order(spark, sf001, scratch):
     got = spark.read.parquet(out).collect()
     keys = [(r.symbol, r.open_time, r.side) for r in got]
     assert keys == sorted(keys)
+
+
+def test_partitioned_write_keeps_few_files_per_day(spark, sf001, scratch):
+    out = os.path.join(scratch, "daily-files")
+    jobs.trades_daily_write(spark, sf001, out)
+    per_day = []
+    for dirpath, _, files in os.walk(out):
+        if "trade_date=" in os.path.basename(dirpath):
+            per_day.append(len([f for f in files if f.endswith(".parquet")]))
+    assert per_day and max(per_day) <= 2
