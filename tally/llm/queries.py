@@ -6,14 +6,28 @@ unless its docstring says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import language, simhash
+from tally.llm import decontamination, language, line_dedup, simhash, token_codes, toxicity
 from tally.llm.tables import held_out
+from tally.plans.storage import fresh_dir
 from tally.sources.tables import read_table
 
 
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity score, learned from the labelled documents that aren't held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    labels = labels.where(~held_out(F.col("doc_id")))
+    examples = docs.select("doc_id", "text").join(labels, "doc_id").withColumnRenamed("doc_id", "key")
+    scored = toxicity.score(docs, toxicity.fit(examples))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted, "evidence")
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's predicted language, learned from the documents that aren't held out."""
     docs = read_table(spark, tables_dir, "documents")
@@ -22,8 +36,36 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "coverage")
 
 
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's text without the runs of two or more lines that occur earlier."""
+    docs = read_table(spark, tables_dir, "documents")
+    return line_dedup.drop_repeated_lines(docs, run_lines=2).select("doc_id", "text")
+
+
 def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint over four-word shingles and its group at four differing bits."""
     groups = simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents"), shingle_words=4, radius=4)
     digits = F.lower(F.lpad(F.hex("fp"), 16, "0"))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place, length and checksum, read back from the written token table."""
+    path = fresh_dir(spark, "tokens")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_codes.write_tokens(read_table(spark, tables_dir, "documents"), path, tokenizer, end_id=2)
+    return token_codes.read_documents(spark, path)
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of benchmark items, and in which items."""
+    docs, items = (read_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
+    found = decontamination.contamination(docs, items, window_words=10)
+    return found.select(
+        "doc_id",
+        F.col("n_words").cast("long").alias("n_words"),
+        F.col("n_hit").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
