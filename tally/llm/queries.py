@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import decontamination, language, line_dedup, simhash, token_codes, toxicity
+from tally.llm import decontamination, language, line_dedup, simhash, substring_dedup, token_codes, toxicity
 from tally.llm.tables import held_out
 from tally.plans.storage import fresh_dir
 from tally.sources.tables import read_table
@@ -69,3 +69,12 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 50 words that an earlier one holds."""
+    found = substring_dedup.drop_repeated_passages(read_table(spark, tables_dir, "documents"), window=50)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+embedding_near_duplicates = page_texts = sampled_pieces = None
