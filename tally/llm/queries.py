@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import decontamination, language, line_dedup, simhash, substring_dedup, token_codes, toxicity
+from tally.llm import decontamination, language, line_dedup, piece_sampling, simhash, substring_dedup, token_codes, toxicity
 from tally.llm.tables import held_out
 from tally.plans.storage import fresh_dir
 from tally.sources.tables import read_table
@@ -77,4 +77,10 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-embedding_near_duplicates = page_texts = sampled_pieces = None
+embedding_near_duplicates = page_texts = None
+
+
+def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two distinct sampled segmentations of each document: a row for each."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_sampling.sample_segmentations(read_table(spark, tables_dir, "documents"), model, count=2)
