@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import decontamination, language, line_dedup, piece_sampling, simhash, substring_dedup, token_codes, toxicity
+from tally.llm import decontamination, language, line_dedup, piece_sampling, simhash, substring_dedup, token_codes, toxicity, vector_dedup
 from tally.llm.tables import held_out
 from tally.plans.storage import fresh_dir
 from tally.sources.tables import read_table
@@ -77,7 +77,13 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-embedding_near_duplicates = page_texts = None
+def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.98 or more with equal label, and whether it is kept."""
+    found = vector_dedup.near_duplicates(read_table(spark, tables_dir, "embeddings"), least=0.98)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+page_texts = None
 
 
 def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
