@@ -6,10 +6,12 @@ Parquet and reads again as the next stage's documents.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import decontamination, language, line_dedup, simhash
+from tally.llm import decontamination, language, line_dedup, piece_sampling, simhash
 from tally.llm.tables import held_out, stored
 from tally.sources.tables import read_table
 
@@ -35,11 +37,18 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return decontamination.drop_contaminated(docs, read_table(spark, tables_dir, "benchmark"), window_words=10)
 
 
+def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Two sampled segmentations of each document into SentencePiece ids."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_sampling.sample_segmentations(docs, model, count=2)
+
+
 STAGES = [
     ("language ID", identify_language),
     ("line dedup", drop_repeated_lines),
     ("near duplicates", drop_near_duplicates),
     ("benchmark decontamination", drop_contaminated),
+    ("SentencePiece encoding", encode),
 ]
 
 

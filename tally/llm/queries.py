@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import decontamination, language, line_dedup, piece_sampling, simhash, substring_dedup, token_codes, toxicity, vector_dedup
+from tally.llm import decontamination, html_text, language, line_dedup, piece_sampling, simhash, substring_dedup, token_codes, toxicity, vector_dedup
 from tally.llm.tables import held_out
 from tally.plans.storage import fresh_dir
 from tally.sources.tables import read_table
@@ -83,7 +83,12 @@ def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-page_texts = None
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of each page as plain text."""
+    pages = read_table(spark, tables_dir, "pages")
+    keyed = pages.withColumn("page", F.struct("page_id", "url"))
+    texts = html_text.extract(keyed, html_text.fit(pages), id_col="page")
+    return texts.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
