@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 # Text bytes searched together.
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 8_000_000
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 # A blank or several, and the characters up to the next: no piece reaches over its end.
 UNITS = re.compile("▁*[^▁]+|▁+")
@@ -55,6 +55,8 @@ class Vocabulary:
         self.logs = np.full(m.vocab_size(), -2 * np.log(m.vocab_size()))
         self.logs[ids] = -np.log(2 - np.array([m.get_score(i) for i in ids]))
         self.bytes = {m.id_to_piece(i): i for i in every if m.is_byte(i)}
+        # The byte pieces of ASCII characters; -2 for what takes several, or the unknown piece.
+        self.single = np.array([self.bytes.get(f"<0x{b:02X}>", -2) for b in range(128)] + [-2], np.int32)
 
     @staticmethod
     def _hash(piece: str) -> int:
@@ -99,7 +101,7 @@ class Lattice:
             hashes = hashes * HASH_BASE + codes[nodes + size - 1]
             ids = vocabulary.find(hashes)
             if size == 1:
-                ids[ids == -1] = -2
+                ids[ids == -1] = vocabulary.single[np.minimum(codes[nodes[ids == -1]] - np.uint64(1), np.uint64(128))]
             hit = np.flatnonzero(ids != -1)
             found.append((nodes[hit], np.full(len(hit), size), ids[hit]))
             longer = self.left[nodes] > size
@@ -129,29 +131,40 @@ class Lattice:
         sums = np.cumsum(np.exp(self.log))
         before = np.append(0.0, sums)[new]
         self.upto = sums - np.repeat(before, self.count[begins[new]])
+        self.last = np.append(new[1:], len(begins)) - 1
+        self.upto[self.last] = 1.0
+        self.last = np.bincount(self.last, minlength=len(begins)).astype(bool)
+        # The log of the chance of a node's other edges; only a node's single edge has none.
+        self.other = np.log(np.maximum(-np.expm1(self.log), 1e-300))
+        self.other[self.count[begins] == 1] = -np.inf
 
     def walk(self, nodes: np.ndarray, seeds: np.ndarray, places: np.ndarray, sample: int) -> tuple[np.ndarray, np.ndarray]:
         """Random ways from each node to its unit's end: the walker and edge of each step, in order."""
         walkers = np.flatnonzero(self.left[nodes])
         nodes, steps, turn = nodes[walkers], [], 0
+        lengths = np.zeros(len(seeds), np.int64)
         seeds = seeds + places.astype(np.uint64) * np.uint64(65_537)
         while len(walkers):
+            if turn % 4 == 0:
+                draws = _uniform(seeds[walkers], sample, turn)
             edges = self.first[nodes]
-            many = np.flatnonzero(self.count[nodes] > 1)
-            draws = _uniform(seeds[walkers[many]], sample, turn)
-            while len(many):
-                passed = (self.upto[edges[many]] <= draws) & (edges[many] + 1 < self.first[nodes[many]] + self.count[nodes[many]])
-                many, draws = many[passed], draws[passed]
-                edges[many] += 1
+            later = np.flatnonzero(self.upto[edges] <= draws)
+            while len(later):
+                edges[later] += 1
+                later = later[(self.upto[edges[later]] <= draws[later]) & ~self.last[edges[later]]]
             steps.append((walkers, edges))
+            lengths[walkers] += 1
+            # What a draw tells beyond the edge taken is as good as a new draw, for a few turns.
+            chances = np.exp(self.log[edges])
+            draws = np.clip((draws - self.upto[edges]) / chances + 1, 0.0, 1 - 2.0**-53)
             nodes = self.end[edges]
             on = np.flatnonzero(self.left[nodes])
-            walkers, nodes, turn = walkers[on], nodes[on], turn + 1
-        if not steps:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        walkers, edges = (np.concatenate(x) for x in zip(*steps, strict=True))
-        order = np.argsort(walkers, kind="stable")
-        return walkers[order], edges[order]
+            walkers, nodes, draws, turn = walkers[on], nodes[on], draws[on], turn + 1
+        taken = np.zeros(lengths.sum(), np.int64)
+        begins = np.cumsum(lengths) - lengths
+        for turn, (walkers, edges) in enumerate(steps):
+            taken[begins[walkers] + turn] = edges
+        return np.repeat(np.arange(len(lengths)), lengths), taken
 
 
 class Search:
@@ -171,10 +184,10 @@ class Search:
         sums = np.cumsum(logs)
         before = sums - logs
         # The ways not taken, as sets: each one's share, and its largest value, which is below ``value``.
-        at = np.flatnonzero(self.lattice.count[self.lattice.begin[edges[kept:]]] > 1) + kept
-        other = np.log(np.maximum(-np.expm1(logs[at]), 1e-300))
+        other = self.lattice.other[edges]
+        at = np.flatnonzero(other[kept:] > -np.inf) + kept
         draws = -np.log(_uniform(self.seed, 2 * len(self.paths) + 1, at))
-        values = -np.logaddexp(-value, np.log(draws) - before[at] - other)
+        values = -np.logaddexp(-value, np.log(draws) - before[at] - other[at])
         log = float(sums[-1]) if len(sums) else 0.0
         self.paths.append({"log": log, "walkers": walkers, "edges": edges, "before": before, "at": at, "values": values, "tried": {}})
 
