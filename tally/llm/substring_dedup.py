@@ -4,8 +4,8 @@ Texts are recompressed in rounds.  A round names every run of one symbol and eve
 and a "right" symbol, sides being set by a hash of the name, and puts the names in their place.
 Names are hashes too, so all tasks agree on them without sharing a dictionary, and equal passages
 get equal symbols except near their ends.  Every window of words has a *mark*: the symbol of the
-highest round that the window's own words determine.  Equal windows have equal marks, so only
-windows whose mark occurs in several documents are compared in full.
+highest round that the window's own words determine.  Equal windows have equal marks, so windows
+are first compared in stretches of one mark, and one by one only where such stretches differ.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from tally.llm.textbytes import pieces
 
 ROUNDS = 3
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
-# The filter of repeated marks has eight bits for each, up to this many (32 MiB): a fuller filter
-# lets more windows be compared, and loses none.
+# The filter of passages to compare grows with their number up to this many bits (32 MiB): a fuller
+# filter lets more windows be compared, and loses none.
 MAX_FILTER_BITS = 1 << 28
 
 
@@ -80,90 +80,139 @@ def window_marks(names: np.ndarray, window: int) -> np.ndarray:
     return best[0]
 
 
-def window_keys(names: np.ndarray, window: int) -> list[np.ndarray]:
-    """Two 64-bit hashes of the ``window`` words from each place on."""
-    keys = []
-    for base in BASES:
-        powers = np.cumprod(np.append(np.uint64(1), np.full(len(names), base, np.uint64)))
-        back = np.cumprod(np.append(np.uint64(1), np.full(len(names), pow(base, -1, 1 << 64), np.uint64)))
-        sums = np.append(np.uint64(0), np.cumsum(names * powers[:-1]))
-        keys.append((sums[window:] - sums[:-window]) * back[: len(names) - window + 1])
-    return keys
+class Keys:
+    """128-bit hashes of any stretches of words, in two parts."""
 
+    def __init__(self, names: np.ndarray):
+        self.tables = []
+        for base in BASES:
+            powers = np.cumprod(np.append(np.uint64(1), np.full(len(names), base, np.uint64)))
+            back = np.cumprod(np.append(np.uint64(1), np.full(len(names), pow(base, -1, 1 << 64), np.uint64)))
+            self.tables.append((np.append(np.uint64(0), np.cumsum(names * powers[:-1])), back))
 
-def _windows(batch: pa.RecordBatch, window: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For parts of a batch: word names, the rows of the places where windows start, and those places.
+    def of(self, first: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
+        size = _mixed((end - first).astype(np.uint64))
+        return [_mixed((sums[end] - sums[first]) * back[first] + size) for sums, back in self.tables]
 
-    Texts are set apart by names that occur nowhere else.
+
+def _names(words: list[bytes]) -> list[int]:
+    return list(map(xxhash.xxh3_64_intdigest, words))
+
+
+class Stretches:
+    """The texts of a batch as stretches of consecutive windows that have the same mark.
+
+    ``first`` and ``last`` are a stretch's windows, counted in ``names``; ``row`` is its text and
+    ``place`` its first window there.  Texts are set apart by names that occur nowhere else.
     """
-    hashed = xxhash.xxh3_64_intdigest
-    for first, last, data, offsets in pieces(batch.column(1)):
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, window: int):
         content = data.tobytes()
         names, sizes = [], []
         for a, b in zip(offsets[:-1], offsets[1:], strict=True):
             words = content[a:b].split()
-            names.extend(map(hashed, words))
+            names.extend(_names(words))
             names.append(len(names) + 1)
             sizes.append(len(words) + 1)
-        ends = np.cumsum(sizes)
-        starts = np.arange(len(names))
-        rows = np.repeat(np.arange(first, last), sizes)
-        fits = starts + window < np.repeat(ends, sizes)
-        if fits.any():
-            yield np.array(names, np.uint64), rows[fits], starts[fits]
+        self.names, ends = np.array(names, np.uint64), np.cumsum(sizes)
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        starts = np.flatnonzero(np.arange(len(names)) + window < ends[row])
+        marks, row = window_marks(self.names, window)[starts], row[starts]
+        new = np.flatnonzero(np.append(True, (marks[1:] != marks[:-1]) | (row[1:] != row[:-1])))[: len(starts)]
+        self.mark, self.row, self.first = marks[new], row[new], starts[new]
+        self.last = starts[np.append(new[1:], len(starts)) - 1] if len(new) else starts
+        self.place = self.first - (ends - sizes)[self.row]
 
+    def tags(self, ids: np.ndarray) -> np.ndarray:
+        """A hash of each stretch's document and place."""
+        return _mixed(_mixed(ids[self.row].astype(np.int64).view(np.uint64)) + self.place.astype(np.uint64))
 
-def _marks(window: int):
-    """``mark, doc_id`` for the marks of each document's windows."""
+
+def _stretches(window: int):
+    """A row for each stretch: its mark, key, document, first and last window, and tag."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for names, rows, starts in _windows(batch, window):
-                marks = window_marks(names, window)[starts]
-                new = np.append(True, (marks[1:] != marks[:-1]) | (rows[1:] != rows[:-1]))
-                columns = [pa.array(marks[new].view(np.int64)), batch.column(0).take(pa.array(rows[new]))]
-                yield pa.RecordBatch.from_arrays(columns, names=["mark", "doc_id"])
+            ids = batch.column(0).to_numpy()
+            for first, last, data, offsets in pieces(batch.column(1)):
+                s = Stretches(data, offsets, window)
+                keys = Keys(s.names).of(s.first, s.last + window)
+                whole = [x.view(np.int64) for x in (s.mark, *keys, s.tags(ids[first:last]))]
+                columns = [*whole, ids[first:last][s.row], s.place, s.place + s.last - s.first]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["mark", "k1", "k2", "tag", "doc_id", "first", "last"])
 
     return run
 
 
-def _repeated_marks(marks: DataFrame) -> np.ndarray:
-    """A bit for each mark found in several documents, by the mark's hash."""
-    found = marks.groupBy("mark").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    found = stored(found.select("mark"), "repeated-marks")
-    bits = min(MAX_FILTER_BITS, max(1 << 16, 1 << (8 * found.count()).bit_length()))
-    places = found.select(F.expr(f"mark & {bits - 1}").alias("bit")).groupBy(F.expr("bit div 64").alias("place"))
+def _filter(tags: DataFrame) -> np.ndarray:
+    """A bit for each tag: 32 bits per tag, so few others pass."""
+    bits = min(MAX_FILTER_BITS, max(1 << 16, 1 << (32 * tags.count()).bit_length()))
+    places = tags.select(F.expr(f"tag & {bits - 1}").alias("bit")).groupBy(F.expr("bit div 64").alias("place"))
     rows = places.agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits")).toPandas()
     words = np.zeros(bits // 64, np.int64)
     words[rows["place"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
     return words.view(np.uint64)
 
 
-def _compared(window: int, repeated: np.ndarray):
-    """``k1, k2, doc_id, start`` for windows whose mark may occur in several documents."""
+def _windows(window: int, wanted: np.ndarray):
+    """``k1, k2, doc_id, first`` for the different windows of stretches whose tag is wanted."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for names, rows, starts in _windows(batch, window):
-                marks = window_marks(names, window)[starts] & np.uint64(64 * len(repeated) - 1)
-                hit = repeated[marks >> np.uint64(6)] >> (marks & np.uint64(63)) & np.uint64(1) == 1
-                begins = np.searchsorted(rows, rows)  # a text's first window starts at its first word
-                keys = [k[starts[hit]].view(np.int64) for k in window_keys(names, window)]
-                place = (starts - starts[begins])[hit].astype(np.int32)
-                columns = [pa.array(keys[0]), pa.array(keys[1]), batch.column(0).take(pa.array(rows[hit])), pa.array(place)]
-                yield pa.RecordBatch.from_arrays(columns, names=["k1", "k2", "doc_id", "start"])
+            ids = batch.column(0).to_numpy()
+            for first, last, data, offsets in pieces(batch.column(1)):
+                s = Stretches(data, offsets, window)
+                bit = s.tags(ids[first:last]) & np.uint64(64 * len(wanted) - 1)
+                hit = np.flatnonzero(wanted[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1))
+                sizes = s.last[hit] - s.first[hit] + 1
+                inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                starts, rows = np.repeat(s.first[hit], sizes) + inside, np.repeat(s.row[hit], sizes)
+                keys = Keys(s.names).of(starts, starts + window)
+                _, once = np.unique(keys[0] + _mixed(rows.astype(np.uint64)), return_index=True)
+                places = (np.repeat(s.place[hit], sizes) + inside)[once]
+                columns = [keys[0][once].view(np.int64), keys[1][once].view(np.int64), ids[first:last][rows[once]], places]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["k1", "k2", "doc_id", "first"])
 
     return run
 
 
 def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
-    """``doc_id, starts``: where windows start that also start in a document with a smaller id."""
+    """``doc_id, found``: windows that also start in a document with a smaller id, as ``first, last`` pairs.
+
+    A pair with a null ``last`` stands for all windows of the document equal to the one at ``first``.
+
+    Long repeats are settled stretch by stretch.  What is left are stretches that hold the same mark
+    as a different one in another document: only their windows are compared one by one.  The first
+    document with some window never has it in a settled stretch, so no comparison is missed.
+    """
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    repeated = _repeated_marks(texts.mapInArrow(_marks(window), "mark long, doc_id long"))
-    windows = texts.mapInArrow(_compared(window, repeated), "k1 long, k2 long, doc_id long, start int")
     earliest = F.min("doc_id").over(Window.partitionBy("k1", "k2"))
-    later = windows.withColumn("earliest", earliest).where("doc_id > earliest")
-    return later.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+    fields = "mark long, k1 long, k2 long, tag long, doc_id long, first long, last long"
+    stretches = texts.mapInArrow(_stretches(window), fields).withColumn("settled", F.col("doc_id") > earliest)
+    stretches = stored(stretches.drop("k1", "k2"), "passages")
+    unsettled = stretches.where("not settled")
+    shared = unsettled.groupBy("mark").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
+    wanted = _filter(stored(unsettled.join(shared, "mark", "left_semi").select("tag"), "open-passages"))
+    windows = texts.mapInArrow(_windows(window, wanted), "k1 long, k2 long, doc_id long, first long")
+    later = windows.withColumn("settled", F.col("doc_id") > earliest).where("settled")
+    found = stretches.where("settled").select("doc_id", "first", "last")
+    found = found.union(later.select("doc_id", "first", F.lit(None).cast("long")))
+    return found.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("found"))
+
+
+def _covered(words: list[bytes], found: pa.Scalar, window: int) -> np.ndarray:
+    """Which words lie in a repeated window."""
+    first = found.values.field("first").to_numpy()
+    last = found.values.field("last").to_numpy(zero_copy_only=False)
+    single = np.isnan(last) if last.dtype.kind == "f" else np.zeros(len(last), bool)
+    if single.any():
+        starts = np.arange(len(words) - window + 1)
+        keys = Keys(np.array(_names(words), np.uint64)).of(starts, starts + window)[0]
+        same = np.flatnonzero(np.isin(keys, keys[first[single]]))
+        first, last = np.append(first[~single], same), np.append(last[~single], same)
+    size = len(words) + 1
+    edges = np.bincount(first, minlength=size) - np.bincount(last.astype(np.int64) + window, minlength=size)
+    return np.cumsum(edges[:-1]) > 0
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -179,17 +228,15 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         for batch in batches:
             texts = batch.column(1).cast(pa.large_binary())
             sizes, removed, kept = [], [], []
-            for text, starts in zip(texts, batch.column(2), strict=True):
+            for text, found in zip(texts, batch.column(2), strict=True):
                 words = (text.as_py() or b"").split()
                 sizes.append(len(words))
-                if starts.is_valid:
-                    at = starts.values.to_numpy()
-                    edges = np.bincount(at, minlength=len(words) + 1) - np.bincount(at + window, minlength=len(words) + 1)
-                    words = [words[i] for i in np.flatnonzero(np.cumsum(edges[: len(words)]) == 0)]
+                if found.is_valid:
+                    words = [words[i] for i in np.flatnonzero(~_covered(words, found, window))]
                 removed.append(sizes[-1] - len(words))
                 kept.append(b" ".join(words))
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "n_removed", "kept"])
 
     joined = docs.select("doc_id", "text").join(repeated_windows(docs, window), "doc_id", "left")
-    return joined.select("doc_id", "text", "starts").mapInArrow(run, "doc_id long, n_words long, n_removed long, kept string")
+    return joined.select("doc_id", "text", "found").mapInArrow(run, "doc_id long, n_words long, n_removed long, kept string")
