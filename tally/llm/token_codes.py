@@ -107,28 +107,38 @@ class TextEncoder:
 
     def _forget(self) -> None:
         self.places: dict[bytes, int] = {}
+        self.parts: dict[bytes, list[int]] = {}
         self.ids, self.starts = array("I"), array("q", [0])
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def _word(self, word: bytes) -> list[int]:
-        text = word.decode()
-        head = text.rstrip("!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~")
-        plain = head.isascii() or (max(head) < "ɐ" and "İ" not in head and unicodedata.is_normalized("NFC", head))
-        if head.isalpha() and plain:
-            visible = head.lower().encode().decode("latin-1").translate(self.letters)
-            ids = [t.id for t in self.model.tokenize(visible)]
-            return ids + self._word(text[len(head) :].encode()) if len(head) < len(text) else ids
+    def _part(self, part: bytes) -> list[int]:
+        """The ids of a word, or of the punctuation after it."""
+        if part.isalpha():  # ASCII letters only
+            return [t.id for t in self.model.tokenize(part.decode())]
+        text = part.decode()
+        if text.isalpha() and max(text) < "ɐ" and "İ" not in text and unicodedata.is_normalized("NFC", text):
+            visible = text.lower().encode().decode("latin-1").translate(self.letters)
+            return [t.id for t in self.model.tokenize(visible)]
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _word(self, word: bytes) -> list[int]:
+        head = word.rstrip(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~")
+        whole = len(head) == len(word) or not head.decode().isalpha()
+        ids: list[int] = []
+        for part in (word,) if whole else (head, word[len(head) :]):
+            if part not in self.parts:
+                self.parts[part] = self._part(part)
+            ids = ids + self.parts[part]
+        return ids
+
     def _from_words(self, text: bytes) -> np.ndarray:
         words = text.lower().split()
-        for word in words:
-            if word not in self.places:
-                self.places[word] = len(self.places)
-                self.ids.extend(self._word(word))
-                self.starts.append(len(self.ids))
+        for word in set(words) - self.places.keys():
+            self.places[word] = len(self.places)
+            self.ids.extend(self._word(word))
+            self.starts.append(len(self.ids))
         at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
         starts = np.frombuffer(self.starts, np.int64)
         first, sizes = starts[at], starts[at + 1] - starts[at]
