@@ -3,8 +3,8 @@
 Texts are recompressed in rounds.  A round names every run of one symbol and every pair of a "left"
 and a "right" symbol, sides being set by a hash of the name, and puts the names in their place.
 Names are hashes too, so all tasks agree on them without sharing a dictionary, and equal passages
-get equal symbols except near their ends.  Every window of words has a *mark*: the symbol of the
-highest round that the window's own words determine.  Equal windows have equal marks, so windows
+get equal symbols except near their ends.  Every window of words has a *mark*: the longest
+symbol that the window's own words determine.  Equal windows have equal marks, so windows
 are first compared in stretches of one mark, and one by one only where such stretches differ.
 """
 
@@ -34,19 +34,20 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _rounds(names: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Each round's symbols, with the first and last word that each one depends on.
+def _rounds(names: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each round's symbols, their numbers of words, and the first and last word that each depends on.
 
     Symbols at either end depend on words beyond it and get a place outside.
     """
     n = len(names)
-    low, high = np.arange(n), np.arange(n)
-    yield names, low, high
+    low, high, words = np.arange(n), np.arange(n), np.ones(n, np.int64)
+    yield names, words, low, high
     for number in range(1, ROUNDS + 1):
         # A run ends where the next symbol differs, so it depends on its neighbours.
         first = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
         size = np.diff(np.append(first, len(names)))
         low, high = np.append(-n, low)[first], np.append(high, 2 * n)[first + size]
+        words = words[first] * size
         names = np.where(size > 1, _mixed(names[first] + size.astype(np.uint64)), names[first])
         left = _mixed(names + np.uint64(number)) >> np.uint64(63) == 1
         pair = np.append(left[:-1] & ~left[1:], False)
@@ -56,8 +57,9 @@ def _rounds(names: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
         low = np.where(single_right, np.append(-n, low[:-1]), low)
         high = np.where(left, np.append(high[1:], 2 * n), high)
         kept = ~np.append(False, pair[:-1])
+        words = np.where(pair, words + np.roll(words, -1), words)[kept]
         names, low, high = np.where(pair, joined, names)[kept], low[kept], high[kept]
-        yield names, low, high
+        yield names, words, low, high
 
 
 def window_marks(names: np.ndarray, window: int) -> np.ndarray:
@@ -65,10 +67,10 @@ def window_marks(names: np.ndarray, window: int) -> np.ndarray:
     n, steps = len(names), window.bit_length()
     best = np.zeros((steps, n), np.uint64)
     flat = best.reshape(-1)
-    for number, (symbols, low, high) in enumerate(_rounds(names)):
+    for symbols, words, low, high in _rounds(names):
         inside = (high - low < window) & (low >= 0) & (high < n)
         first, last = np.maximum(high[inside] - window + 1, 0), low[inside]
-        rank = np.uint64(number << 61) | symbols[inside] >> np.uint64(3)
+        rank = np.minimum(words[inside], 7).astype(np.uint64) << np.uint64(61) | symbols[inside] >> np.uint64(3)
         # Two overlapping stretches, as long as a power of two, cover the windows that hold a symbol.
         step = np.frexp(last - first + 1)[1].astype(np.int64) - 1
         np.maximum.at(flat, step * n + first, rank)
