@@ -135,7 +135,7 @@ class TextEncoder:
 
     def _from_words(self, text: bytes) -> np.ndarray:
         words = text.lower().split()
-        for word in set(words) - self.places.keys():
+        for word in [w for w in set(words) if w not in self.places]:
             self.places[word] = len(self.places)
             self.ids.extend(self._word(word))
             self.starts.append(len(self.ids))
