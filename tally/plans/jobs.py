@@ -37,9 +37,13 @@ def _materialise(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, columns: list[str] = PARTITION_COLUMNS) -> None:
+def write_partitioned(
+    df: DataFrame, path: str, columns: list[str] = PARTITION_COLUMNS, *, whole: bool = False
+) -> None:
     """Write ``df`` partitioned by ``columns``, replacing only the partitions present in ``df``.
 
+    With ``whole``, ``df`` is the whole table: partitions that it lacks are removed as well.
+
     A ``rebalance`` on the partition columns clusters each day into few tasks (few files per
     day); adaptive execution splits a hot day over several tasks and merges small ones, with
     no sampling pass.
@@ -47,7 +51,7 @@ def write_partitioned(df: DataFrame, path: str, columns: list[str] = PARTITION_C
     (
         df.hint("rebalance", *columns)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy(*columns)
         .parquet(path)
     )
@@ -149,7 +153,7 @@ def trades_dedup_job(spark: SparkSession, tables_dir: str, out: str | None = Non
     """One row per trade, upper-case symbols, written partitioned by symbol and trade date."""
     path = _out(spark, out, "trades-dedup")
     deduped = trades.dedup_trades(read_table(spark, tables_dir, "spot_trades"))
-    write_partitioned(deduped, path)
+    write_partitioned(deduped, path, whole=True)
     return read_partitioned(spark, path, trades.TRADE_COLUMNS)
 
 
@@ -165,8 +169,9 @@ def trades_validate_job(spark: SparkSession, tables_dir: str, out: str | None =
     checked = trades.validate_trades(
         read_table(spark, tables_dir, "spot_trades"), read_table(spark, tables_dir, "symbol_pairs")
     ).withColumn("status", F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine")))
-    write_partitioned(checked, os.path.join(base, "trades"), ["status", *PARTITION_COLUMNS])
-    stored = spark.read.parquet(os.path.join(base, "trades", "status=quarantine"))
+    path = os.path.join(base, "trades")
+    write_partitioned(checked, path, ["status", *PARTITION_COLUMNS], whole=True)
+    stored = spark.read.schema(checked.schema).parquet(path).where("status = 'quarantine'")
     return stored.select("symbol", "trade_id", F.explode("reasons").alias("reason"))
 
 
@@ -294,4 +299,6 @@ def archive_ingest_job(
     write_partitioned(rows, trades_path)
     # Record the loaded days only after their partitions are committed.
     todo.write.mode("append").parquet(ledger_path)
-    return read_partitioned(spark, trades_path, trades.TRADE_COLUMNS)
+    fields = ", ".join(f"{name} {kind}" for name, kind in CSV_FIELDS)
+    stored = spark.read.schema(f"{fields}, symbol string, trade_date date").parquet(trades_path)
+    return stored.select(*trades.TRADE_COLUMNS)

@@ -21,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tally.sources.arrow import cap_batch_rows
 
 DEFAULT_BASE_URL = "https://archive.exchange.example/data/spot/daily/trades/"
 
@@ -37,8 +36,6 @@ CSV_FIELDS = [
 
 # Lines per Arrow batch emitted while reading one archive member.
 LINES_PER_BATCH = 65_536
-# Archive rows per Arrow batch handed to Python (payloads can be large).
-ARCHIVE_BATCH_ROWS = 16
 
 MEMBER_SCHEMA = "archive_id bigint, line_no int, line string, archive_error string"
 FETCH_SCHEMA = (
@@ -95,7 +92,7 @@ def _fetcher(timeout: float):
                 except urllib.error.HTTPError as exc:
                     status, error = exc.code, f"http_{exc.code}"
                 except Exception as exc:  # network, DNS, timeouts: recorded per fetch
-                    error = f"{type(exc).__name__}: {exc}"[:500]
+                    error = f"{type(exc).__name__}: {exc}"
                 row = [symbol, day, url, dt.datetime.now(dt.timezone.utc), status, body, error]
                 # One fetch per batch, so at most one archive body is held at a time.
                 yield pa.RecordBatch.from_arrays(
@@ -112,7 +109,6 @@ def fetch_archives(manifest: DataFrame, *, max_parallel: int = 4, timeout: float
     error``.  Failures (HTTP errors, timeouts, unreachable hosts) are rows with an ``error``,
     and the other days continue.  ``file://`` URLs work too.
     """
-    cap_batch_rows(manifest.sparkSession, ARCHIVE_BATCH_ROWS)
     return (
         manifest.select("symbol", "archive_date", "url")
         .repartition(max_parallel)
@@ -200,11 +196,14 @@ def archive_members(archives: DataFrame) -> DataFrame:
     a truncated ZIP) gives a single row with ``archive_error = 'bad_archive'`` and no lines.
     Rows of failed HTTP fetches (status not 200 or no body) are not read.
     """
-    cap_batch_rows(archives.sparkSession, ARCHIVE_BATCH_ROWS)
     fetched = archives.filter((F.col("http_status") == 200) & F.col("payload").isNotNull())
     return fetched.select("archive_id", "payload").mapInArrow(_members, MEMBER_SCHEMA)
 
 
+# A decimal number as exchanges write it; casts alone also take "NaN", "Infinity" and "1.5d".
+PLAIN_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def _is_bool(field: Column) -> Column:
     return F.lower(field).isin("true", "false")
 
@@ -227,7 +226,7 @@ def parse_trade_line(line: Column | str) -> tuple[list[Column], Column]:
             value = F.when(_is_bool(raw), F.lower(raw) == "true")
             checks.append(_is_bool(raw))
         else:
-            value = raw.try_cast(kind)
+            value = F.when(raw.rlike(PLAIN_NUMBER), raw.try_cast(kind))
             checks.append(value.isNotNull())
         typed.append(value.alias(name))
     valid = checks[0]

@@ -80,7 +80,8 @@ def archive_ingest_stream(
     run_until_caught_up(stream, sink, os.path.join(base, "_checkpoint"), output_mode="append")
     if not path_exists(spark, trades_path):
         return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in _TRADE_TYPES))
-    return spark.read.parquet(trades_path).select(*TRADE_COLUMNS)
+    schema = ", ".join(f"{c} {t}" for c, t in _TRADE_TYPES)
+    return spark.read.schema(schema).parquet(trades_path).select(*TRADE_COLUMNS)
 
 
 _TRADE_TYPES = [("symbol", "string"), ("trade_date", "date")] + CSV_FIELDS

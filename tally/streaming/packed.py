@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.plans.storage import fresh_dir
-from tally.sources.packed import BLOCK_STATS_SCHEMA, _block_stats, limit_arrow_batches
+from tally.sources.packed import BLOCK_STATS_SCHEMA, _block_stats
 from tally.streaming.changelog import (
     FILES_PER_TRIGGER,
     current_table,
@@ -31,7 +31,6 @@ STATE_SCHEMA = (
 
 def file_stat_updates(blocks: DataFrame) -> DataFrame:
     """Streaming per-file totals over block rows ``file_name, block_offset, payload``."""
-    limit_arrow_batches(blocks.sparkSession)
     per_block = blocks.select("file_name", "block_offset", "payload").mapInArrow(
         _block_stats, BLOCK_STATS_SCHEMA
     )

@@ -1,102 +1,33 @@
-"""Candles and per-side VWAP bars kept up to date as trades arrive.
-
-Trades are deduplicated on ``(symbol, trade_id)`` within a watermark of ``late_tolerance`` and
-aggregated per pair and epoch-aligned window in update mode, so each micro-batch emits only the
-buckets it changed.  State for a bucket is dropped once the watermark passes it, which bounds
-the state store by the number of open buckets rather than by history.  A trade later than the
-tolerance relative to the newest time seen is treated as lost, by design of the watermark; the
-default tolerance covers trades up to 15 minutes late.
+"""Candles and per-side VWAP bars kept up to date as trades arrive, in any order.
+
+Each micro-batch first stores its trades by UTC day.  Then the buckets that it touches are built
+anew from all trades stored so far, each trade counted once.  No trade is too late: a file of old
+trades corrects its own buckets, and nothing else is read again.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.timeops import interval_ms, trade_side
+from tally.functions.timeops import interval_ms, time_bucket, utc_day
+from tally.operators import bars
+from tally.operators.trades import dedup_trades
 from tally.plans.storage import fresh_dir
 from tally.streaming.changelog import (
+    BATCH,
     FILES_PER_TRIGGER,
+    batch_path,
+    committed_batches,
     current_table,
     run_until_caught_up,
     stream_table,
     write_batch,
 )
 
-LATE_TOLERANCE = "20 minutes"
-
-
-def _prepared(stream: DataFrame, late_tolerance: str) -> DataFrame:
-    return (
-        stream.select(
-            F.upper("symbol").alias("symbol"),
-            "trade_id",
-            "price",
-            "quantity",
-            "quote_qty",
-            "timestamp",
-            "is_buyer_maker",
-        )
-        .withColumn("event_time", F.timestamp_millis("timestamp"))
-        .withWatermark("event_time", late_tolerance)
-        .dropDuplicatesWithinWatermark(["symbol", "trade_id"])
-    )
-
-
-def candle_updates(stream: DataFrame, interval: str = "1m", *, late_tolerance: str = LATE_TOLERANCE) -> DataFrame:
-    """Streaming candles per ``(symbol, open_time)``; in update mode, the changed buckets."""
-    width = interval_ms(interval)
-    return (
-        _prepared(stream, late_tolerance)
-        .groupBy("symbol", F.window("event_time", f"{width} milliseconds").alias("w"))
-        .agg(
-            F.min_by("price", "trade_id").alias("open"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.max_by("price", "trade_id").alias("close"),
-            F.sum("quantity").alias("volume"),
-            F.count(F.lit(1)).alias("num_trades"),
-        )
-        .select(
-            "symbol",
-            F.unix_millis(F.col("w.start")).alias("open_time"),
-            "open",
-            "high",
-            "low",
-            "close",
-            "volume",
-            "num_trades",
-        )
-    )
-
-
-def bar_updates(stream: DataFrame, interval: str = "1h", *, late_tolerance: str = LATE_TOLERANCE) -> DataFrame:
-    """Streaming per-side VWAP bars per ``(symbol, open_time, side)``."""
-    width = interval_ms(interval)
-    return (
-        _prepared(stream, late_tolerance)
-        .withColumn("side", trade_side("is_buyer_maker"))
-        .groupBy("symbol", F.window("event_time", f"{width} milliseconds").alias("w"), "side")
-        .agg(
-            F.sum(F.col("price") * F.col("quantity")).alias("_notional"),
-            F.sum("quantity").alias("total_quantity"),
-            F.sum("quote_qty").alias("total_quote_qty"),
-            F.count(F.lit(1)).alias("num_trades"),
-        )
-        .select(
-            "symbol",
-            F.unix_millis(F.col("w.start")).alias("open_time"),
-            "side",
-            F.try_divide(F.col("_notional"), F.col("total_quantity")).alias("vwap_price"),
-            "total_quantity",
-            "total_quote_qty",
-            "num_trades",
-        )
-    )
-
-
 CANDLE_SCHEMA = (
     "symbol string, open_time bigint, open double, high double, low double, close double, "
     "volume double, num_trades bigint"
@@ -107,15 +38,34 @@ BAR_SCHEMA = (
 )
 
 
-def maintain(
-    updates: DataFrame, out: str, checkpoint: str, *, name: str | None = None
-) -> None:
-    """Run ``updates`` until caught up, appending each batch's changed rows to ``out``."""
+# Columns kept of each stored trade; ``trade_day`` is the day of its timestamp.
+STORED = ["symbol", "trade_id", "price", "quantity", "quote_qty", "timestamp", "is_buyer_maker"]
+STORED_SCHEMA = (
+    "symbol string, trade_id bigint, price double, quantity double, quote_qty double, "
+    f"timestamp bigint, is_buyer_maker boolean, trade_day date, {BATCH} int"
+)
+
+
+def maintain(stream: DataFrame, base: str, build: Callable[[DataFrame], DataFrame], width: int) -> None:
+    """Run ``stream`` until caught up, rebuilding touched buckets of ``width`` ms with ``build``.
+
+    Trades go to ``<base>/trades`` and each batch's rebuilt buckets to ``<base>/changes``; a batch
+    that is repeated after a failure replaces its own folders.
+    """
+    stored, changes = os.path.join(base, "trades"), os.path.join(base, "changes")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
+        spark = batch.sparkSession
+        dated = dedup_trades(batch, STORED).withColumn("trade_day", utc_day("timestamp"))
+        write_batch(dated, stored, batch_id, partition_by=["trade_day"])
+        paths = [batch_path(stored, i) for i in committed_batches(spark, stored, batch_id + 1)]
+        seen = spark.read.schema(STORED_SCHEMA).option("basePath", stored).parquet(*paths)
+        seen = seen.withColumn("bucket", time_bucket("timestamp", width))
+        keys = ["trade_day", "symbol", "bucket"]
+        touched = seen.where(F.col(BATCH) == batch_id).select(*keys).distinct()
+        write_batch(build(dedup_trades(seen.join(touched, keys, "left_semi"), STORED)), changes, batch_id)
 
-    run_until_caught_up(updates, sink, checkpoint, output_mode="update", name=name)
+    run_until_caught_up(stream, sink, os.path.join(base, "_checkpoint"), output_mode="append")
 
 
 def current(spark: SparkSession, out: str, schema: str, keys: list[str]) -> DataFrame:
@@ -134,7 +84,8 @@ def candles_stream(
     """Keep one-minute candles of ``spot_trades`` up to date; return the current table."""
     base = out or fresh_dir(spark, "candles-stream")
     stream = stream_table(spark, tables_dir, "spot_trades", max_files_per_trigger=max_files_per_trigger)
-    maintain(candle_updates(stream, interval), os.path.join(base, "changes"), os.path.join(base, "_checkpoint"))
+    columns = ["symbol", "open_time", "open", "high", "low", "close", "volume", "num_trades"]
+    maintain(stream, base, lambda t: bars.candles(t, interval).select(*columns), interval_ms(interval))
     return current(spark, os.path.join(base, "changes"), CANDLE_SCHEMA, ["symbol", "open_time"])
 
 
@@ -149,5 +100,5 @@ def discrete_trades_stream(
     """Keep hourly per-side VWAP bars of ``spot_trades`` up to date; return the current table."""
     base = out or fresh_dir(spark, "bars-stream")
     stream = stream_table(spark, tables_dir, "spot_trades", max_files_per_trigger=max_files_per_trigger)
-    maintain(bar_updates(stream, interval), os.path.join(base, "changes"), os.path.join(base, "_checkpoint"))
+    maintain(stream, base, lambda t: bars.discrete_trades(t, interval), interval_ms(interval))
     return current(spark, os.path.join(base, "changes"), BAR_SCHEMA, ["symbol", "open_time", "side"])

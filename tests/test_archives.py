@@ -173,3 +173,15 @@ def test_reconciliation(spark, fetched):
     )
     got = {r.trade_date.day: tuple(r)[2:] for r in ingest.reconcile_days(loaded, stored).collect()}
     assert got == {3: (2, 2, 2, 0, 0, 0), 9: (2, 3, 2, 0, 1, 1)}
+
+
+def test_ingest_without_a_good_archive_gives_an_empty_table(spark, sf0001, scratch):
+    missing = spark.read.parquet(f"{sf0001}/trade_archives.parquet").where("http_status = 404")
+    got = jobs.archive_ingest_job(spark, sf0001, os.path.join(scratch, "ingest"), archives=missing)
+    assert got.count() == 0
+
+
+def test_only_plain_numbers_are_prices(spark):
+    lines = [(1, i, f"{i},{p},1,1,0,True,True") for i, p in enumerate(["1.5", "1e-3", "NaN", "Infinity", "1.5d", "n/a"])]
+    rows = archives.parse_trades(spark.createDataFrame(lines, "archive_id long, line_no int, line string"))
+    assert [r.valid for r in rows.orderBy("line_no").collect()] == [True, True, False, False, False, False]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -103,3 +104,16 @@ def test_partitioned_write_keeps_few_files_per_day(spark, sf001, scratch):
         if "trade_date=" in os.path.basename(dirpath):
             per_day.append(len([f for f in files if f.endswith(".parquet")]))
     assert per_day and max(per_day) <= 2
+
+
+def test_validation_follows_corrections(spark, scratch):
+    """A corrected trade leaves quarantine on the next run, and clean trades give no rows."""
+    fields = "symbol string, trade_date date, trade_id long, price double, quantity double, quote_qty double, timestamp long, is_buyer_maker boolean, is_best_match boolean"
+    day = dt.date(2025, 3, 3)
+    spark.createDataFrame([("AB", "A", "B", 0.1, day, "TRADING")], "symbol string, base_asset string, quote_asset string, price_tick double, listed_on date, status string").write.parquet(f"{scratch}/symbol_pairs.parquet")
+    for price, reasons in ((-1.0, ["bad_price"]), (1.0, [])):
+        row = ("AB", day, 1, price, 1.0, 1.0, 1740960000000, True, True)
+        spark.createDataFrame([row], fields).write.mode("overwrite").parquet(f"{scratch}/spot_trades.parquet")
+        spark.catalog.clearCache()
+        got = jobs.trades_validate_job(spark, scratch, f"{scratch}/out")
+        assert [r.reason for r in got.collect()] == reasons

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_rows_close, spark_rows
@@ -58,6 +59,21 @@ def test_candles_and_bars_stream_with_restart(spark, sf001, scratch):
     assert_rows_close(spark_rows(got_b), spark_rows(want_b))
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 16])
+def test_trade_streams_keep_trades_of_any_age(spark, sf0001, scratch, files_per_batch):
+    """One file per pair, newest pairs first: most trades arrive after newer ones of other pairs."""
+    raw = spark.read.parquet(f"{sf0001}/spot_trades.parquet").withColumn("symbol", F.upper("symbol"))
+    symbols = sorted((r.symbol for r in raw.select("symbol").distinct().collect()), reverse=True)[:20]
+    raw = raw.filter(F.col("symbol").isin(symbols))
+    table, out = os.path.join(scratch, "tables", "spot_trades.parquet"), os.path.join(scratch, "out")
+    write_parts(spark, table, [raw.filter(F.col("symbol") == s) for s in symbols[:18]])
+    trade_streams.candles_stream(spark, os.path.dirname(table), out, max_files_per_trigger=files_per_batch)
+    write_parts(spark, table, [raw.filter(F.col("symbol") == s) for s in symbols[18:]])
+    got = trade_streams.candles_stream(spark, os.path.dirname(table), out, max_files_per_trigger=files_per_batch)
+    want = bars.candles(trades.dedup_trades(raw), "1m").select(*got.columns)
+    assert_rows_close(spark_rows(got), spark_rows(want))
+
+
 def test_packed_stream(spark, sf001, scratch):
     blocks = spark.read.parquet(f"{sf001}/packed_blocks.parquet")
     table = os.path.join(scratch, "tables", "packed_blocks.parquet")
