@@ -14,7 +14,10 @@ Models of merge ranks have no probabilities, so a piece of rank ``r`` counts as
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
+from itertools import count as count_from
 
 import numpy as np
 import pyarrow as pa
@@ -223,14 +226,14 @@ class Search:
 
 def sample_texts(texts: list[str | None], seeds: list[int], count: int, vocabulary: Vocabulary) -> Iterator[tuple]:
     """``(text number, sample number, ids, log_prob, inclusion)`` for up to ``count`` segmentations each."""
-    numbers: dict[str, int] = {}
-    units = [[numbers.setdefault(u, len(numbers)) for u in UNITS.findall(vocabulary.model.normalize(t or ""))] for t in texts]
+    numbers: dict[str, int] = defaultdict(count_from(0).__next__)
+    units = [[*map(numbers.__getitem__, UNITS.findall(vocabulary.model.normalize(t or "")))] for t in texts]
     if not numbers:
         yield from ((i, 0, np.zeros(0, np.int32), 0.0, 1.0) for i in range(len(texts)))
         return
     lattice = Lattice(list(numbers), vocabulary)
     lengths = np.array([len(u) for u in units])
-    first_nodes = lattice.starts[np.fromiter((x for u in units for x in u), np.int64, lengths.sum())]
+    first_nodes = lattice.starts[np.fromiter(chain.from_iterable(units), np.int64, lengths.sum())]
     edges = np.append(0, np.cumsum(lengths))
     places = np.arange(len(first_nodes)) - np.repeat(edges[:-1], lengths)
     walkers, taken = lattice.walk(first_nodes, np.repeat(np.array(seeds, np.uint64), lengths), places, 0)
