@@ -22,6 +22,8 @@ from tally.llm.textbytes import pieces
 # A term is the first bytes of a lower-cased word, the blank after it included.
 TERM_BYTES = (4, 5, 6, 7, 8)
 BLOCK_EXAMPLES = 64
+# Blocks read first; each further step reads four times as many of those that may hold a nearer one.
+FIRST_BLOCKS = 4
 # Cosine weight of an unseen clean neighbour: keeps votes low where all examples are far away.
 DAMPING = 1.0
 EVIDENCE = "array<struct<example:string,cosine:double,label:int>>"
@@ -138,21 +140,36 @@ class ExampleIndex:
         """The ``k`` examples of largest positive cosine, ties to the earlier one, without ``skip``."""
         best, cosines = np.zeros(0, np.int64), np.zeros(0)
         bounds = weights @ self.tops[terms]
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(best) == k and bounds[block] < cosines[-1] - 1e-12):
+        order = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds > 0)]
+        step = FIRST_BLOCKS
+        while len(order):
+            least = cosines[-1] - 1e-12 if len(best) == k else 0.0
+            blocks, order = order[:step], order[step:]
+            blocks = blocks[bounds[blocks] >= least]
+            if not len(blocks):
                 break
-            sums = np.zeros(BLOCK_EXAMPLES)
-            for term, weight in zip(terms, weights, strict=True):
-                a, b = self.begins[term * self.blocks + block], self.begins[term * self.blocks + block + 1]
-                sums[self.owners[a:b] - block * BLOCK_EXAMPLES] += weight * self.weights[a:b]
+            sums = self._cosines(terms, weights, blocks)
+            if skip >= 0:
+                sums[skip] = 0
             near = np.flatnonzero(sums > 0)
-            near = near[near + block * BLOCK_EXAMPLES != skip]
-            best = np.concatenate([best, near + block * BLOCK_EXAMPLES])
-            cosines = np.concatenate([cosines, sums[near]])
-            order = np.lexsort((best, -np.round(cosines, 12)))[:k]
-            best, cosines = best[order], cosines[order]
+            if len(near) > k:
+                near = near[sums[near] >= np.partition(sums[near], -k)[-k] - 1e-11]
+            best, cosines = np.concatenate([best, near]), np.concatenate([cosines, sums[near]])
+            first = np.lexsort((best, -np.round(cosines, 12)))[:k]
+            best, cosines = best[first], cosines[first]
+            step *= 4
         return best, cosines
 
+    def _cosines(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """Each example's cosine, from the postings of ``blocks`` only."""
+        cells = terms[:, None] * self.blocks + blocks
+        begins = self.begins[cells]
+        sizes = self.begins[cells + 1] - begins
+        per_term = sizes.sum(axis=1)
+        begins, sizes = begins.ravel(), sizes.ravel()
+        at = np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return np.bincount(self.owners[at], self.weights[at] * np.repeat(weights, per_term), len(self.names))
+
 
 def _rising(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The non-decreasing step curve nearest to the labels: its votes and values."""
@@ -261,21 +278,22 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, nobody = pa.array(model.index.names, pa.string()), np.zeros(0, np.int64)
         for batch in batches:
             for first, last, data, offsets in pieces(batch.column(1)):
                 v = model.vocabulary.vectors(data, offsets)
-                scores, evidence = [], []
-                for i in range(last - first):
-                    vote, near, cosines = model.vote(*v.row(i)) if v.starts[i] < v.starts[i + 1] else (-1.0, (), ())
-                    scores.append(model.chance(vote))
-                    evidence.append(
-                        [
-                            {"example": model.index.names[e], "cosine": float(c), "label": int(model.index.labels[e])}
-                            for e, c in zip(near, cosines, strict=True)
-                        ]
-                    )
-                kind = pa.list_(pa.struct([("example", pa.string()), ("cosine", pa.float64()), ("label", pa.int32())]))
-                columns = [batch.column(0).slice(first, last - first), pa.array(scores, pa.float64()), pa.array(evidence, kind)]
+                found = [
+                    model.vote(*v.row(i)) if v.starts[i] < v.starts[i + 1] else (-1.0, nobody, np.zeros(0))
+                    for i in range(last - first)
+                ]
+                scores = [model.chance(vote) for vote, _, _ in found]
+                near = np.concatenate([nobody, *(near for _, near, _ in found)])
+                cosines = np.concatenate([np.zeros(0), *(cosines for _, _, cosines in found)])
+                starts = np.cumsum([0, *(len(near) for _, near, _ in found)])
+                examples = [names.take(pa.array(near)), pa.array(cosines), pa.array(model.index.labels[near], pa.int32())]
+                examples = pa.StructArray.from_arrays(examples, names=["example", "cosine", "label"])
+                evidence = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), examples)
+                columns = [batch.column(0).slice(first, last - first), pa.array(scores, pa.float64()), evidence]
                 yield pa.RecordBatch.from_arrays(columns, names=[id_col, "score", "evidence"])
 
     kind = docs.schema[id_col].dataType.simpleString()
