@@ -7,8 +7,11 @@ continue it.  Lines before a file's first header belong to no article, and an ar
 continues into another file.
 
 Word statistics never need whole articles: LF is whitespace, so an article's tokens are the
-tokens of its header text plus those of each body line.  :func:`article_text_lines` gives that
-per-line view, and only :func:`assemble_articles` / :func:`article_bodies` build article strings.
+tokens of its header text plus those of each body line.  Statistics of the whole dump read
+:func:`dump_texts`, which leaves every line where it was read.  Statistics of single articles first
+reduce each line to its tokens or counts (:func:`line_texts`) and then find its article
+(:func:`by_article`), so the text itself is never shuffled.  Only :func:`assemble_articles` and
+:func:`article_bodies` build article strings.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from pyspark.sql import functions as F
 
 from tally.functions.text import header_parts, is_header
 from tally.operators.scan import DEFAULT_WIDTH, running_max
+from tally.plans.sizing import bounded_broadcast
+from tally.plans.storage import cut_lineage
 
 
 def parse_headers(lines: DataFrame) -> DataFrame:
@@ -52,27 +57,45 @@ def assign_lines(lines: DataFrame, *, width: int = DEFAULT_WIDTH) -> DataFrame:
     )
 
 
-def _assigned_text(lines: DataFrame, width: int) -> DataFrame:
-    assigned = assign_lines(lines, width=width).filter(F.col("header_line_no").isNotNull())
-    _, _, start = header_parts("line")
-    return assigned.select(
+def line_texts(lines: DataFrame) -> DataFrame:
+    """Each line's analysed text: ``file_name, line_no, is_header, url, text``.
+
+    ``text`` is what follows the second tab of a header, or the whole of another line; ``url`` is
+    null except for headers.
+    """
+    url, _, start = header_parts("line")
+    header = is_header("line")
+    return lines.select(
         "file_name",
-        F.col("header_line_no").alias("line_no"),
-        F.col("line_no").alias("text_line_no"),
-        "is_header",
-        "line",
-        F.when(F.col("is_header"), start).otherwise(F.col("line")).alias("text"),
+        "line_no",
+        header.alias("is_header"),
+        F.when(header, url).alias("url"),
+        F.when(header, start).otherwise(F.col("line")).alias("text"),
     )
 
 
-def article_text_lines(lines: DataFrame, *, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """The analysed text of each article, one row per line that belongs to an article.
+def dump_texts(lines: DataFrame) -> DataFrame:
+    """Analysed text of every line that belongs to some article: ``file_name, line_no, text``.
+
+    ``line_no`` is the line's own number.  A line belongs to an article when it is at or after its
+    file's first header, so one small row per file decides, and lines aren't shuffled or sorted
+    while those rows can be broadcast.
+    """
+    headers = lines.filter(is_header("line")).groupBy("file_name").agg(F.min("line_no").alias("first_header"))
+    placed = line_texts(lines).join(bounded_broadcast(cut_lineage(headers)), "file_name")
+    return placed.filter("line_no >= first_header").select("file_name", "line_no", "text")
+
+
+def by_article(reduced: DataFrame, *, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Per-line values with their article in ``line_no``: the number of its header line.
 
-    ``file_name, line_no`` identify the article by its header; ``text_line_no`` is the line's own
-    number and ``text`` is the header's text after the second tab, or a whole body line.  The
-    title and lines before a file's first header are not included.
+    ``reduced`` has one row per dump line with ``file_name, line_no, is_header`` and any values made
+    from its text.  Lines before a file's first header are left out.
     """
-    return _assigned_text(lines, width).select("file_name", "line_no", "text_line_no", "text")
+    header = F.when(F.col("is_header"), F.col("line_no"))
+    found = running_max(reduced, ["file_name"], "line_no", header, "header_line_no", width=width)
+    found = found.filter(F.col("header_line_no").isNotNull())
+    return found.withColumn("line_no", F.col("header_line_no")).drop("header_line_no")
 
 
 def _ordered_join(parts_col: str) -> F.Column:
@@ -108,8 +131,15 @@ def assemble_articles(lines: DataFrame, *, width: int = DEFAULT_WIDTH) -> DataFr
     article a LF and the line.  Repeated URLs are not merged.  One aggregation over the assigned
     lines builds each article; no join and no single-partition exchange.
     """
-    texts = _assigned_text(lines, width)
-    url, title, _ = header_parts("line")
+    url, title, start = header_parts("line")
+    texts = assign_lines(lines, width=width).filter(F.col("header_line_no").isNotNull()).select(
+        "file_name",
+        F.col("header_line_no").alias("line_no"),
+        F.col("line_no").alias("text_line_no"),
+        "is_header",
+        "line",
+        F.when(F.col("is_header"), start).otherwise(F.col("line")).alias("text"),
+    )
     return (
         texts.groupBy("file_name", "line_no")
         .agg(
@@ -146,10 +176,10 @@ def article_lengths(lines: DataFrame, *, width: int = DEFAULT_WIDTH) -> DataFram
 
     Computed from line lengths (each body line adds one LF), without building the content.
     """
-    texts = article_text_lines(lines, width=width)
-    return texts.groupBy("file_name", "line_no").agg(
+    lengths = line_texts(lines).select("file_name", "line_no", "is_header", F.length("text").alias("length"))
+    return by_article(lengths, width=width).groupBy("file_name", "line_no").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        (F.sum(F.length("text")) + F.count(F.lit(1)) - F.lit(1)).cast("long").alias("n_chars"),
+        (F.sum("length") + F.count(F.lit(1)) - F.lit(1)).cast("long").alias("n_chars"),
     )
 
 

@@ -1,10 +1,9 @@
 """Word statistics over article text.
 
-The token operators take the per-line article text from
-:func:`tally.operators.articles.article_text_lines` (``file_name, line_no, text_line_no, text``)
-and tokenize each line on its own, which gives exactly the tokens of the whole article because
-LF separates lines.  :func:`full_name_pairs` takes the dump lines themselves, since its pairs
-can cross a line break.  Counting is a ``groupBy`` with map-side partial aggregation, so a word that
+The ``*_in`` functions list one kind of token in a text column.  The token operators apply them to
+rows with ``file_name, line_no, text``, line by line, which gives exactly the tokens of the whole
+article because LF separates lines.  :func:`full_name_pairs` takes the dump lines themselves, since
+its pairs can cross a line break.  Counting is a ``groupBy`` with map-side partial aggregation, so a word that
 makes up a third of all occurrences still shuffles one row per map task.
 """
 
@@ -32,41 +31,51 @@ from tally.operators.scan import DEFAULT_WIDTH, running_maxes
 from tally.plans.sizing import bounded_broadcast
 
 
-def word_tokens(texts: DataFrame, *, min_length: int = 2) -> DataFrame:
-    """One row per word occurrence: ``file_name, line_no, raw_word, word, is_russian, is_latin``.
+def words_in(text: Column | str, *, min_length: int = 2) -> Column:
+    """Words of ``text`` as written: runs of Cyrillic and Latin letters of at least ``min_length``.
 
-    Every character outside Cyrillic and Latin letters and whitespace is deleted (so ``кто-то``
-    becomes ``ктото``), the rest is split on whitespace runs and tokens shorter than
-    ``min_length`` are dropped.  ``word`` is lower-cased with ``ё`` folded into ``е``.
+    Every other character is deleted, so ``кто-то`` becomes ``ктото``.
     """
-    exploded = texts.select(
-        "file_name", "line_no", F.explode(tokens("text", WORD_KEEP)).alias("raw_word")
-    ).filter(F.length("raw_word") >= min_length)
-    return exploded.select(
-        "file_name",
-        "line_no",
-        "raw_word",
-        normalize_word("raw_word").alias("word"),
-        F.col("raw_word").rlike(RUSSIAN_WORD).alias("is_russian"),
-        F.col("raw_word").rlike(LATIN_WORD).alias("is_latin"),
-    )
+    return F.filter(tokens(text, WORD_KEEP), lambda t: F.length(t) >= min_length)
 
 
-def abbreviation_tokens(texts: DataFrame, *, max_length: int = 4) -> DataFrame:
-    """Abbreviation-like tokens (``т.е.``, ``др.``, ``г.`` from ``1990г.``): ``file_name, line_no, abbrev``.
+def abbreviations_in(text: Column | str, *, max_length: int = 4) -> Column:
+    """Abbreviation-like tokens of ``text`` (``т.е.``, ``др.``, ``г.`` from ``1990г.``).
 
     Keeps Cyrillic letters, dots and whitespace, splits on whitespace, and keeps tokens of at
     most ``max_length`` characters in which 1-3 lower-case letters at the start or after a dot
     are followed by a dot.
     """
-    exploded = texts.select(
-        "file_name", "line_no", F.explode(tokens("text", ABBREVIATION_KEEP)).alias("abbrev")
+    return F.filter(
+        tokens(text, ABBREVIATION_KEEP), lambda t: (F.length(t) <= max_length) & t.rlike(ABBREVIATION_PATTERN)
     )
-    return exploded.filter(
-        F.col("abbrev").rlike(ABBREVIATION_PATTERN) & (F.length("abbrev") <= max_length)
+
+
+def capitalised_in(text: Column | str, *, min_length: int = 3) -> Column:
+    """Cyrillic tokens of ``text`` that start with a capital letter: the candidates for names."""
+    return F.filter(tokens(text, NAME_KEEP), lambda t: (F.length(t) >= min_length) & t.rlike(CAPITALISED))
+
+
+def describe_words(found: DataFrame) -> DataFrame:
+    """``file_name, line_no, raw_word, word, is_russian, is_latin`` per word of the array ``raw_words``.
+
+    ``word`` is lower-cased with ``ё`` folded into ``е``.
+    """
+    return found.select("file_name", "line_no", F.explode("raw_words").alias("raw_word")).select(
+        "file_name",
+        "line_no",
+        "raw_word",
+        normalize_word("raw_word").alias("word"),
+        F.col("raw_word").rlike(RUSSIAN_WORD).alias("is_russian"),
+        F.col("raw_word").rlike(LATIN_WORD).alias("is_latin"),
     )
 
 
+def word_tokens(texts: DataFrame, *, min_length: int = 2) -> DataFrame:
+    """One row per word occurrence (:func:`words_in`), described by :func:`describe_words`."""
+    return describe_words(texts.select("file_name", "line_no", words_in("text", min_length=min_length).alias("raw_words")))
+
+
 def lexicon_names(lexicon: DataFrame) -> DataFrame:
     """Terms of kind ``given`` or ``surname`` that are not also ``stop`` terms: one column ``term``."""
     names = lexicon.filter(F.col("kind").isin("given", "surname")).select("term")
@@ -78,19 +87,14 @@ def stop_terms(lexicon: DataFrame) -> DataFrame:
     return lexicon.filter(F.col("kind") == "stop").select("term").distinct()
 
 
-def name_tokens(texts: DataFrame, lexicon: DataFrame, *, min_length: int = 3) -> DataFrame:
-    """Occurrences of lexicon given names and surnames: ``file_name, line_no, name``.
+def only_names(candidates: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Rows whose ``name`` equals a lexicon given name or surname exactly.
 
-    Keeps Cyrillic letters and whitespace; a token counts when it has at least ``min_length``
-    characters, starts with a capital letter and equals a name term exactly (inflected forms
-    and ``ё`` variants do not match).  The lexicon side is broadcast only after its size is
-    checked.
+    Inflected forms and ``ё`` variants do not match.  The lexicon side is broadcast only after its
+    size is checked.
     """
-    exploded = texts.select(
-        "file_name", "line_no", F.explode(tokens("text", NAME_KEEP)).alias("name")
-    ).filter((F.length("name") >= min_length) & F.col("name").rlike(CAPITALISED))
     allowed = bounded_broadcast(lexicon_names(lexicon).withColumnRenamed("term", "name"))
-    return exploded.join(allowed, "name", "left_semi").select("file_name", "line_no", "name")
+    return candidates.join(allowed, "name", "left_semi").select(candidates.columns)
 
 
 def full_name_pairs(lines: DataFrame, lexicon: DataFrame, *, width: int = DEFAULT_WIDTH) -> DataFrame:
@@ -107,12 +111,27 @@ def full_name_pairs(lines: DataFrame, lexicon: DataFrame, *, width: int = DEFAUL
     stops = bounded_broadcast(stop_terms(lexicon).withColumnRenamed("term", "piece"))
     _, _, start = header_parts("line")
     header = is_header("line")
-    prepared = lines.select(
+    pieces = lines.select(
         "file_name",
         "line_no",
         header.alias("is_header"),
         split_pieces(F.when(header, start).otherwise(F.col("line"))).alias("pieces"),
     )
+    rest = F.greatest(F.size("pieces") - 1, F.lit(0))
+    inner = F.zip_with(
+        F.slice("pieces", 1, rest),
+        F.slice("pieces", 2, rest),
+        lambda a, b: F.struct(a.alias("first"), b.alias("second")),
+    )
+    # What the scan moves of a line: its pairs of names and the pieces at both ends.
+    prepared = pieces.select(
+        "file_name",
+        "line_no",
+        "is_header",
+        F.filter(inner, lambda p: p["first"].rlike(FULL_NAME_PART) & p["second"].rlike(FULL_NAME_PART)).alias("inner"),
+        F.get("pieces", F.lit(0)).alias("opening"),
+        F.get("pieces", F.size("pieces") - 1).alias("closing"),
+    )
     scanned = running_maxes(
         prepared,
         ["file_name"],
@@ -122,8 +141,8 @@ def full_name_pairs(lines: DataFrame, lexicon: DataFrame, *, width: int = DEFAUL
             (
                 "prev",
                 F.when(
-                    F.size("pieces") > 0,
-                    F.struct(F.col("line_no").alias("at"), F.element_at("pieces", -1).alias("piece")),
+                    F.col("closing").isNotNull(),
+                    F.struct(F.col("line_no").alias("at"), F.col("closing").alias("piece")),
                 ),
                 False,
             ),
@@ -131,21 +150,14 @@ def full_name_pairs(lines: DataFrame, lexicon: DataFrame, *, width: int = DEFAUL
         width=width,
     ).filter(F.col("header_line_no").isNotNull())
 
-    n = F.size("pieces")
-    inner = F.zip_with(
-        F.slice("pieces", 1, F.greatest(n - 1, F.lit(0))),
-        F.slice("pieces", 2, F.greatest(n - 1, F.lit(0))),
-        lambda a, b: F.struct(a.alias("first"), b.alias("second")),
-    )
-    crosses = (n > 0) & F.col("prev").isNotNull() & (F.col("prev.at") >= F.col("header_line_no"))
+    crosses = F.col("opening").isNotNull() & (F.col("prev.at") >= F.col("header_line_no"))
     across = F.when(
-        crosses,
-        F.array(F.struct(F.col("prev.piece").alias("first"), F.col("pieces").getItem(0).alias("second"))),
+        crosses, F.array(F.struct(F.col("prev.piece").alias("first"), F.col("opening").alias("second")))
     ).otherwise(F.array().cast("array<struct<first:string,second:string>>"))
     pairs = scanned.select(
         "file_name",
         F.col("header_line_no").alias("line_no"),
-        F.explode(F.concat(inner, across)).alias("pair"),
+        F.explode(F.concat("inner", across)).alias("pair"),
     ).select("file_name", "line_no", "pair.first", "pair.second")
 
     def ok(piece: Column) -> Column:
@@ -260,16 +272,12 @@ def vocabulary(texts: DataFrame) -> DataFrame:
     over the text and one partial-aggregated shuffle; every dump-wide statistic can then be read
     from this table, which grows with the vocabulary rather than with the text.
     """
-    word = texts.select(F.lit("word").alias("kind"), F.explode(tokens("text", WORD_KEEP)).alias("token")).filter(
-        F.length("token") >= 2
-    )
-    abbrev = texts.select(
-        F.lit("abbrev").alias("kind"), F.explode(tokens("text", ABBREVIATION_KEEP)).alias("token")
-    ).filter(F.col("token").rlike(ABBREVIATION_PATTERN) & (F.length("token") <= 4))
-    name = texts.select(F.lit("name").alias("kind"), F.explode(tokens("text", NAME_KEEP)).alias("token")).filter(
-        (F.length("token") >= 3) & F.col("token").rlike(CAPITALISED)
-    )
-    return word.unionByName(abbrev).unionByName(name).groupBy("kind", "token").agg(F.count(F.lit(1)).alias("n"))
+    kinds = {"word": words_in("text"), "abbrev": abbreviations_in("text"), "name": capitalised_in("text")}
+    found = [
+        F.transform(listed, lambda t, kind=kind: F.struct(F.lit(kind).alias("kind"), t.alias("token")))
+        for kind, listed in kinds.items()
+    ]
+    return texts.select(F.inline(F.concat(*found))).groupBy("kind", "token").agg(F.count(F.lit(1)).alias("n"))
 
 
 def vocabulary_words(vocab: DataFrame) -> DataFrame:

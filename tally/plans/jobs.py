@@ -86,9 +86,7 @@ def article_stats_job(spark: SparkSession, tables_dir: str, out: str | None = No
     base = _out(spark, out, "article-stats")
     lines = read_table(spark, tables_dir, "dump_lines").select("file_name", "line_no", "line")
     lexicon = read_table(spark, tables_dir, "name_lexicon").select("term", "kind")
-    vocab = _materialise(
-        words.vocabulary(articles.article_text_lines(lines)), os.path.join(base, "_vocabulary")
-    )
+    vocab = _materialise(words.vocabulary(articles.dump_texts(lines)), os.path.join(base, "_vocabulary"))
     ws = words.vocabulary_words(vocab)
 
     words.capitalized_from_vocabulary(vocab).write.mode("overwrite").parquet(

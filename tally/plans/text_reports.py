@@ -7,9 +7,10 @@ assemble whole articles the direct way, while the Spark plans tokenize line by l
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.functions.text import LATIN_WORD, RUSSIAN_WORD
 from tally.operators import articles, words
 from tally.sources.tables import read_table
 
@@ -23,13 +24,19 @@ def _lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return articles.article_text_lines(_lines(spark, tables_dir))
+    return articles.dump_texts(_lines(spark, tables_dir))
 
 
 def _words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.word_tokens(_texts(spark, tables_dir))
 
 
+def _by_article(spark: SparkSession, tables_dir: str, found: Column, name: str) -> DataFrame:
+    """What ``found`` makes of each line's ``text``, as column ``name`` beside the line's article."""
+    texts = articles.line_texts(_lines(spark, tables_dir))
+    return articles.by_article(texts.select("file_name", "line_no", "is_header", found.alias(name)))
+
+
 def article_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return articles.parse_headers(_lines(spark, tables_dir))
 
@@ -62,37 +69,37 @@ def duplicate_article_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def article_word_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per article: Russian and Latin word occurrences and total Russian characters."""
-    lines = _lines(spark, tables_dir)
-    per_article = (
-        words.word_tokens(articles.article_text_lines(lines))
-        .groupBy("file_name", "line_no")
-        .agg(
-            F.count_if("is_russian").alias("russian_words"),
-            F.count_if("is_latin").alias("latin_words"),
-            F.sum(F.when(F.col("is_russian"), F.length("raw_word")).otherwise(F.lit(0))).alias(
-                "russian_chars"
-            ),
-        )
-    )
-    headers = articles.parse_headers(lines).select("file_name", "line_no", "url")
-    return headers.join(per_article, ["file_name", "line_no"], "left").select(
+    texts = articles.line_texts(_lines(spark, tables_dir))
+    found = texts.select("file_name", "line_no", "is_header", "url", words.words_in("text").alias("found"))
+    found = found.withColumn("russian", F.filter("found", lambda w: w.rlike(RUSSIAN_WORD)))
+    counted = found.select(
         "file_name",
         "line_no",
+        "is_header",
         "url",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("russian_words", "latin_words", "russian_chars")],
+        F.size("russian").alias("russian_words"),
+        F.size(F.filter("found", lambda w: w.rlike(LATIN_WORD))).alias("latin_words"),
+        F.length(F.array_join("russian", "")).alias("russian_chars"),
+    )
+    counts = ("russian_words", "latin_words", "russian_chars")
+    return articles.by_article(counted).groupBy("file_name", "line_no").agg(
+        F.max("url").alias("url"), *[F.sum(c).cast("long").alias(c) for c in counts]
     )
 
 
 def word_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _words(spark, tables_dir)
+    return words.describe_words(_by_article(spark, tables_dir, words.words_in("text"), "raw_words"))
 
 
 def abbreviation_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return words.abbreviation_tokens(_texts(spark, tables_dir))
+    found = _by_article(spark, tables_dir, words.abbreviations_in("text"), "abbrevs")
+    return found.select("file_name", "line_no", F.explode("abbrevs").alias("abbrev"))
 
 
 def name_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return words.name_tokens(_texts(spark, tables_dir), _lexicon(spark, tables_dir))
+    found = _by_article(spark, tables_dir, words.capitalised_in("text"), "names")
+    found = found.select("file_name", "line_no", F.explode("names").alias("name"))
+    return words.only_names(found, _lexicon(spark, tables_dir))
 
 
 def average_word_length(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +107,7 @@ def average_word_length(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def longest_word(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return words.longest_words(_words(spark, tables_dir), 1).select(
+    return words.longest_words(_words(spark, tables_dir), 1, distinct=False).select(
         "word", F.col("length").cast("int").alias("length")
     )
 
@@ -135,13 +142,15 @@ def capitalized_words_total_rule(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def frequent_abbreviations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts = words.count_by(abbreviation_occurrences(spark, tables_dir), "abbrev")
+    found = _texts(spark, tables_dir).select(F.explode(words.abbreviations_in("text")).alias("abbrev"))
+    counts = words.count_by(found, "abbrev")
     return counts.filter(F.col("count") > 10)
 
 
 def frequent_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts = words.count_by(name_occurrences(spark, tables_dir), "name")
-    return counts.filter(F.col("count") > 5)
+    found = _texts(spark, tables_dir).select(F.explode(words.capitalised_in("text")).alias("name"))
+    counts = words.count_by(found, "name").filter(F.col("count") > 5)
+    return words.only_names(counts, _lexicon(spark, tables_dir))
 
 
 def frequent_full_names(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.text import header_parts, is_header
+from tally.functions.text import is_header
 from tally.operators import articles, words
 from tally.plans.storage import fresh_dir
 from tally.streaming.changelog import (
@@ -48,16 +48,6 @@ def _store_part(file_name: str = "file_name") -> F.Column:
     return F.pmod(F.xxhash64(F.col(file_name)), F.lit(STORE_PARTS)).cast("int")
 
 
-def _countable_texts(lines: DataFrame) -> DataFrame:
-    """Analysed text of lines already known to be inside an article (header text or line)."""
-    _, _, start = header_parts("line")
-    return lines.select(
-        "file_name",
-        "line_no",
-        F.when(is_header("line"), start).otherwise(F.col("line")).alias("text"),
-    )
-
-
 def article_stream_word_counts(
     spark: SparkSession,
     tables_dir: str,
@@ -94,7 +84,7 @@ def article_stream_word_counts(
         ).select(*lines.columns)
         write_batch(waiting, pending_root, batch_id)
 
-        toks = words.word_tokens(_countable_texts(ready).withColumn("text_line_no", F.col("line_no")))
+        toks = words.word_tokens(articles.line_texts(ready))
         write_batch(words.russian_word_frequencies(toks), deltas_root, batch_id)
         lines.unpersist()
 
