@@ -220,10 +220,14 @@ def fit(
     without a telling term, every text gets the share of toxic examples (0 without examples).
     """
     usable = examples.where("text is not null and label in (0, 1)").withColumn("label", F.col("label").cast("int"))
+    sizes = {r.label: r.n for r in usable.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    # Only keys with the smallest hashes are ranked: about twice as many as are used, at any size.
+    place = F.xxhash64("key") / F.lit(2.0**64) + 0.5
+    shares = [F.when(F.col("label") == k, 2 * per_label / n) for k, n in sizes.items()]
     order = Window.partitionBy("label").orderBy(F.xxhash64("key"), "key")
-    chosen = usable.select("key", "label").withColumn("place", F.row_number().over(order))
+    chosen = usable.select("key", "label").where(place <= F.coalesce(*shares, F.lit(0.0)))
+    chosen = chosen.withColumn("place", F.row_number().over(order))
     chosen = chosen.where(F.col("place") <= per_label).select("key", "label")
-    sizes = {r.label: r.n for r in usable.groupBy("label").agg(F.count("*").alias("n")).collect()}
     drawn = {k: min(n, per_label) for k, n in sizes.items()}
     sample = usable.join(F.broadcast(chosen), ["key", "label"], "left_semi").select("label", "text", "key")
 
