@@ -42,6 +42,8 @@ MAIN = set("article main content post entry story articlebody text".split())
 FEATURES = 16
 NAMED = (0, 1, 2, 3)
 DEPTH, TREES, RATE, CUTS = 3, 40, 0.3, 16
+# Pages whose blocks are judged in one go.
+PAGES_TOGETHER = 64
 
 
 @dataclass
@@ -127,21 +129,21 @@ class Page(HTMLParser):
         shown = len(data.strip())
         self.blocks[block].chars += shown
         self.blocks[block].linked += shown if self.links else 0
-        self.blocks[block].marks += sum(map(data.count, ".,;:!?"))
+        self.blocks[block].marks += sum(map(data.count, ".,;:!?")) if shown else 0
 
     def features(self) -> np.ndarray:
         """A row per block; the first four columns tell what tags and attributes name."""
-        rows = np.zeros((len(self.blocks), FEATURES))
-        for i, b in enumerate(self.blocks):
-            up = rows[b.parent] if i else np.zeros(FEATURES)
+        rows, logs = [], np.log1p([b.chars for b in self.blocks]).tolist()
+        for b, log in zip(self.blocks, logs, strict=True):
+            up = rows[b.parent] if rows else (False,) * FEATURES
             parent = self.blocks[max(b.parent, 0)]
-            rows[i] = (
+            rows.append((
                 b.aside, b.main, b.aside or up[2], b.main or up[3],
-                np.log1p(b.chars), b.linked / max(b.chars, 1), b.marks / max(b.chars, 1), b.chars / b.tags,
+                log, b.linked / max(b.chars, 1), b.marks / max(b.chars, 1), b.chars / b.tags,
                 b.depth, b.place / max(len(parent.children), 1), b.chars / max(parent.chars, 1), len(b.children),
                 len(parent.children), b.tag == "p", b.tag[:1] == "h" and b.tag[1:].isdigit(), b.tag in ("li", "ul", "ol"),
-            )
-        return rows
+            ))
+        return np.array(rows, float)
 
     def named(self, rows: np.ndarray) -> np.ndarray:
         """1 for blocks whose text is mostly in a named article, 0 in another named part, -1 unknown."""
@@ -156,16 +158,15 @@ class Page(HTMLParser):
     def text(self, chances: np.ndarray) -> str:
         """The kept blocks' text: the likeliest choice that keeps nothing inside a rejected block."""
         chances = np.clip(chances, 1e-6, 1 - 1e-6)
-        keep, drop = np.log(chances), np.log(1 - chances)
+        keep, drop = np.log(chances).tolist(), np.log(1 - chances).tolist()
         keep[0] = drop[0] = 0.0
         for i in range(len(self.blocks) - 1, 0, -1):
             parent = self.blocks[i].parent
             keep[parent] += max(keep[i], drop[i])
             drop[parent] += drop[i]
-        kept = np.zeros(len(self.blocks), bool)
-        kept[0] = True
+        kept = [True]
         for i, block in enumerate(self.blocks[1:], 1):
-            kept[i] = kept[block.parent] and keep[i] > drop[i]
+            kept.append(kept[block.parent] and keep[i] > drop[i])
         texts = (" ".join(text.split()) for block, text in self.pieces if kept[block])
         return "\n\n".join(t for t in texts if t)
 
@@ -264,9 +265,11 @@ def extract(pages: DataFrame, model: BoostedTrees, id_col: str = "page_id", html
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for html in batch.column(1).to_pylist():
-                page = Page(html or "")
-                texts.append(page.text(model.chances(page.features())))
+            for first in range(0, len(batch), PAGES_TOGETHER):
+                pages_ = [Page(html.as_py() or "") for html in batch.column(1)[first : first + PAGES_TOGETHER]]
+                chances = model.chances(np.concatenate([page.features() for page in pages_]))
+                ends = np.cumsum([len(page.blocks) for page in pages_])[:-1]
+                texts += [page.text(own) for page, own in zip(pages_, np.split(chances, ends), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=[id_col, "text"])
 
     kind = pages.schema[id_col].dataType.simpleString()
