@@ -262,6 +262,26 @@ def packed_read_job(spark: SparkSession, tables_dir: str, out: str | None = None
 LEDGER = "_loaded_days"
 
 
+def write_days(parsed: DataFrame, outcomes: DataFrame, days: DataFrame, path: str) -> None:
+    """Replace each day of ``days(symbol, trade_date, archive_id)`` by the rows of its archive.
+
+    A day whose archive has no lines gets one row without values: an overwrite replaces only days
+    that have rows, and this one takes the place of the day's old trades.
+    """
+    lines = parsed.filter(F.col("line_no").isNotNull()).join(days, "archive_id")
+    without = outcomes.filter("error is null and n_rows = 0").select("archive_id")
+    bare = days.join(without, "archive_id", "left_semi")
+    rows = lines.unionByName(bare, allowMissingColumns=True)
+    write_partitioned(rows.select("symbol", "trade_date", *[name for name, _ in CSV_FIELDS]), path)
+
+
+def read_days(spark: SparkSession, path: str) -> DataFrame:
+    """The trades that :func:`write_days` stored, without the rows that stand for empty days."""
+    fields = ", ".join(f"{name} {kind}" for name, kind in CSV_FIELDS)
+    stored = spark.read.schema(f"{fields}, symbol string, trade_date date").parquet(path)
+    return stored.filter(F.col("trade_id").isNotNull()).select(*trades.TRADE_COLUMNS)
+
+
 def archive_ingest_job(
     spark: SparkSession, tables_dir: str, out: str | None = None, *, archives: DataFrame | None = None
 ) -> DataFrame:
@@ -291,12 +311,8 @@ def archive_ingest_job(
         todo = winners
     todo = _materialise(todo, os.path.join(base, "_todo"))
 
-    lines = parsed.filter(F.col("line_no").isNotNull()).join(todo, "archive_id")
-    rows = lines.select("symbol", "trade_date", *[name for name, _ in CSV_FIELDS])
     trades_path = os.path.join(base, "trades")
-    write_partitioned(rows, trades_path)
+    write_days(parsed, outcomes, todo, trades_path)
     # Record the loaded days only after their partitions are committed.
     todo.write.mode("append").parquet(ledger_path)
-    fields = ", ".join(f"{name} {kind}" for name, kind in CSV_FIELDS)
-    stored = spark.read.schema(f"{fields}, symbol string, trade_date date").parquet(trades_path)
-    return stored.select(*trades.TRADE_COLUMNS)
+    return read_days(spark, trades_path)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tally.operators import ingest
 from tally.operators.trades import TRADE_COLUMNS
-from tally.plans.jobs import write_partitioned
+from tally.plans.jobs import read_days, write_days
 from tally.plans.storage import fresh_dir, path_exists
 from tally.sources.archives import CSV_FIELDS
 from tally.streaming.changelog import (
@@ -69,19 +69,11 @@ def archive_ingest_stream(
         write_batch(merged, winners_root, batch_id)
         current = latest_batch(spark_, winners_root, WINNER_SCHEMA, before=batch_id + 1)
         changed = current.join(previous, ["symbol", "trade_date", "archive_id"], "left_anti")
-        rows = (
-            parsed.filter(F.col("line_no").isNotNull())
-            .join(changed.select("archive_id", "symbol", "trade_date"), "archive_id")
-            .select("symbol", "trade_date", *[name for name, _ in CSV_FIELDS])
-        )
-        write_partitioned(rows, trades_path)
+        write_days(parsed, outcomes, changed.select("symbol", "trade_date", "archive_id"), trades_path)
 
     stream = stream_table(spark, tables_dir, "trade_archives", max_files_per_trigger=max_files_per_trigger)
     run_until_caught_up(stream, sink, os.path.join(base, "_checkpoint"), output_mode="append")
-    if not path_exists(spark, trades_path):
-        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in _TRADE_TYPES))
-    schema = ", ".join(f"{c} {t}" for c, t in _TRADE_TYPES)
-    return spark.read.schema(schema).parquet(trades_path).select(*TRADE_COLUMNS)
-
-
-_TRADE_TYPES = [("symbol", "string"), ("trade_date", "date")] + CSV_FIELDS
+    if not path_exists(spark, trades_path):  # no archive has arrived yet
+        fields = ", ".join(f"{name} {kind}" for name, kind in CSV_FIELDS)
+        return spark.createDataFrame([], f"symbol string, trade_date date, {fields}").select(*TRADE_COLUMNS)
+    return read_days(spark, trades_path)

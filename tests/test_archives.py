@@ -17,6 +17,7 @@ from helpers import spark_rows
 from tally.operators import ingest
 from tally.plans import archive_reports, jobs
 from tally.sources import archives
+from tally.streaming.archives import archive_ingest_stream
 
 ARCHIVE_SCHEMA = (
     "archive_id bigint, symbol string, archive_date date, url string, fetched_at timestamp, "
@@ -141,6 +142,23 @@ def test_ingest_job_rerun_and_late_success(spark, scratch, fetched):
     assert third.filter(F.col("trade_date") == "2025-03-09").count() == 2
 
 
+def test_newer_archive_without_lines_empties_its_day(spark, scratch, fetched):
+    newer = spark.createDataFrame(ROWS + [fetch(10, 3, 23, 200, zipped(""))], ARCHIVE_SCHEMA)
+    out = os.path.join(scratch, "ingest")
+    assert jobs.archive_ingest_job(spark, "", out, archives=fetched).count() == 4
+    for _ in range(2):
+        got = jobs.archive_ingest_job(spark, "", out, archives=newer)
+        assert spark_rows(got.groupBy("trade_date").count()) == [("2025-03-09", 2)]
+
+    table = os.path.join(scratch, "trade_archives.parquet")
+    out = os.path.join(scratch, "stream")
+    fetched.coalesce(1).write.parquet(table)
+    assert archive_ingest_stream(spark, scratch, out).count() == 4
+    newer.where("archive_id = 10").coalesce(1).write.mode("append").parquet(table)
+    got = archive_ingest_stream(spark, scratch, out)
+    assert spark_rows(got.groupBy("trade_date").count()) == [("2025-03-09", 2)]
+
+
 def test_member_lines_keep_numbering_and_strip_line_ends():
     payload = zipped("a,b\r\n\nc\rstill c\n\nlast")
     assert list(archives._member_lines(payload)) == [(1, "a,b"), (2, ""), (3, "c\rstill c"), (4, ""), (5, "last")]
