@@ -23,8 +23,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cuts runs of two or more lines that occur earlier in the corpus."""
-    return line_dedup.drop_repeated_lines(docs, run_lines=2)
+    """Cuts telling lines, and runs of two or more lines, that occur earlier in the corpus."""
+    return line_dedup.drop_repeated_lines(docs, run_lines=2, alone_letters=8)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -37,9 +37,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's text without the runs of two or more lines that occur earlier."""
+    """Each document's text without the telling lines, and runs of two or more lines, that occur earlier."""
     docs = read_table(spark, tables_dir, "documents")
-    return line_dedup.drop_repeated_lines(docs, run_lines=2).select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs, run_lines=2, alone_letters=8).select("doc_id", "text")
 
 
 def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from tally.llm import (
     language,
     line_dedup,
     piece_sampling,
+    queries,
     simhash,
     substring_dedup,
     token_codes,
@@ -120,6 +121,14 @@ def test_repeated_lines(docs, none, rows):
     assert line_dedup.drop_repeated_lines(none, 2).count() == 0
 
 
+def test_a_repeated_line_between_unique_ones(spark, scratch):
+    notice = "All rights reserved."
+    texts = [f"one\n{notice}\nYes.\n\ntwo", f"three\n{notice}\nfour\nYes.\nfive\n\nsix\n{notice}", notice]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(os.path.join(scratch, "documents.parquet"))
+    got = {r.doc_id: r.text for r in queries.documents_without_repeated_lines(spark, scratch).collect()}
+    assert got == {0: texts[0], 1: "three\nfour\nYes.\nfive\n\nsix", 2: ""}
+
+
 @pytest.mark.parametrize("window", [3, 50])
 def test_repeated_passages(docs, none, rows, window):
     first, want = {}, {}
