@@ -1,7 +1,7 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
-One table answers for all languages: slot ``p`` holds a bitmask with one bit per language, and an
-n-gram belongs to the languages whose bits are set in all of its slots.  A text's language is the
+One table answers for all languages: slot ``p`` holds a bitmask with one bit per language, in as
+many words of up to 64 bits as the languages need, and an n-gram belongs to the languages whose bits are set in all of its slots.  A text's language is the
 one that contains most of its n-grams, after taking off what the filter's false positives add.
 """
 
@@ -21,7 +21,6 @@ UNDETERMINED = "und"
 GRAM_BYTES = 5
 SLOTS_LOG2 = 20
 PROBES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
-MAX_LANGUAGES = 64
 
 # ASCII letters in lower case, other ASCII as a blank, bytes of longer characters as they are.
 _FOLD = np.full(256, 32, np.uint8)
@@ -58,7 +57,7 @@ def _slots(grams: np.ndarray) -> Iterator[np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """Languages by bit position, the slots' bitmasks, and each language's false-positive rate."""
+    """Languages by bit position, the slots' bitmasks word by word, and each language's false-positive rate."""
 
     languages: list[str]
     slots: np.ndarray
@@ -67,15 +66,15 @@ class LanguageFilter:
     @classmethod
     def build(cls, grams_by_language: dict[str, np.ndarray]) -> LanguageFilter:
         languages = sorted(grams_by_language)
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"at most {MAX_LANGUAGES} languages fit one filter, got {len(languages)}")
-        kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if len(languages) <= np.iinfo(t).bits)
-        slots = np.zeros(1 << SLOTS_LOG2, kind)
+        kind = next((t for t in (np.uint8, np.uint16, np.uint32) if len(languages) <= np.iinfo(t).bits), np.uint64)
+        bits = np.iinfo(kind).bits
+        slots = np.zeros((-(-len(languages) // bits), 1 << SLOTS_LOG2), kind)
         rates = []
-        for bit, language in enumerate(languages):
+        for number, language in enumerate(languages):
+            word, mask = slots[number // bits], kind(1 << number % bits)
             for at in _slots(grams_by_language[language]):
-                slots[at] |= kind(1 << bit)
-            filled = np.count_nonzero(slots & kind(1 << bit)) / len(slots)
+                word[at] |= mask
+            filled = np.count_nonzero(word & mask) / len(word)
             rates.append(filled ** len(PROBES))
         return cls(languages, slots, np.array(rates))
 
@@ -83,10 +82,13 @@ class LanguageFilter:
         """For each text and language, the corrected share of n-grams that the language contains."""
         grams, counts = _grams(data, offsets)
         first, second = _slots(grams)
-        found = self.slots[first] & self.slots[second]
-        found[~counts] = 0
         n = np.maximum(row_sums(counts, offsets), 1)
-        shares = [row_sums((found >> found.dtype.type(bit)) & 1, offsets) / n for bit in range(len(self.languages))]
+        shares = []
+        for word in self.slots:
+            found = word[first] & word[second]
+            found[~counts] = 0
+            bits = min(np.iinfo(word.dtype).bits, len(self.languages) - len(shares))
+            shares += [row_sums((found >> word.dtype.type(bit)) & 1, offsets) / n for bit in range(bits)]
         shares = np.array(shares).reshape(len(self.languages), -1).T
         return np.clip((shares - self.false_rate) / (1 - self.false_rate), 0, 1)
 

@@ -227,6 +227,17 @@ def test_languages(spark, none):
     assert {r.lang_pred for r in language.predict(frame, unlearned).collect()} == {"und"}
 
 
+def test_more_languages_than_bits_in_a_mask_word(spark):
+    rng = random.Random(7)
+    made = []
+    for i in range(130):
+        words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(6)]
+        made += [(2 * i + j, f"l{i:03}", " ".join(rng.choices(words, k=30))) for j in range(2)]
+    frame = spark.createDataFrame(made, "doc_id long, lang string, text string")
+    model = language.fit(frame.where("doc_id % 2 = 0").withColumnRenamed("doc_id", "key"))
+    assert {r.doc_id: r.lang_pred for r in language.predict(frame, model).collect()} == {i: k for i, k, _ in made}
+
+
 def test_toxicity(spark, none):
     rng = random.Random(4)
     # Made-up insults stand for toxic wording.
