@@ -2,7 +2,8 @@
 
 Vectors of one class (equal label and length) fall into shards by the axis of a random rotation
 that they lie closest to; each vector also joins the shards of its next closest axes.  A shard that
-is still large is split by another rotation.  Every shard builds neighbour lists, pruned so that a
+is still large is split by another rotation, unless its vectors are so close that they would stay
+together: then blocks of its rows are compared with each other, all pairs of them.  Every other shard builds neighbour lists, pruned so that a
 neighbour reached through a closer one is left out; a vector's lists from all its shards are united.
 Searches then run inside the shard of each vector's closest axes.  They walk greedily from the
 shard's medoid, look at the vector's own neighbours, and spread from every vector within range to
@@ -13,6 +14,7 @@ of some vectors with all others measures how many links are found.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -24,6 +26,9 @@ from tally.llm.tables import stored
 
 SHARD_ROWS = 4000
 MAX_SPLITS = 6
+# A shard compared whole has up to SPREAD blocks of rows, or more to keep a block's vectors within BLOCK_NUMBERS.
+SPREAD = 8
+BLOCK_NUMBERS = 1 << 21
 CANDIDATES = 32
 PRUNE_FACTOR = 1.2
 BACK_LINKS = 8
@@ -185,24 +190,85 @@ def _true_links(points: DataFrame, least: float, sample: int) -> DataFrame:
     return points.select("id", "class", "vector", "copies").mapInPandas(run, "id long, truth long").groupBy("id").agg(F.sum("truth").alias("truth"))
 
 
+def _part_sizes(level: int, overlap: int):
+    """How many rows of each batch the next split would put into each shard."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, rows in batch.groupby(batch["vector"].map(len)):
+                axes = _axes(np.stack(rows["vector"]), level, overlap)
+                part = pd.DataFrame({"shard": np.repeat(rows["shard"].to_numpy(), axes.shape[1]), "axis": axes.ravel()})
+                yield part.groupby(["shard", "axis"]).size().reset_index(name="n")
+
+    return run
+
+
+def _compare(least: float):
+    """Per pair of blocks: how many vectors of the one each vector of the other links with, and links that join them."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, place = np.unique(rows["id"].to_numpy(), return_inverse=True)
+        vectors, copies, asks = np.stack(rows["vector"]), rows["copies"].to_numpy(), rows["asks"].to_numpy(bool)
+        others, copies, across = place[~asks], copies[~asks], vectors[~asks].T
+        asking, vectors = place[asks], vectors[asks]
+        links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        for a in range(0, len(asking), QUERIES_AT_ONCE):
+            queries = asking[a : a + QUERIES_AT_ONCE]
+            close = vectors[a : a + QUERIES_AT_ONCE] @ across >= least
+            close &= queries[:, None] != others
+            links[queries] = close @ copies
+            for number in np.flatnonzero(close.any(axis=1)):
+                near = roots[others[close[number]]]
+                if (near != roots[queries[number]]).any():
+                    joined = np.unique(np.append(near, roots[queries[number]]))
+                    roots[np.isin(roots, joined)] = joined[0]
+        told = roots != np.arange(len(ids))
+        told[asking] = True
+        return pd.DataFrame({"id": ids, "root": ids[roots], "links": links})[told]
+
+    return run
+
+
+def _compared(shards: DataFrame, least: float) -> DataFrame:
+    """``id, root, links`` of shards compared whole: a task for each pair of their row blocks."""
+    sizes = shards.groupBy("shard").agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("width"), F.count_if("home").alias("homes"))
+    blocks = F.expr(f"int(greatest(least({SPREAD}, ceil(n / {SHARD_ROWS})), ceil(n * width / {BLOCK_NUMBERS})))")
+    rows = shards.join(F.broadcast(sizes.where("homes > 0").select("shard", blocks.alias("blocks"))), "shard")
+    rows = rows.withColumns({"block": F.expr("int(pmod(xxhash64(id), blocks))"), "every": F.expr("sequence(0, blocks - 1)")})
+    columns = ["shard", "id", "vector", "copies"]
+    asking = rows.where("home").select(*columns, F.lit(True).alias("asks"), F.col("block").alias("own"), F.explode("every").alias("other"))
+    asked = rows.select(*columns, F.lit(False).alias("asks"), F.explode("every").alias("own"), F.col("block").alias("other"))
+    return asking.union(asked).groupBy("shard", "own", "other").applyInPandas(_compare(least), "id long, root long, links long")
+
+
 def _links(points: DataFrame, least: float, overlap: int) -> DataFrame:
     """``id, root, links`` for each point and shard."""
     fields = "id long, class string, vector array<double>, copies long, shard string, home boolean"
+    columns = ["id", "class", "vector", "copies", "shard", "home"]
     shards = points.withColumns({"shard": F.col("class"), "home": F.lit(True)})
-    done = None
+    small, whole = [], []
     for level in range(MAX_SPLITS + 1):
-        sizes = shards.groupBy("shard").agg(F.count("*").alias("n"))
-        large = sizes.where(F.col("n") > SHARD_ROWS).select("shard") if level < MAX_SPLITS else sizes.limit(0).select("shard")
-        small = shards.join(large, "shard", "left_anti").select("id", "class", "vector", "copies", "shard", "home")
-        done = small if done is None else done.union(small)
+        large = stored(shards.groupBy("shard").agg(F.count("*").alias("n")).where(F.col("n") > SHARD_ROWS), "large-shards")
+        small.append(shards.join(F.broadcast(large), "shard", "left_anti").select(columns))
         if large.isEmpty():
             break
-        rest = shards.join(large, "shard").select("id", "class", "vector", "copies", "shard", "home")
+        rest = shards.join(F.broadcast(large), "shard").select(columns)
+        if level == MAX_SPLITS:
+            whole.append(rest)
+            break
+        # Close vectors share their axes: where the parts hold as many pairs as the shard, a split only copies.
+        parts = rest.mapInPandas(_part_sizes(level, overlap), "shard string, axis long, n long")
+        parts = parts.groupBy("shard", "axis").agg(F.sum("n").cast("double").alias("part"))
+        pairs = parts.groupBy("shard").agg(F.sum(F.col("part") * F.col("part")).alias("pairs"))
+        dense = stored(pairs.join(large, "shard").where("pairs >= double(n) * n").select("shard"), "dense-shards")
+        whole.append(rest.join(F.broadcast(dense), "shard", "left_semi").select(columns))
+        rest = rest.join(F.broadcast(dense), "shard", "left_anti").select(columns)
         shards = stored(rest.mapInPandas(_split(level, overlap), fields), "vector-shards")
-    shards = stored(done, "vector-shards")
+    shards = stored(reduce(DataFrame.union, small), "vector-shards")
     lists = shards.groupBy("shard").applyInPandas(_build, "id long, near array<long>")
     united = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    return shards.join(united, "id").groupBy("shard").applyInPandas(_search(least), "id long, root long, links long")
+    found = shards.join(united, "id").groupBy("shard").applyInPandas(_search(least), "id long, root long, links long")
+    return found.union(_compared(stored(reduce(DataFrame.union, whole), "whole-shards"), least)) if whole else found
 
 
 def near_duplicates(vectors: DataFrame, least: float = 0.98, least_recall: float = 0.95, audited: int = 500) -> DataFrame:

@@ -25,6 +25,7 @@ from tally.llm import (
     toxicity,
     vector_dedup,
 )
+from tally.llm.tables import stored
 
 WORDS = [a + b for a in "ba de ki lo mu".split() for b in "n s ta re mi".split()]
 
@@ -271,6 +272,29 @@ def test_vectors(spark):
     assert vector_dedup.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_many_close_vectors_are_not_copied_at_every_split(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    vectors = np.concatenate([1 + 0.08 * rng.standard_normal((300, 16)), rng.standard_normal((100, 16))])
+    written = []
+
+    def counted(df, label):
+        table = stored(df, label)
+        written.append(table.count() if "vector" in table.columns else 0)
+        return table
+
+    monkeypatch.setattr(vector_dedup, "stored", counted)
+    monkeypatch.setattr(vector_dedup, "SHARD_ROWS", 60)
+    monkeypatch.setattr(vector_dedup, "MAX_SPLITS", 3)
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = units @ units.T >= 0.98
+    np.fill_diagonal(near, False)
+    root = linked(len(vectors), lambda i, j: near[i, j])
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.near_duplicates(frame).collect()}
+    assert got == {i: (int(near[i].sum()), root[i]) for i in range(len(vectors))} and near.sum() > 40_000
+    assert max(written) <= 4 * len(vectors)
+
+
 def test_page_text(spark):
     # Invented pages: a menu, an advert and a footer around an article.
     body = "<h1>Head &amp; tail</h1><p>One <b>two</b>,\n three.<p>Four five six, seven.<div class='comments'><p>Nice!</p></div>"
