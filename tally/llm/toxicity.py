@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tally.llm.textbytes import pieces
 
-# A term is the first bytes of a lower-cased word, the blank after it included.
+# A term is the first bytes of a lower-cased word, the blank after it included.  Scripts without blanks
+# have terms at every character: each one in a run of two or more non-ASCII characters starts a word.
 TERM_BYTES = (4, 5, 6, 7, 8)
 BLOCK_EXAMPLES = 64
 # Blocks read first; each further step reads four times as many of those that may hold a nearer one.
@@ -36,6 +37,19 @@ _FOLD[97:123] = np.arange(97, 123)
 _FOLD[65:91] = np.arange(97, 123)
 
 
+def _run_starts(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Where characters of longer non-ASCII runs begin, and where such a run ends."""
+    wide = np.flatnonzero(data >= 128)
+    if not len(wide):
+        return wide
+    first = np.append(True, np.diff(wide) > 1) | np.isin(wide, edges)
+    run = np.cumsum(first) - 1
+    leads = data[wide] >= 192
+    long = np.bincount(run, leads) > 1
+    ends = wide[np.append(first[1:], True)][long] + 1
+    return np.concatenate([wide[leads & long[run]], ends[ends < len(data)]])
+
+
 def word_heads(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The text number and the first eight bytes, packed, of every word."""
     folded = np.concatenate([_FOLD[data], np.full(8, 32, np.uint8)])
@@ -45,6 +59,8 @@ def word_heads(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     edges = offsets[1:-1]
     edges = edges[edges < len(data)]
     starts[edges] = letters[edges]
+    inside = _run_starts(data, edges)
+    starts[inside] = letters[inside]
     at = np.flatnonzero(starts)
     rows = np.searchsorted(offsets, at, side="right") - 1
     ends = offsets[rows + 1]

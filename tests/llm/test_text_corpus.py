@@ -272,6 +272,16 @@ def test_vectors(spark):
     assert vector_dedup.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_toxic_words_deep_in_text_without_blanks(spark):
+    rng = random.Random(9)
+    # Random characters, with one made-up insult in the middle of the toxic texts.
+    some = lambda: "".join(chr(rng.randrange(0x4E00, 0x5000)) for _ in range(30))
+    made = [(i, some() + ("魑魅" if i % 3 == 0 else "") + some(), int(i % 3 == 0)) for i in range(150)]
+    frame = spark.createDataFrame(made, "doc_id long, text string, label int")
+    model = toxicity.fit(frame.where("doc_id < 100").withColumnRenamed("doc_id", "key"))
+    assert all((r.score >= 0.3) == (r.doc_id % 3 == 0) for r in toxicity.score(frame, model).collect())
+
+
 def test_many_close_vectors_are_not_copied_at_every_split(spark, monkeypatch):
     rng = np.random.default_rng(8)
     vectors = np.concatenate([1 + 0.08 * rng.standard_normal((300, 16)), rng.standard_normal((100, 16))])
