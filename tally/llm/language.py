@@ -78,11 +78,12 @@ class LanguageFilter:
             rates.append(filled ** len(PROBES))
         return cls(languages, slots, np.array(rates))
 
-    def rates(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each text and language, the corrected share of n-grams that the language contains."""
+    def rates(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each text and language, the corrected share of n-grams that the language contains; each text's n-grams."""
         grams, counts = _grams(data, offsets)
         first, second = _slots(grams)
-        n = np.maximum(row_sums(counts, offsets), 1)
+        n_grams = row_sums(counts, offsets)
+        n = np.maximum(n_grams, 1)
         shares = []
         for word in self.slots:
             found = word[first] & word[second]
@@ -90,7 +91,7 @@ class LanguageFilter:
             bits = min(np.iinfo(word.dtype).bits, len(self.languages) - len(shares))
             shares += [row_sums((found >> word.dtype.type(bit)) & 1, offsets) / n for bit in range(bits)]
         shares = np.array(shares).reshape(len(self.languages), -1).T
-        return np.clip((shares - self.false_rate) / (1 - self.false_rate), 0, 1)
+        return np.clip((shares - self.false_rate) / (1 - self.false_rate), 0, 1), n_grams
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,10 +127,10 @@ def fit(examples: DataFrame, docs_per_language: int = 400, grams_per_language: i
 
 
 def predict(docs: DataFrame, model: LanguageFilter, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, lang_pred, score, coverage`` per row of ``docs``.
+    """``id_col, lang_pred, score, coverage, n_grams`` per row of ``docs``.
 
     ``score`` is the best language's share of all languages' corrected rates, and ``coverage`` its
-    own rate: how much of the text it explains.  A text that is null, has no letter, or shares
+    own rate: how much of the text's ``n_grams`` it explains.  A text that is null, has no letter, or shares
     nothing with a learned language gives ``und`` with score and coverage 0; one with letters but
     shorter than an n-gram gives the first learned language with score 0.
     """
@@ -140,12 +141,12 @@ def predict(docs: DataFrame, model: LanguageFilter, id_col: str = "doc_id", text
             lettered = batch.column(2).fill_null(False).to_numpy(zero_copy_only=False)
             for first, last, data, offsets in pieces(batch.column(1)):
                 if model.languages:
-                    rates = model.rates(data, offsets)
+                    rates, n_grams = model.rates(data, offsets)
                     best = rates.argmax(axis=1)
                     cover = rates.max(axis=1)
                     score = cover / np.maximum(rates.sum(axis=1), 1e-12)
                 else:
-                    best, cover, score = (np.zeros(last - first, t) for t in (int, float, float))
+                    best, cover, score, n_grams = (np.zeros(last - first, t) for t in (int, float, float, int))
                 here = lettered[first:last]
                 best = np.where(here, best, len(model.languages))
                 columns = [
@@ -153,16 +154,21 @@ def predict(docs: DataFrame, model: LanguageFilter, id_col: str = "doc_id", text
                     pa.array(names[best], pa.string()),
                     pa.array(np.where(here, score, 0.0)),
                     pa.array(np.where(here, cover, 0.0)),
+                    pa.array(n_grams, pa.int64()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=[id_col, "lang_pred", "score", "coverage"])
+                yield pa.RecordBatch.from_arrays(columns, names=[id_col, "lang_pred", "score", "coverage", "n_grams"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(id_col, text_col, F.col(text_col).rlike(r"\p{L}").alias("lettered"))
-    return rows.mapInArrow(run, f"`{id_col}` {kind}, lang_pred string, score double, coverage double")
+    return rows.mapInArrow(run, f"`{id_col}` {kind}, lang_pred string, score double, coverage double, n_grams long")
 
 
-def keep_identified(docs: DataFrame, model: LanguageFilter, least_coverage: float = 0.2) -> DataFrame:
-    """``docs`` without those in no learned language: no letters, or too few known n-grams."""
+def keep_identified(docs: DataFrame, model: LanguageFilter, least_coverage: float = 0.2, least_grams: int = 10) -> DataFrame:
+    """``docs`` without those in no learned language: no letters, or too few known n-grams.
+
+    A text with letters but fewer than ``least_grams`` n-grams is too short to judge and stays.
+    """
     verdicts = predict(docs, model)
-    rejected = verdicts.where((F.col("lang_pred") == UNDETERMINED) | (F.col("coverage") < least_coverage))
+    unknown = (F.col("coverage") < least_coverage) & (F.col("n_grams") >= least_grams)
+    rejected = verdicts.where((F.col("lang_pred") == UNDETERMINED) | unknown)
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)

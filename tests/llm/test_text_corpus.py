@@ -228,6 +228,12 @@ def test_languages(spark, none):
     assert {r.lang_pred for r in language.predict(frame, unlearned).collect()} == {"und"}
 
 
+def test_texts_too_short_to_judge_stay(spark):
+    known = spark.createDataFrame([(1, "aa", "bato kelu miro " * 20)], "key long, lang string, text string")
+    docs = spark.createDataFrame([(1, "Re."), (2, "In. The."), (3, "strix plomb grunt " * 5), (4, "12.")], "doc_id long, text string")
+    assert {r.doc_id for r in language.keep_identified(docs, language.fit(known)).collect()} == {1, 2}
+
+
 def test_more_languages_than_bits_in_a_mask_word(spark):
     rng = random.Random(7)
     made = []
