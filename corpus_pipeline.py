@@ -38,7 +38,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Two sampled segmentations of each document into SentencePiece ids."""
+    """Two sampled segmentations of each document into SentencePiece ids, with the text they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return piece_sampling.sample_segmentations(docs, model, count=2)
 

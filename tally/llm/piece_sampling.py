@@ -262,12 +262,12 @@ def _ids(lattice: Lattice, vocabulary: Vocabulary, edges: np.ndarray) -> np.ndar
 
 
 def sample_segmentations(docs: DataFrame, model_path: str, count: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, sample, ids, log_prob, inclusion``: up to ``count`` distinct segmentations of each text.
+    """``id_col, sample, ids, log_prob, inclusion, text``: up to ``count`` distinct segmentations of each text.
 
     Samples come in falling order of perturbed probability and depend on the row's id only, not on
     its place.  ``inclusion`` is the chance that a segmentation of this probability is among the
     samples, given the best one left out; it is 1 when none is left out.  A null or empty text has
-    one segmentation, without pieces.  Every segmentation decodes to the model's normal form of the text.
+    one segmentation, without pieces.  ``text`` is decoded from ``ids``: the model's normal form of the text.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -289,11 +289,12 @@ def sample_segmentations(docs: DataFrame, model_path: str, count: int = 2, id_co
                     pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids).astype(np.int32))),
                     pa.array(logs, pa.float64()),
                     pa.array(inclusions, pa.float64()),
+                    pa.array((vocabulary.model.decode(x.tolist()) for x in ids), pa.string()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=[id_col, "sample", "ids", "log_prob", "inclusion"])
+                yield pa.RecordBatch.from_arrays(columns, names=[id_col, "sample", "ids", "log_prob", "inclusion", "text"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    fields = f"`{id_col}` {kind}, sample int, ids array<int>, log_prob double, inclusion double"
+    fields = f"`{id_col}` {kind}, sample int, ids array<int>, log_prob double, inclusion double, text string"
     return docs.select(id_col, text_col).mapInArrow(run, fields)
 
 

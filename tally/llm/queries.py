@@ -92,6 +92,6 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two distinct sampled segmentations of each document: a row for each."""
+    """Two distinct sampled segmentations of each document, and the text they decode to: a row for each."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return piece_sampling.sample_segmentations(read_table(spark, tables_dir, "documents"), model, count=2)

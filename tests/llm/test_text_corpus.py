@@ -214,6 +214,12 @@ def test_sampled_pieces(docs, none, rows):
     assert abs(sum(shares.values()) - 1) < 0.05
 
 
+def test_sampled_pieces_come_with_their_text(spark, scratch):
+    texts = ["One two", "", "three"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(os.path.join(scratch, "documents.parquet"))
+    assert {(r.doc_id, r.text) for r in queries.sampled_pieces(spark, scratch).collect()} == {(0, "One two"), (1, ""), (2, "three")}
+
+
 def test_languages(spark, none):
     rng = random.Random(3)
     kinds = {"aa": "bato kelu miro".split(), "bb": "strix plomb grunt".split()}
