@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import decontamination, html_text, language, line_dedup, piece_sampling, simhash, substring_dedup, token_codes, toxicity, vector_dedup
+from tally.llm import (
+    decontamination,
+    filter_audit,
+    html_text,
+    language,
+    lexical_search,
+    line_dedup,
+    piece_sampling,
+    simhash,
+    substring_dedup,
+    token_codes,
+    token_counts,
+    toxicity,
+    vector_dedup,
+)
 from tally.llm.tables import held_out
 from tally.plans.storage import fresh_dir
 from tally.sources.tables import read_table
@@ -95,3 +109,22 @@ def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two distinct sampled segmentations of each document, and the text they decode to: a row for each."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return piece_sampling.sample_segmentations(read_table(spark, tables_dir, "documents"), model, count=2)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's tokens under a byte-level tokenizer, and whether they exceed a context of 1,024."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = token_counts.count_tokens(read_table(spark, tables_dir, "documents"), tokenizer)
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that rank highest for each benchmark item."""
+    docs, items = (read_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
+    return lexical_search.search(docs, items, k=20)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, in all 120 orders."""
+    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    return filter_audit.audit(docs, labels, part_col="lang")
