@@ -272,12 +272,14 @@ def vocabulary(texts: DataFrame) -> DataFrame:
     over the text and one partial-aggregated shuffle; every dump-wide statistic can then be read
     from this table, which grows with the vocabulary rather than with the text.
     """
-    kinds = {"word": words_in("text"), "abbrev": abbreviations_in("text"), "name": capitalised_in("text")}
-    found = [
-        F.transform(listed, lambda t, kind=kind: F.struct(F.lit(kind).alias("kind"), t.alias("token")))
-        for kind, listed in kinds.items()
-    ]
-    return texts.select(F.inline(F.concat(*found))).groupBy("kind", "token").agg(F.count(F.lit(1)).alias("n"))
+
+    def tagged(kind: str, listed: Column) -> Column:
+        return F.transform(listed, lambda t: F.struct(F.lit(kind).alias("kind"), t.alias("token")))
+
+    found = F.concat(
+        tagged("word", words_in("text")), tagged("abbrev", abbreviations_in("text")), tagged("name", capitalised_in("text"))
+    )
+    return texts.select(F.inline(found)).groupBy("kind", "token").agg(F.count(F.lit(1)).alias("n"))
 
 
 def vocabulary_words(vocab: DataFrame) -> DataFrame:
