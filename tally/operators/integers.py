@@ -12,9 +12,10 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.plans.storage import cut_lineage
 from tally.sources.packed import block_distinct_values, block_histogram, block_stats, whole_file_list
 
 TOTAL_TYPE = "decimal(30,0)"
@@ -208,3 +209,22 @@ def value_histogram(blocks: DataFrame) -> DataFrame:
     return _whole_histogram(blocks, 0).select(
         (F.col("bucket") * F.lit(65_536)).alias("bucket_start"), F.col("n").cast("long").alias("n")
     )
+
+
+def sorted_runs(blocks: DataFrame) -> DataFrame:
+    """All values of the whole files in ascending order, as runs of equal values: ``start, value, n``.
+
+    ``start`` is the 0-based position of a run's first value.  Each block is reduced to its distinct
+    values first, and positions come from prefix sums: over the 65,536 possible high halves, then
+    within each of them.  No step depends on how often a value occurs.
+    """
+    keep = whole_file_list(blocks)
+    distinct = block_distinct_values(blocks.join(keep, "file_name", "left_semi"))
+    counts = distinct.groupBy("value").agg(F.sum("n").alias("n")).withColumn("high", F.shiftright("value", 16))
+    counts = cut_lineage(counts)
+    before = Window.orderBy("high").rowsBetween(Window.unboundedPreceding, -1)
+    highs = counts.groupBy("high").agg(F.sum("n").alias("total"))
+    highs = highs.select("high", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("first"))
+    within = Window.partitionBy("high").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    placed = counts.withColumn("earlier", F.coalesce(F.sum("n").over(within), F.lit(0))).join(F.broadcast(highs), "high")
+    return placed.select((F.col("first") + F.col("earlier")).alias("start"), "value", "n")

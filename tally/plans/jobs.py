@@ -257,6 +257,21 @@ def packed_read_job(spark: SparkSession, tables_dir: str, out: str | None = None
     return packed.read_u32_blocks(blocks)
 
 
+def packed_sort_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """All values of the whole packed files as one ascending sequence, written as packed files.
+
+    The files in ``<out>/sorted``, joined in order of their names, hold the whole sequence; files left
+    out for a partial last record are listed in ``<out>/rejected``.  Returns the sequence read back:
+    ``idx, value``.
+    """
+    base = _out(spark, out, "packed-sort")
+    blocks = read_table(spark, tables_dir, "packed_blocks").select("file_name", "block_offset", "payload")
+    packed.torn_files(blocks).write.mode("overwrite").parquet(os.path.join(base, "rejected"))
+    path = os.path.join(base, "sorted")
+    packed.write_sorted(integers.sorted_runs(blocks), path)
+    return packed.read_sorted(spark, path)
+
+
 # --- Trade archives --------------------------------------------------------------------------
 
 LEDGER = "_loaded_days"

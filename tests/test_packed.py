@@ -9,6 +9,7 @@ import pytest
 
 from helpers import spark_rows
 from tally.operators import integers
+from tally.plans import jobs, packed_reports
 from tally.sources import packed
 
 BLOCK_SCHEMA = "file_name string, block_offset bigint, payload binary"
@@ -156,3 +157,50 @@ def test_approx_distinct_from_blocks(spark):
     assert abs(row.approx_distinct - d) <= 0.05 * d
     empty = integers.approx_distinct_blocks(blocks_of(spark, {"e": b""})).first()
     assert (empty.n_values, empty.approx_distinct) == (0, 0)
+
+
+def packed_table(spark, folder: str, files: dict[str, bytes]) -> str:
+    blocks_of(spark, files).write.parquet(os.path.join(folder, "packed_blocks.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("file_records", [7, 1000, packed.SORTED_FILE_RECORDS])
+def test_sorted_files_hold_every_value_in_order(spark, scratch, monkeypatch, file_records):
+    """One value fills a third of the records; files and blocks end inside its run."""
+    monkeypatch.setattr(packed, "SORTED_BLOCK_RECORDS", 5)
+    rng = np.random.default_rng(9)
+    values = np.concatenate([rng.integers(0, 2**32, 900), rng.integers(0, 50, 300), np.full(600, 70_000), [0, 2**32 - 1]])
+    rng.shuffle(values)
+    data = values.astype(">u4").tobytes()
+    files = {"a/x": data[:4000], "b": data[4000:], "torn": b"\0\0\0\1\7", "empty": b""}
+    out = os.path.join(scratch, "sorted")
+    packed.write_sorted(integers.sorted_runs(blocks_of(spark, files, 512)), out, file_records=file_records)
+    got = packed.read_sorted(spark, out, file_records=file_records).orderBy("idx").collect()
+    assert [tuple(r) for r in got] == list(enumerate(np.sort(values).tolist()))
+    names = sorted(f for f in os.listdir(out) if not f.startswith("_"))
+    joined = b"".join(open(os.path.join(out, f), "rb").read() for f in names)
+    assert joined == np.sort(values).astype(">u4").tobytes()
+
+
+def test_sort_job_reports_torn_files(spark, scratch):
+    tables = packed_table(spark, scratch, {"a": SAMPLE, "torn": b"\0\0\0\1\7"})
+    out = os.path.join(scratch, "out")
+    got = jobs.packed_sort_job(spark, tables, out)
+    assert spark_rows(got) == [(0, 1), (1, 256), (2, 2147483648), (3, 4294967295)]
+    assert [r.file_name for r in spark.read.parquet(os.path.join(out, "rejected")).collect()] == ["torn"]
+
+
+def test_tables_without_values_give_no_rows(spark, scratch):
+    for name, files in {"empty": {"a": b"", "b/c": b""}, "torn": {"a": b"\1"}}.items():
+        tables = packed_table(spark, os.path.join(scratch, name), files)
+        assert jobs.packed_sort_job(spark, tables).collect() == []
+        assert packed_reports.rewritten_records(spark, tables).collect() == []
+
+
+def test_rewriting_keeps_empty_files(spark, scratch):
+    out = os.path.join(scratch, "out")
+    packed.write_blocks(blocks_of(spark, {"a/x": SAMPLE, "empty": b""}, 8), out)
+    assert open(os.path.join(out, "a/x"), "rb").read() == SAMPLE
+    assert os.path.getsize(os.path.join(out, "empty")) == 0
+    with pytest.raises(ValueError, match="mounted"):
+        packed.write_blocks(blocks_of(spark, {"a": SAMPLE}), "s3a://bucket/folder")
