@@ -57,10 +57,13 @@ def write_partitioned(
     )
 
 
-def read_partitioned(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A partitioned trade folder read back with the partition columns first, as stored."""
-    df = spark.read.parquet(path)
-    return df.select(*columns)
+def read_partitioned(written: DataFrame, path: str) -> DataFrame:
+    """The folder ``path`` read back with the columns and types of the table ``written`` to it.
+
+    Folder names alone don't tell the symbol ``007`` from a number, and an empty table has no files
+    to learn columns from.
+    """
+    return written.sparkSession.read.schema(written.schema).parquet(path).select(written.columns)
 
 
 # --- Article dump ----------------------------------------------------------------------------
@@ -144,7 +147,7 @@ def trades_daily_write(spark: SparkSession, tables_dir: str, out: str | None = N
     path = _out(spark, out, "trades-daily")
     stored = trades.canonical_trades(read_table(spark, tables_dir, "spot_trades"))
     write_partitioned(stored, path)
-    return read_partitioned(spark, path, trades.TRADE_COLUMNS)
+    return read_partitioned(stored, path)
 
 
 def trades_dedup_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -152,7 +155,7 @@ def trades_dedup_job(spark: SparkSession, tables_dir: str, out: str | None = Non
     path = _out(spark, out, "trades-dedup")
     deduped = trades.dedup_trades(read_table(spark, tables_dir, "spot_trades"))
     write_partitioned(deduped, path, whole=True)
-    return read_partitioned(spark, path, trades.TRADE_COLUMNS)
+    return read_partitioned(deduped, path)
 
 
 def trades_validate_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

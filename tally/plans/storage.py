@@ -63,6 +63,27 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
 
 
+COMMITTED = "_COMMITTED"
+
+
+def new_version(spark: SparkSession, base: str) -> str:
+    """A new folder under ``base`` for the next version of a set of tables, unseen until published."""
+    numbers = [int(name.split("-")[1]) for name in list_names(spark, base) if name.startswith("version-")]
+    return os.path.join(base, f"version-{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}")
+
+
+def publish(spark: SparkSession, version: str) -> None:
+    """Make all tables in the folder ``version`` current at once: one marker file decides."""
+    fs, marker = _fs(spark, os.path.join(version, COMMITTED))
+    fs.create(marker, False).close()
+
+
+def current_version(spark: SparkSession, base: str) -> str | None:
+    """The newest published version under ``base``, if any."""
+    versions = sorted((os.path.join(base, n) for n in list_names(spark, base) if n.startswith("version-")), reverse=True)
+    return next((v for v in versions if path_exists(spark, os.path.join(v, COMMITTED))), None)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's shared checkpoint folder and return it (eager).
 

@@ -212,7 +212,7 @@ def parse_trade_line(line: Column | str) -> tuple[list[Column], Column]:
     """Typed trade fields of a CSV line by position, and whether the line is a valid row.
 
     A field that is missing or does not parse is null.  The row is valid when it has exactly
-    seven fields and each parses: integers for ``trade_id`` and ``timestamp``, numbers for the
+    seven fields and each parses: integers for ``trade_id`` and ``timestamp``, finite numbers for the
     prices and quantities, ``True``/``False`` in any case for the flags.  A header line is not
     valid.
     """
@@ -226,7 +226,8 @@ def parse_trade_line(line: Column | str) -> tuple[list[Column], Column]:
             value = F.when(_is_bool(raw), F.lower(raw) == "true")
             checks.append(_is_bool(raw))
         else:
-            value = F.when(raw.rlike(PLAIN_NUMBER), raw.try_cast(kind))
+            number = raw.try_cast(kind)
+            value = F.when(raw.rlike(PLAIN_NUMBER) & (F.abs(number) < float("inf")), number)
             checks.append(value.isNotNull())
         typed.append(value.alias(name))
     valid = checks[0]
