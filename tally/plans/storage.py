@@ -93,3 +93,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not df.sparkSession.sparkContext.getCheckpointDir():
         df.sparkSession.sparkContext.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def stored_copy(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet under :func:`shared_dir` and read back.
+
+    For large intermediate tables that several later steps read: they are computed once.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.operators import bars, trades
+from tally.operators import bars, trades, valuation
 from tally.sources.tables import read_table, read_trades
 
 CALENDAR_START = "2025-03-03"
@@ -48,6 +48,11 @@ def minute_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trades.tag_buckets(_spot(spark, tables_dir), 60_000)
 
 
+def turnover_in_zorv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily turnover of every pair in ZORV, each trade at the rate of its moment."""
+    return valuation.daily_turnover(_spot(spark, tables_dir), _pairs(spark, tables_dir), "ZORV")
+
+
 _CANDLE_INPUT = ["symbol", "trade_id", "price", "quantity", "timestamp"]
 _BAR_INPUT = ["symbol", "trade_id", "price", "quantity", "quote_qty", "timestamp", "is_buyer_maker"]
 
@@ -331,3 +336,24 @@ SELECT symbol, trade_date, trade_id, price, quantity, quote_qty, "timestamp", is
        is_best_match
 FROM spot_trades
 """
+
+TURNOVER_SQL = """
+WITH t AS (SELECT DISTINCT upper(symbol) AS symbol, trade_id, price, quantity, timestamp FROM spot_trades),
+quoted AS (
+  SELECT t.*, p.quote_asset AS q,
+         (SELECT count(*) FROM symbol_pairs s WHERE s.symbol = p.quote_asset || 'ZORV') AS direct
+  FROM t JOIN symbol_pairs p ON p.symbol = t.symbol
+),
+rates AS (
+  SELECT symbol, timestamp, max_by(price, trade_id) AS rate FROM t WHERE price > 0 GROUP BY ALL
+),
+priced AS (
+  SELECT a.symbol, a.timestamp, a.price * a.quantity AS amount,
+         CASE WHEN q = 'ZORV' THEN 1 WHEN direct > 0 THEN r.rate ELSE 1 / r.rate END AS rate
+  FROM (SELECT *, CASE WHEN direct > 0 THEN q || 'ZORV' ELSE 'ZORV' || q END AS via FROM quoted) a
+  ASOF LEFT JOIN rates r ON a.via = r.symbol AND a.timestamp >= r.timestamp
+)
+SELECT symbol, CAST(epoch_ms(timestamp) AS DATE) AS day, count(*) AS num_trades,
+       count(*) FILTER (rate IS NULL) AS num_unpriced, sum(amount * rate) AS turnover
+FROM priced GROUP BY ALL
+"""
