@@ -12,10 +12,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import assert_rows_close, spark_rows
+from helpers import assert_rows_close, rows_of, spark_rows
 from tally.operators import articles, bars, integers, trades
 from tally.plans import text_reports
 from tally.streaming import articles as article_streams
+from tally.streaming import bursts
 from tally.streaming import packed as packed_streams
 from tally.streaming import trades as trade_streams
 
@@ -74,6 +75,45 @@ def test_trade_streams_keep_trades_of_any_age(spark, sf0001, scratch, files_per_
     assert_rows_close(spark_rows(got), spark_rows(want))
 
 
+def plain_bursts(rows, gap: int, least: int) -> list[tuple]:
+    """Bursts of ``(symbol, trade_id, timestamp, price, quantity)`` rows, pair by pair in time order."""
+    by_symbol = {}
+    for symbol, trade_id, *rest in rows:
+        by_symbol.setdefault(symbol.upper(), {})[trade_id] = rest
+    found = []
+    for symbol, trades_ in by_symbol.items():
+        run = []
+        for row in [*sorted(trades_.values()), [float("inf"), 0, 0]]:
+            if run and row[0] - run[-1][0] >= gap:
+                if len(run) >= least:
+                    prices = [p for _, p, _ in run]
+                    found.append((symbol, run[0][0], run[-1][0], len(run), sum(q for *_, q in run), min(prices), max(prices)))
+                run = []
+            run.append(row)
+    return found
+
+
+def test_bursts_equal_a_plain_version_in_any_order(spark, sf001, scratch):
+    """Made-up trades around the turn of two hours, and real ones, arriving in random order with a restart."""
+    raw = spark.read.parquet(f"{sf001}/spot_trades.parquet")
+    first = raw.limit(1).drop("symbol", "trade_id", "timestamp").crossJoin(spark.range(1))
+    hour = 1_740_963_600_000
+    made = [(s, i, hour + t) for s, step in (("edge", 700), ("EDGE2", 999), ("gap", 1000), ("Calm", 60_000)) for i, t in enumerate(range(-8000, 9000, step))]
+    made += [("day", i, hour + i * 900) for i in range(9000)]
+    extra = spark.createDataFrame(made, "symbol string, trade_id long, timestamp long").withColumn("id", F.lit(0).cast("long"))
+    rows = raw.unionByName(extra.join(first, "id").select(raw.columns)).withColumn("part", F.crc32(F.concat("trade_id", "symbol")) % 6)
+    rows = rows.cache()
+    table, out = os.path.join(scratch, "tables", "spot_trades.parquet"), os.path.join(scratch, "out")
+    parts = [rows.where(F.col("part") == i).drop("part") for i in range(6)]
+    write_parts(spark, table, parts[:3])
+    bursts.trade_bursts_stream(spark, os.path.dirname(table), out, max_files_per_trigger=2)
+    write_parts(spark, table, [*parts[3:], parts[1]])
+    got = bursts.trade_bursts_stream(spark, os.path.dirname(table), out, max_files_per_trigger=2)
+    want = plain_bursts([tuple(r) for r in rows.select("symbol", "trade_id", "timestamp", "price", "quantity").collect()], 1000, 10)
+    assert len({w[0] for w in want}) > 3
+    assert_rows_close(spark_rows(got), rows_of(want))
+
+
 def test_packed_stream(spark, sf001, scratch):
     blocks = spark.read.parquet(f"{sf001}/packed_blocks.parquet")
     table = os.path.join(scratch, "tables", "packed_blocks.parquet")
