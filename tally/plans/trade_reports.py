@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.operators import bars, trades, valuation
+from tally.operators import bars, markets, trades, valuation
 from tally.sources.tables import read_table, read_trades
 
 CALENDAR_START = "2025-03-03"
@@ -53,6 +53,16 @@ def turnover_in_zorv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valuation.daily_turnover(_spot(spark, tables_dir), _pairs(spark, tables_dir), "ZORV")
 
 
+def return_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely the hourly returns of every two pairs move together."""
+    return markets.return_correlation(_spot(spark, tables_dir))
+
+
+def volume_regimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pair's periods of steady hourly volume."""
+    return markets.volume_regimes(_spot(spark, tables_dir))
+
+
 _CANDLE_INPUT = ["symbol", "trade_id", "price", "quantity", "timestamp"]
 _BAR_INPUT = ["symbol", "trade_id", "price", "quantity", "quote_qty", "timestamp", "is_buyer_maker"]
 
@@ -357,3 +367,26 @@ SELECT symbol, CAST(epoch_ms(timestamp) AS DATE) AS day, count(*) AS num_trades,
        count(*) FILTER (rate IS NULL) AS num_unpriced, sum(amount * rate) AS turnover
 FROM priced GROUP BY ALL
 """
+
+RETURN_CORRELATION_SQL = """
+WITH p AS (
+  SELECT upper(symbol) AS symbol, timestamp // 3600000 AS hour, max_by(price, trade_id) AS price
+  FROM spot_trades GROUP BY ALL
+),
+grid AS (
+  SELECT s.symbol, h.hour FROM (SELECT DISTINCT symbol FROM p) s,
+    (SELECT unnest(range(min(hour), max(hour) + 1)) AS hour FROM p) h
+),
+filled AS (
+  SELECT g.symbol, g.hour, p.price FROM grid g ASOF LEFT JOIN p ON g.symbol = p.symbol AND g.hour >= p.hour
+),
+r AS (
+  SELECT a.symbol, a.hour, CASE WHEN a.price > 0 AND b.price > 0 THEN ln(a.price / b.price) END AS change
+  FROM filled a JOIN filled b ON a.symbol = b.symbol AND a.hour = b.hour + 1
+)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n_hours,
+       CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change) THEN corr(a.change, b.change) END AS correlation
+FROM r a JOIN r b ON a.hour = b.hour AND a.symbol < b.symbol
+WHERE a.change IS NOT NULL AND b.change IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2
+"""
