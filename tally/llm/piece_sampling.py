@@ -58,6 +58,11 @@ class Vocabulary:
         self.logs = np.full(m.vocab_size(), -2 * np.log(m.vocab_size()))
         self.logs[ids] = -np.log(2 - np.array([m.get_score(i) for i in ids]))
         self.bytes = {m.id_to_piece(i): i for i in every if m.is_byte(i)}
+        # What each piece stands for, as UTF-8: one after another, with their places.
+        surfaces = [bytes([int(p[3:5], 16)]) if p in self.bytes else p.replace("▁", " ").encode() for p in map(m.id_to_piece, every)]
+        self.surfaces = np.frombuffer(b"".join(surfaces), np.uint8)
+        self.surface_sizes = np.array([len(x) for x in surfaces])
+        self.surface_starts = np.cumsum(self.surface_sizes) - self.surface_sizes
         # The byte pieces of ASCII characters; -2 for what takes several, or the unknown piece.
         self.single = np.array([self.bytes.get(f"<0x{b:02X}>", -2) for b in range(128)] + [-2], np.int32)
 
@@ -77,6 +82,14 @@ class Vocabulary:
         found[maybe[hit]] = self.ids[at[hit]]
         return found
 
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of ``ids``, as the model decodes them."""
+        if not self.bytes or not len(ids) or self.surfaces[self.surface_starts[ids[0]]] != 32:
+            return self.model.decode(ids.tolist())
+        first, sizes = self.surface_starts[ids], self.surface_sizes[ids]
+        before = np.cumsum(sizes) - sizes
+        return self.surfaces[np.repeat(first - before, sizes) + np.arange(sizes.sum())][1:].tobytes().decode()
+
     def spell(self, character: str) -> list[int]:
         """The byte pieces of a character, or the unknown piece where the model has none."""
         if not self.bytes:
@@ -200,8 +213,11 @@ class Search:
         path = int(np.argmax(tops))
         return tops[path], path, int(self.paths[path]["values"].argmax()) if tops[path] > -np.inf else 0
 
-    def expand(self, value: float, path: int, number: int) -> None:
-        """Adds the best segmentation of a set, and puts back the set without it."""
+    def branch(self, value: float, path: int, number: int) -> np.ndarray:
+        """Picks the way to the best segmentation of a set, and puts back the set without that way.
+
+        Returns the nodes from which it goes on at random; :meth:`join` takes the ways found from there.
+        """
         lattice, source, sample = self.lattice, self.paths[path], 2 * len(self.paths)
         step = source["at"][number]
         walker, taken = source["walkers"][step], source["edges"][step]
@@ -218,10 +234,13 @@ class Search:
             phi = source["before"][step] + np.logaddexp.reduce(left)
             source["values"][number] = -np.logaddexp(-value, np.log(-np.log(self.draw(sample + 1))) - phi)
         # On from there: the rest of this unit, then all later units afresh.
-        starts = np.append(lattice.end[edge], self.units[walker + 1 :])
-        walkers, edges = lattice.walk(starts, np.repeat(self.seed, len(starts)), np.arange(walker, len(self.units)), sample)
-        walkers = np.concatenate([source["walkers"][:step], [walker], walkers + walker])
-        self.add(value, walkers, np.concatenate([source["edges"][:step], [edge], edges]), kept=step + 1)
+        self.pending = value, int(walker), np.append(source["walkers"][:step], walker), np.append(source["edges"][:step], edge)
+        return np.append(lattice.end[edge], self.units[walker + 1 :])
+
+    def join(self, walkers: np.ndarray, edges: np.ndarray) -> None:
+        """Adds the segmentation begun by :meth:`branch`, with random ways from its nodes."""
+        value, walker, known, taken = self.pending
+        self.add(value, np.concatenate([known, walkers + walker]), np.concatenate([taken, edges]), kept=len(known))
 
 
 def sample_texts(texts: list[str | None], seeds: list[int], count: int, vocabulary: Vocabulary) -> Iterator[tuple]:
@@ -238,13 +257,26 @@ def sample_texts(texts: list[str | None], seeds: list[int], count: int, vocabula
     places = np.arange(len(first_nodes)) - np.repeat(edges[:-1], lengths)
     walkers, taken = lattice.walk(first_nodes, np.repeat(np.array(seeds, np.uint64), lengths), places, 0)
     bounds = np.searchsorted(walkers, edges)
-    for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-        search = Search(lattice, first_nodes[edges[i] : edges[i + 1]], seeds[i])
-        search.add(-np.log(-np.log(search.draw(0))), walkers[a:b] - edges[i], taken[a:b], kept=0)
-        value, path, number = search.best()
-        while len(search.paths) < count and value > -np.inf:
-            search.expand(value, path, number)
-            value, path, number = search.best()
+    searches = [Search(lattice, first_nodes[edges[i] : edges[i + 1]], seed) for i, seed in enumerate(seeds)]
+    for i, search in enumerate(searches):
+        part = slice(bounds[i], bounds[i + 1])
+        search.add(-np.log(-np.log(search.draw(0))), walkers[part] - edges[i], taken[part], kept=0)
+    # Each round adds a segmentation to every text that has another one; all their random ways are found at once.
+    for drawn in range(1, count):
+        going = [(search, *best) for search in searches if (best := search.best())[0] > -np.inf and len(search.paths) == drawn]
+        if not going:
+            break
+        starts = [search.branch(*best) for search, *best in going]
+        sizes = np.array([len(s) for s in starts])
+        firsts = np.cumsum(sizes) - sizes
+        places = np.arange(sizes.sum()) - np.repeat(firsts - [search.pending[1] for search, *_ in going], sizes)
+        own = np.repeat(np.concatenate([search.seed for search, *_ in going]), sizes)
+        walkers, taken = lattice.walk(np.concatenate(starts), own, places, 2 * drawn)
+        bounds = np.searchsorted(walkers, np.append(firsts, sizes.sum()))
+        for (search, *_), first, a, b in zip(going, firsts, bounds[:-1], bounds[1:], strict=True):
+            search.join(walkers[a:b] - first, taken[a:b])
+    for i, search in enumerate(searches):
+        value = search.best()[0]
         for sample, found in enumerate(search.paths):
             # The chance that a path of this probability beats the best one left out.
             inclusion = -np.expm1(-np.exp(min(found["log"] - value, 700.0)))
@@ -289,7 +321,7 @@ def sample_segmentations(docs: DataFrame, model_path: str, count: int = 2, id_co
                     pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids).astype(np.int32))),
                     pa.array(logs, pa.float64()),
                     pa.array(inclusions, pa.float64()),
-                    pa.array((vocabulary.model.decode(x.tolist()) for x in ids), pa.string()),
+                    pa.array(map(vocabulary.decode, ids), pa.string()),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=[id_col, "sample", "ids", "log_prob", "inclusion", "text"])
 
