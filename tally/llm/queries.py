@@ -34,10 +34,9 @@ from tally.sources.tables import read_table
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's toxicity score, learned from the labelled documents that aren't held out."""
     docs = read_table(spark, tables_dir, "documents")
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    labels = labels.where(~held_out(F.col("doc_id")))
-    examples = docs.select("doc_id", "text").join(labels, "doc_id").withColumnRenamed("doc_id", "key")
-    scored = toxicity.score(docs, toxicity.fit(examples))
+    labels = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")))
+    labels = labels.select(F.col("doc_id").alias("key"), F.col("toxic").alias("label"))
+    scored = toxicity.score(docs, toxicity.fit(docs.select(F.col("doc_id").alias("key"), "text"), labels))
     predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted, "evidence")
 

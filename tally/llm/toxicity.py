@@ -1,6 +1,6 @@
 """Toxicity scores from the nearest labelled examples, with the examples as evidence.
 
-Texts are TF-IDF vectors over telling terms: word beginnings whose presence depends on the label.
+Texts are TF-IDF vectors over telling terms: words and word beginnings whose presence depends on the label.
 The labelled examples sit in an inverted index cut into blocks; a block's largest weight per term
 bounds every cosine in it, so blocks that can't hold a nearer example are skipped and the result is
 exact.  Neighbours vote with their cosine as weight, and a monotone curve fitted on the examples
@@ -17,11 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.llm.tables import stored
 from tally.llm.textbytes import pieces
 
-# A term is the first bytes of a lower-cased word, the blank after it included.  Scripts without blanks
+# A term is a whole lower-cased word, or its first bytes, the blank after it included.  Scripts without blanks
 # have terms at every character: each one in a run of two or more non-ASCII characters starts a word.
-TERM_BYTES = (4, 5, 6, 7, 8)
+TERM_BYTES = (4, 5, 6, 7)
+HASH_BASE = 0x9E3779B97F4A7C15
+# Marks the terms that are whole words: a hash of all bytes above the first four.
+WHOLE = np.uint64(1 << 63)
 BLOCK_EXAMPLES = 64
 # Blocks read first; each further step reads four times as many of those that may hold a nearer one.
 FIRST_BLOCKS = 4
@@ -50,8 +54,26 @@ def _run_starts(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.concatenate([wide[leads & long[run]], ends[ends < len(data)]])
 
 
-def word_heads(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and the first eight bytes, packed, of every word."""
+def _powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the power of 0 up to ``n``, modulo 2^64."""
+    powers = np.full(n + 1, base, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers)
+
+
+def _word_hashes(folded: np.ndarray, letters: np.ndarray, starts: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """A hash of the letters from each start up to the next blank or text edge, wherever the word stands."""
+    n = len(letters)
+    stops = np.flatnonzero(~letters)
+    stops = np.unique(np.concatenate([stops, edges, [n]]))
+    ends = stops[np.searchsorted(stops, starts, side="right")]
+    sums = np.concatenate([[np.uint64(0)], np.cumsum((folded[:n].astype(np.uint64) + np.uint64(1)) * _powers(HASH_BASE, n)[:n])])
+    # Dividing by the power at the start makes the hash independent of it.
+    return (sums[ends] - sums[starts]) * _powers(pow(HASH_BASE, -1, 1 << 64), n)[starts]
+
+
+def word_heads(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text number, the first eight bytes, packed, and the whole-word term of every word."""
     folded = np.concatenate([_FOLD[data], np.full(8, 32, np.uint8)])
     letters = folded[:-8] != 32
     starts = letters.copy()
@@ -70,11 +92,13 @@ def word_heads(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
         byte = np.where(alive & (at + i < ends), folded[at + i], 32)
         heads |= np.where(alive, byte, 0).astype(np.uint64) << np.uint64(8 * i)
         alive &= byte != 32
-    return rows, heads
+    wholes = (_word_hashes(folded, letters, at, edges) & ~np.uint64(0xFFFFFFFF)) | (heads & np.uint64(0xFFFFFFFF)) | WHOLE
+    return rows, heads, wholes
 
 
-def _terms(heads: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each term length, the words that are long enough and their terms."""
+def _terms(heads: np.ndarray, wholes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For whole words and each length of beginnings, the words that are long enough and their terms."""
+    yield np.arange(len(wholes)), wholes
     for size in TERM_BYTES:
         long_enough = np.flatnonzero(heads >> np.uint64(8 * (size - 1)))
         yield long_enough, heads[long_enough] & np.uint64((1 << (8 * size)) - 1)
@@ -85,8 +109,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         labels = batch.column(0).to_numpy()
         for first, last, data, offsets in pieces(batch.column(1)):
-            rows, heads = word_heads(data, offsets)
-            for which, terms in _terms(heads):
+            rows, heads, wholes = word_heads(data, offsets)
+            for which, terms in _terms(heads, wholes):
                 values, at = np.unique(terms, return_inverse=True)
                 at, row = np.divmod(np.unique(at * (last - first) + rows[which]), last - first)
                 toxic = np.bincount(at, labels[first:last][row], len(values)).astype(np.int64)
@@ -121,11 +145,11 @@ class Vocabulary:
         return ((heads & np.uint64(0xFFFFFFFF)) * np.uint64(2654435761) >> np.uint64(16)) & np.uint64(0xFFFF)
 
     def vectors(self, data: np.ndarray, offsets: np.ndarray) -> Vectors:
-        rows, heads = word_heads(data, offsets)
+        rows, heads, wholes = word_heads(data, offsets)
         maybe = self.possible[self._spot(heads)]
-        rows, heads = rows[maybe], heads[maybe]
+        rows, heads, wholes = rows[maybe], heads[maybe], wholes[maybe]
         found = [np.zeros(0, np.int64)]
-        for which, terms in _terms(heads):
+        for which, terms in _terms(heads, wholes):
             at = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
             hit = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
             found.append(rows[which][hit] * max(len(self.terms), 1) + at[hit])
@@ -225,27 +249,29 @@ class ToxicityModel:
 
 
 def fit(
-    examples: DataFrame, per_label: int = 3000, neighbours: int = 15, max_terms: int = 4096, least_chi2: float = 25.0
+    texts: DataFrame, labels: DataFrame, per_label: int = 3000, neighbours: int = 15, least_chi2: float = 40.0
 ) -> ToxicityModel:
-    """A model learned from ``examples(key, text, label)``, ``label`` being 1 for toxic and 0 for not.
+    """A model learned from ``texts(key, text)`` and ``labels(key, label)``, 1 for toxic and 0 for not.
 
     At most ``per_label`` rows of each label are used, picked by a hash of ``key``; scores are
     corrected for each label's share of all usable rows.  A term is telling when the chi-squared
-    statistic of its presence against the label reaches ``least_chi2``; the ``max_terms`` strongest
-    are kept.  Rows with a null text or another label teach nothing.  Without any usable row, or
-    without a telling term, every text gets the share of toxic examples (0 without examples).
+    statistic of its presence against the label reaches ``least_chi2``.  Rows with a null text or
+    another label teach nothing.  Without any usable row, or without a telling term, every text gets
+    the share of toxic examples (0 without examples).
+
+    Keys are chosen before any text is read, and those few thousand are looked up in ``texts``.
     """
-    usable = examples.where("text is not null and label in (0, 1)").withColumn("label", F.col("label").cast("int"))
+    labels = labels.where("label in (0, 1)").select("key", F.col("label").cast("int").alias("label"))
+    usable = stored(texts.where("text is not null").select("key").join(labels, "key"), "labelled-keys")
     sizes = {r.label: r.n for r in usable.groupBy("label").agg(F.count("*").alias("n")).collect()}
     # Only keys with the smallest hashes are ranked: about twice as many as are used, at any size.
     place = F.xxhash64("key") / F.lit(2.0**64) + 0.5
     shares = [F.when(F.col("label") == k, 2 * per_label / n) for k, n in sizes.items()]
     order = Window.partitionBy("label").orderBy(F.xxhash64("key"), "key")
-    chosen = usable.select("key", "label").where(place <= F.coalesce(*shares, F.lit(0.0)))
-    chosen = chosen.withColumn("place", F.row_number().over(order))
-    chosen = chosen.where(F.col("place") <= per_label).select("key", "label")
+    chosen = usable.where(place <= F.coalesce(*shares, F.lit(0.0))).withColumn("place", F.row_number().over(order))
+    chosen = stored(chosen.where(F.col("place") <= per_label).select("key", "label"), "example-keys")
     drawn = {k: min(n, per_label) for k, n in sizes.items()}
-    sample = usable.join(F.broadcast(chosen), ["key", "label"], "left_semi").select("label", "text", "key")
+    sample = stored(texts.join(F.broadcast(chosen), "key").select("label", "text", "key"), "examples")
 
     toxic, clean = drawn.get(1, 0), drawn.get(0, 0)
     counts = sample.select("label", "text").mapInArrow(_count_terms, "term long, toxic long, clean long")
@@ -255,7 +281,7 @@ def fit(
         f"{total}D * pow(t * {clean}D - c * {toxic}D, 2) / ({max(toxic, 1)}D * {max(clean, 1)}D * (t + c) * greatest({total} - t - c, 1))"
     )
     telling = counts.where("t + c >= 3").withColumn("chi2", chi2).where(F.col("chi2") >= least_chi2)
-    kept = telling.orderBy(F.desc("chi2"), "term").limit(max_terms).toPandas()
+    kept = telling.toPandas()
     terms = kept["term"].to_numpy(np.int64).view(np.uint64)
     found_in = (kept["t"] + kept["c"]).to_numpy(float)
     order = np.argsort(terms)
