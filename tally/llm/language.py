@@ -12,7 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.llm.textbytes import pieces, row_sums
@@ -90,7 +91,7 @@ class LanguageFilter:
             found[~counts] = 0
             bits = min(np.iinfo(word.dtype).bits, len(self.languages) - len(shares))
             shares += [row_sums((found >> word.dtype.type(bit)) & 1, offsets) / n for bit in range(bits)]
-        shares = np.array(shares).reshape(len(self.languages), -1).T
+        shares = np.array(shares).reshape(len(self.languages), len(n)).T
         return np.clip((shares - self.false_rate) / (1 - self.false_rate), 0, 1), n_grams
 
 
@@ -126,49 +127,62 @@ def fit(examples: DataFrame, docs_per_language: int = 400, grams_per_language: i
     return LanguageFilter.build({k: g.to_numpy(np.int64).view(np.uint64) for k, g in rows.groupby("lang")["gram"]})
 
 
+def _judge(model: LanguageFilter, texts: pa.Array, lettered: pa.Array) -> Iterator[tuple[int, int, np.ndarray, ...]]:
+    """``(first, last, language number, score, coverage, n_grams)`` for runs of rows; the number after all languages is ``und``."""
+    here = lettered.fill_null(False).to_numpy(zero_copy_only=False)
+    for first, last, data, offsets in pieces(texts):
+        rates, n_grams = model.rates(data, offsets)
+        rates = np.column_stack([rates, np.zeros(last - first)]) if not model.languages else rates
+        cover = np.where(here[first:last], rates.max(axis=1), 0.0)
+        best = np.where(here[first:last], rates.argmax(axis=1), len(model.languages))
+        yield first, last, best, cover / np.maximum(rates.sum(axis=1), 1e-12), cover, n_grams
+
+
+def _lettered(text_col: str) -> Column:
+    return F.col(text_col).rlike(r"\p{L}")
+
+
 def predict(docs: DataFrame, model: LanguageFilter, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, lang_pred, score, coverage, n_grams`` per row of ``docs``.
 
     ``score`` is the best language's share of all languages' corrected rates, and ``coverage`` its
-    own rate: how much of the text's ``n_grams`` it explains.  A text that is null, has no letter, or shares
-    nothing with a learned language gives ``und`` with score and coverage 0; one with letters but
-    shorter than an n-gram gives the first learned language with score 0.
+    own rate: how much of the text's ``n_grams`` it explains.  A text that is null or has no letter gives
+    ``und`` with score and coverage 0; one with letters that shares nothing with a learned language
+    gives the first of them with score 0, and ``und`` if none was learned.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNDETERMINED], object)
         for batch in batches:
-            lettered = batch.column(2).fill_null(False).to_numpy(zero_copy_only=False)
-            for first, last, data, offsets in pieces(batch.column(1)):
-                if model.languages:
-                    rates, n_grams = model.rates(data, offsets)
-                    best = rates.argmax(axis=1)
-                    cover = rates.max(axis=1)
-                    score = cover / np.maximum(rates.sum(axis=1), 1e-12)
-                else:
-                    best, cover, score, n_grams = (np.zeros(last - first, t) for t in (int, float, float, int))
-                here = lettered[first:last]
-                best = np.where(here, best, len(model.languages))
-                columns = [
-                    batch.column(0).slice(first, last - first),
-                    pa.array(names[best], pa.string()),
-                    pa.array(np.where(here, score, 0.0)),
-                    pa.array(np.where(here, cover, 0.0)),
-                    pa.array(n_grams, pa.int64()),
-                ]
+            for first, last, best, score, cover, n_grams in _judge(model, batch.column(1), batch.column(2)):
+                found = [pa.array(names[best], pa.string()), pa.array(score), pa.array(cover), pa.array(n_grams, pa.int64())]
+                columns = [batch.column(0).slice(first, last - first), *found]
                 yield pa.RecordBatch.from_arrays(columns, names=[id_col, "lang_pred", "score", "coverage", "n_grams"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(id_col, text_col, F.col(text_col).rlike(r"\p{L}").alias("lettered"))
+    rows = docs.select(id_col, text_col, _lettered(text_col))
     return rows.mapInArrow(run, f"`{id_col}` {kind}, lang_pred string, score double, coverage double, n_grams long")
 
 
-def keep_identified(docs: DataFrame, model: LanguageFilter, least_coverage: float = 0.2, least_grams: int = 10) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageFilter, least_coverage: float = 0.2, least_grams: int = 10, text_col: str = "text"
+) -> DataFrame:
     """``docs`` without those in no learned language: no letters, or too few known n-grams.
 
-    A text with letters but fewer than ``least_grams`` n-grams is too short to judge and stays.
+    A text with letters but fewer than ``least_grams`` n-grams is too short to judge and stays, and so
+    does every text with letters if no language was learned.  Rows are judged where they are read, with
+    all their columns, so nothing is shuffled.
     """
-    verdicts = predict(docs, model)
-    unknown = (F.col("coverage") < least_coverage) & (F.col("n_grams") >= least_grams)
-    rejected = verdicts.where((F.col("lang_pred") == UNDETERMINED) | unknown)
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    names, at = docs.columns, docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, lettered = batch.column(at), batch.column(len(names))
+            rows = pa.RecordBatch.from_arrays(batch.columns[:-1], names=names)
+            for first, last, _, _, cover, n_grams in _judge(model, texts, lettered):
+                known = (cover >= least_coverage) | (n_grams < least_grams) | (not model.languages)
+                known = pa.array(known) if last > first else pa.array([], pa.bool_())
+                keep = pa.compute.and_(known, lettered.slice(first, last - first).fill_null(False))
+                yield rows.slice(first, last - first).filter(keep)
+
+    return docs.select("*", _lettered(text_col)).mapInArrow(run, docs.schema)

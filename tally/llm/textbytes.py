@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text worked on at a time; bounds the arrays made beside them.
-PIECE_BYTES = 4_000_000
+PIECE_BYTES = 1_000_000
 
 
 def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
