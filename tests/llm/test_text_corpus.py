@@ -214,6 +214,15 @@ def test_sampled_pieces(docs, none, rows):
     assert abs(sum(shares.values()) - 1) < 0.05
 
 
+def test_decoding_equals_the_models():
+    rng = random.Random(12)
+    vocabulary = piece_sampling.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    letters = [*"abc de ÉßİЖ漢🎉▁\t\n\u00a0\u3000.,1", "the ", " of", "  "]
+    texts = ["", " ", "▁", "a", *("".join(rng.choices(letters, k=rng.randint(1, 30))) for _ in range(3000))]
+    for _, _, ids, *_ in piece_sampling.sample_texts(texts, [*range(len(texts))], 3, vocabulary):
+        assert vocabulary.decode(ids) == vocabulary.model.decode(ids.tolist())
+
+
 def test_sampled_pieces_come_with_their_text(spark, scratch):
     texts = ["One two", "", "three"]
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(os.path.join(scratch, "documents.parquet"))
@@ -234,6 +243,15 @@ def test_languages(spark, none):
     assert {r.lang_pred for r in language.predict(frame, unlearned).collect()} == {"und"}
 
 
+def test_language_filter_keeps_columns_and_works_without_labels(spark):
+    docs = spark.createDataFrame([(1, "bato kelu miro " * 9, None), (2, "12.", None), (3, None, None)], "doc_id long, text string, lang string")
+    docs = docs.withColumns({"lettered": F.lit("2025-03-03 01:02:03").cast("timestamp"), "list": F.array(F.lit(1.5))})
+    kept = language.keep_identified(docs, language.fit(docs.withColumnRenamed("doc_id", "key")))
+    assert kept.schema == docs.schema
+    assert kept.collect() == docs.where("doc_id = 1").collect()
+    assert language.keep_identified(docs.limit(0), language.fit(docs.withColumnRenamed("doc_id", "key"))).collect() == []
+
+
 def test_texts_too_short_to_judge_stay(spark):
     known = spark.createDataFrame([(1, "aa", "bato kelu miro " * 20)], "key long, lang string, text string")
     docs = spark.createDataFrame([(1, "Re."), (2, "In. The."), (3, "strix plomb grunt " * 5), (4, "12.")], "doc_id long, text string")
@@ -251,19 +269,35 @@ def test_more_languages_than_bits_in_a_mask_word(spark):
     assert {r.doc_id: r.lang_pred for r in language.predict(frame, model).collect()} == {i: k for i, k, _ in made}
 
 
+def learn_toxicity(frame):
+    keyed = frame.withColumnRenamed("doc_id", "key")
+    return toxicity.fit(keyed.select("key", "text"), keyed.select("key", "label"))
+
+
+def test_toxicity_knows_whole_words_of_any_length(spark):
+    """Made-up words: clean and toxic ones of two letters, and ones that differ only after many letters."""
+    rng = random.Random(6)
+    pairs = [("zu", "zi"), ("extraordinarily", "extraordinarium"), ("ñandúes-é", "ñandúes-è")]
+    for clean, toxic in pairs:
+        made = [(i, some_text(rng, 40) + f" {toxic if i % 3 == 0 else clean}." + some_text(rng, 9), int(i % 3 == 0)) for i in range(200)]
+        frame = spark.createDataFrame(made, "doc_id long, text string, label int")
+        scores = toxicity.score(frame, learn_toxicity(frame.where("doc_id < 140"))).where("doc_id >= 140").collect()
+        assert all((r.score >= 0.3) == (r.doc_id % 3 == 0) for r in scores), toxic
+
+
 def test_toxicity(spark, none):
     rng = random.Random(4)
     # Made-up insults stand for toxic wording.
     made = [(i, some_text(rng, 60) + (" zorkhead blug" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(150)]
     frame = spark.createDataFrame([*made, (900, None, 1), (901, "", None)], "doc_id long, text string, label int")
-    model = toxicity.fit(frame.where("doc_id < 100 or doc_id >= 900").withColumnRenamed("doc_id", "key"))
+    model = learn_toxicity(frame.where("doc_id < 100 or doc_id >= 900"))
     got = {r.doc_id: r for r in toxicity.score(frame, model).collect()}
     assert all((got[i].score >= 0.3) == bool(y) for i, _, y in made) and got[900].score < 0.3 and got[901].evidence == []
     # The nearest examples are those of a full comparison.
     vectors = model.vocabulary.vectors(np.frombuffer(made[120][1].encode(), np.uint8), np.array([0, len(made[120][1])]))
     near, cosines = model.index.nearest(*vectors.row(0), k=5)
     assert len(near) == 5 and (np.diff(cosines) <= 1e-12).all() and set(model.index.labels[near]) == {1}
-    empty = toxicity.fit(frame.limit(0).withColumnRenamed("doc_id", "key"))
+    empty = learn_toxicity(frame.limit(0))
     assert {r.score for r in toxicity.score(frame, empty).collect()} == {0.0}
 
 
@@ -290,7 +324,7 @@ def test_toxic_words_deep_in_text_without_blanks(spark):
     some = lambda: "".join(chr(rng.randrange(0x4E00, 0x5000)) for _ in range(30))
     made = [(i, some() + ("魑魅" if i % 3 == 0 else "") + some(), int(i % 3 == 0)) for i in range(150)]
     frame = spark.createDataFrame(made, "doc_id long, text string, label int")
-    model = toxicity.fit(frame.where("doc_id < 100").withColumnRenamed("doc_id", "key"))
+    model = learn_toxicity(frame.where("doc_id < 100"))
     assert all((r.score >= 0.3) == (r.doc_id % 3 == 0) for r in toxicity.score(frame, model).collect())
 
 
