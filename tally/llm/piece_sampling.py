@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 # Text bytes searched together.
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 500_000
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 # A blank or several, and the characters up to the next: no piece reaches over its end.
 UNITS = re.compile("▁*[^▁]+|▁+")
