@@ -101,9 +101,9 @@ class TextEncoder:
         hidden = [b for b in range(256) if b not in shown]
         # Byte-level models write each byte as a visible character; the others follow from 256 on.
         self.letters = {b: b for b in shown} | {b: 256 + i for i, b in enumerate(hidden)}
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
-        self.by_word = np.array_equal(self._from_words(self._PROBE.encode()), self._whole(self._PROBE))
+        self.by_word = np.array_equal(self._from_words(self._PROBE.encode().lower()), self._whole(self._PROBE))
 
     def _forget(self) -> None:
         self.places: dict[bytes, int] = {}
@@ -113,19 +113,24 @@ class TextEncoder:
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
+    @staticmethod
+    def _plain(text: str) -> bool:
+        """Whether ``text`` is letters that stay letters, with no mark after them, when normalized and lower-cased."""
+        return text.isalpha() and max(text) < "ɐ" and "İ" not in text and unicodedata.is_normalized("NFC", text)
+
     def _part(self, part: bytes) -> list[int]:
         """The ids of a word, or of the punctuation after it."""
         if part.isalpha():  # ASCII letters only
             return [t.id for t in self.model.tokenize(part.decode())]
         text = part.decode()
-        if text.isalpha() and max(text) < "ɐ" and "İ" not in text and unicodedata.is_normalized("NFC", text):
+        if self._plain(text):
             visible = text.lower().encode().decode("latin-1").translate(self.letters)
             return [t.id for t in self.model.tokenize(visible)]
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _word(self, word: bytes) -> list[int]:
         head = word.rstrip(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~")
-        whole = len(head) == len(word) or not head.decode().isalpha()
+        whole = len(head) == len(word) or not self._plain(head.decode())
         ids: list[int] = []
         for part in (word,) if whole else (head, word[len(head) :]):
             if part not in self.parts:
@@ -134,7 +139,8 @@ class TextEncoder:
         return ids
 
     def _from_words(self, text: bytes) -> np.ndarray:
-        words = text.lower().split()
+        """The ids of ``text``, whose A-Z are lower-cased."""
+        words = text.split()
         for word in [w for w in set(words) if w not in self.places]:
             self.places[word] = len(self.places)
             self.ids.extend(self._word(word))
@@ -150,11 +156,12 @@ class TextEncoder:
         """The ids of UTF-8 ``text``; none for null."""
         if not text:
             return np.zeros(0, np.uint32)
-        if not self.by_word or any(s in text for s in self.special):
+        lower = text.lower()  # a special token in other letters must not become one as a word
+        if not self.by_word or any(s in lower for s in self.special):
             return self._whole(text.decode())
         if len(self.places) > REMEMBERED_WORDS:
             self._forget()
-        return self._from_words(text)
+        return self._from_words(lower)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:

@@ -171,6 +171,16 @@ def test_contamination(spark, docs, none, rows):
     assert decontamination.drop_contaminated(docs, table.limit(0)).count() == len(rows)
 
 
+def test_token_ids_equal_the_tokenizers():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, rng = token_codes.TextEncoder(file), random.Random(11)
+    parts = [*"aZé İßǅΣσк中ªनक़\u0301\u0307\u0338\u200d\u00a0\x85\x1c\n\t.,!'-<=>&_5٣½’…", "'s", "'LL", "co-op", "THE", "İ.", "<|endoftext|>", "<|EndOfText|>"]
+    for _ in range(50_000):
+        text = "".join(rng.choice(parts) + rng.choice(("", "", " ")) for _ in range(rng.randint(1, 8)))
+        want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text.encode()).tolist() == want, text
+
+
 def test_token_codes(spark, docs, none, rows, scratch):
     from tokenizers import Tokenizer
 
