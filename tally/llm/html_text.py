@@ -6,8 +6,9 @@ article.  The choice is then made for the whole page at once: the likeliest one
 inside a rejected block is kept.
 
 There are no hand-made labels.  The trees learn from blocks whose own or surrounding tags and
-attributes name their part of the page.  Each of these is shown a second time with such names
-hidden, so that pages without them are judged by their text.
+attributes name their part of the page.  Each of these is shown again with such names hidden, so
+that pages without them are judged by their text, and with the names of the article and of other
+parts, so that a named part counts as what it is called whatever its text looks like.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ BLOCKS = set(
     "h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 # Elements whose text is never shown as part of a page's body.
-HIDDEN = set("head title script style template noscript textarea select option button svg math iframe object canvas audio video".split())
+HIDDEN = set("head title script style template noscript textarea select option button svg annotation iframe object canvas audio video".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # An element that begins closes an open one of these kinds before it.
 CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -39,6 +40,8 @@ ASIDE = set(
     "disqus discussion pagination pager toolbar copyright legal disclaimer".split()
 )
 MAIN = set("article main content post entry story articlebody text".split())
+# Class words such as "has-sidebar" tell what is elsewhere on the page, or isn't there.
+ELSEWHERE = re.compile(r"\b(?:has|with|without|no|hide)[-_][\w-]+|\b[\w-]+[-_](?:open|closed|enabled|disabled)\b", re.I)
 FEATURES = 16
 NAMED = (0, 1, 2, 3)
 DEPTH, TREES, RATE, CUTS = 3, 40, 0.3, 16
@@ -50,8 +53,10 @@ PAGES_TOGETHER = 64
 class Block:
     tag: str
     parent: int
-    aside: bool
-    main: bool
+    aside: bool  # named as another part than the article
+    main: bool  # named as the article
+    in_aside: bool  # itself or a surrounding block
+    in_main: bool
     depth: int
     place: int
     children: list[int] = field(default_factory=list)
@@ -66,9 +71,9 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks = [Block("", -1, False, False, 0, 0)]
+        self.blocks = [Block("", -1, False, False, False, False, 0, 0)]
         self.open, self.hidden, self.links = [0], [], 0
-        self.pieces: list[list] = []
+        self.pieces: list[tuple[int, list[str]]] = []
         self.feed(html)
         self.close()
         for i in range(len(self.blocks) - 1, 0, -1):
@@ -76,6 +81,23 @@ class Page(HTMLParser):
             for name in ("chars", "linked", "marks", "tags"):
                 setattr(parent, name, getattr(parent, name) + getattr(block, name))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skips ``<![...>`` as browsers do, whatever it holds."""
+        return self.parse_bogus_comment(i)
+
+    def _named_parts(self, tag: str, attrs: list[tuple[str, str | None]], parent: Block) -> tuple[bool, bool]:
+        """Whether tag and attributes name a part beside the article, or the article."""
+        words = {tag}
+        if tag not in ("html", "body"):  # their attributes describe the whole page
+            for name, value in attrs:
+                if name in ("class", "id", "role", "itemprop") and value:
+                    value = ELSEWHERE.sub(" ", value)
+                    words.update(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", value).lower()))
+        if parent.in_main:
+            words.discard("header")  # an article's own header holds its title
+        aside = tag != "main" and bool(words & ASIDE)
+        return aside, bool(words & MAIN) and not aside
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.hidden:
             if tag in HIDDEN:
@@ -90,15 +112,13 @@ class Page(HTMLParser):
             closed = CLOSES.get(tag, set()) | {"p"}
             while self.blocks[self.open[-1]].tag in closed:
                 self.open.pop()
-            words = {tag}
-            for name, value in attrs:
-                if name in ("class", "id", "role", "itemprop") and value:
-                    words.update(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", value).lower()))
             parent = self.open[-1]
-            siblings = self.blocks[parent].children
-            siblings.append(len(self.blocks))
-            aside = bool(words & ASIDE)
-            self.blocks.append(Block(tag, parent, aside, bool(words & MAIN) and not aside, len(self.open), len(siblings)))
+            around = self.blocks[parent]
+            around.children.append(len(self.blocks))
+            aside, main = self._named_parts(tag, attrs, around)
+            in_aside = aside or (around.in_aside and tag != "main")
+            in_main = (main or around.in_main) and not in_aside
+            self.blocks.append(Block(tag, parent, aside, main, in_aside, in_main, len(self.open), len(around.children)))
             if tag not in VOID:
                 self.open.append(len(self.blocks) - 1)
         else:
@@ -124,8 +144,8 @@ class Page(HTMLParser):
             return
         block = self.open[-1]
         if not self.pieces or self.pieces[-1][0] != block:
-            self.pieces.append([block, ""])
-        self.pieces[-1][1] += data
+            self.pieces.append((block, []))
+        self.pieces[-1][1].append(data)
         shown = len(data.strip())
         self.blocks[block].chars += shown
         self.blocks[block].linked += shown if self.links else 0
@@ -135,28 +155,31 @@ class Page(HTMLParser):
         """A row per block; the first four columns tell what tags and attributes name."""
         rows, logs = [], np.log1p([b.chars for b in self.blocks]).tolist()
         for b, log in zip(self.blocks, logs, strict=True):
-            up = rows[b.parent] if rows else (False,) * FEATURES
             parent = self.blocks[max(b.parent, 0)]
             rows.append((
-                b.aside, b.main, b.aside or up[2], b.main or up[3],
+                b.aside, b.main, b.in_aside, b.in_main,
                 log, b.linked / max(b.chars, 1), b.marks / max(b.chars, 1), b.chars / b.tags,
                 b.depth, b.place / max(len(parent.children), 1), b.chars / max(parent.chars, 1), len(b.children),
                 len(parent.children), b.tag == "p", b.tag[:1] == "h" and b.tag[1:].isdigit(), b.tag in ("li", "ul", "ol"),
             ))
         return np.array(rows, float)
 
-    def named(self, rows: np.ndarray) -> np.ndarray:
+    def named(self) -> np.ndarray:
         """1 for blocks whose text is mostly in a named article, 0 in another named part, -1 unknown."""
         own = np.zeros((len(self.blocks), 3))
-        for block, text in self.pieces:
-            own[block, 0 if rows[block, 2] else 1 if rows[block, 3] else 2] += len(text.strip())
+        for block, texts in self.pieces:
+            part = 0 if self.blocks[block].in_aside else 1 if self.blocks[block].in_main else 2
+            own[block, part] += len("".join(texts).strip())
         for i in range(len(self.blocks) - 1, 0, -1):
             own[self.blocks[i].parent] += own[i]
         most = own.argmax(axis=1)
         return np.where((own.sum(axis=1) == 0) | (most == 2), -1, most)
 
     def text(self, chances: np.ndarray) -> str:
-        """The kept blocks' text: the likeliest choice that keeps nothing inside a rejected block."""
+        """The kept blocks' text: the likeliest choice that keeps nothing inside a rejected block.
+
+        Where that leaves no text, everything outside the parts named otherwise is the article.
+        """
         chances = np.clip(chances, 1e-6, 1 - 1e-6)
         keep, drop = np.log(chances).tolist(), np.log(1 - chances).tolist()
         keep[0] = drop[0] = 0.0
@@ -167,8 +190,9 @@ class Page(HTMLParser):
         kept = [True]
         for i, block in enumerate(self.blocks[1:], 1):
             kept.append(kept[block.parent] and keep[i] > drop[i])
-        texts = (" ".join(text.split()) for block, text in self.pieces if kept[block])
-        return "\n\n".join(t for t in texts if t)
+        whole = [(block, " ".join("".join(texts).split())) for block, texts in self.pieces]
+        chosen = [text for block, text in whole if text and kept[block]]
+        return "\n\n".join(chosen or [text for block, text in whole if text and not self.blocks[block].in_aside])
 
 
 @dataclass
@@ -228,7 +252,7 @@ class BoostedTrees:
 def fit(pages: DataFrame, sample_pages: int = 500, id_col: str = "page_id", html_col: str = "html") -> BoostedTrees:
     """Trees learned from at most ``sample_pages`` pages, picked by a hash of ``id_col``.
 
-    Without a page that names its parts, every block is as likely as not and none is kept.
+    Without a page that names its parts, every block is as likely as not.
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,7 +260,7 @@ def fit(pages: DataFrame, sample_pages: int = 500, id_col: str = "page_id", html
             for html in batch.column(0).to_pylist():
                 page = Page(html)
                 rows = page.features()
-                labels = page.named(rows)
+                labels = page.named()
                 known = labels >= 0
                 columns = [pa.array(labels[known], pa.int32()), pa.array(list(rows[known]), pa.list_(pa.float64()))]
                 yield pa.RecordBatch.from_arrays(columns, names=["label", "features"])
@@ -250,9 +274,10 @@ def fit(pages: DataFrame, sample_pages: int = 500, id_col: str = "page_id", html
     rows, labels = np.stack(found["features"]), found["label"].to_numpy(float)
     order = np.lexsort((*rows.T, labels))  # the same trees whatever order the rows came in
     rows, labels = rows[order], labels[order]
-    unnamed = rows.copy()
-    unnamed[:, NAMED] = 0
-    return BoostedTrees.fit(np.concatenate([rows, unnamed]), np.append(labels, labels))
+    unnamed, article, other = rows.copy(), rows.copy(), rows.copy()
+    unnamed[:, NAMED], article[:, NAMED], other[:, NAMED] = (0, 0, 0, 0), (0, 0, 0, 1), (0, 0, 1, 0)
+    known = np.concatenate([labels, labels, np.ones(len(labels)), np.zeros(len(labels))])
+    return BoostedTrees.fit(np.concatenate([rows, unnamed, article, other]), known)
 
 
 def extract(pages: DataFrame, model: BoostedTrees, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

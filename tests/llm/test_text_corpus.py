@@ -370,3 +370,46 @@ def test_page_text(spark):
     got = {r.page_id: r.text for r in html_text.extract(pages, html_text.fit(pages)).collect()}
     assert got[3] == "Head & tail\n\nOne two, three.\n\nFour five six, seven." and got[90] == got[91] == ""
     assert html_text.extract(pages.limit(0), html_text.fit(pages.limit(0))).count() == 0
+
+
+NEWS = "The council met on Monday, and it agreed on a plan for the harbour. Work will begin in spring, said the mayor."
+# Invented pages of several templates, and the article that each one holds.
+TEMPLATES = {
+    "comments inside the article": (
+        f"<body class='has-sidebar'><nav><a href=x>Home</a></nav><article><h1>Title</h1><p>{NEWS}<section class=comments><p>{NEWS} No!</section></article>",
+        f"Title\n\n{NEWS}",
+    ),
+    "list of links": (
+        f"<article><p>{NEWS}</p><ul><li><a href=a>One</a></li><li><a href=b>Two</a></li></ul><p>End.</p></article><footer>(c)</footer>",
+        f"{NEWS}\n\nOne\n\nTwo\n\nEnd.",
+    ),
+    "formula": ("<main><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></main>", "So x=2 holds."),
+    "malformed section": ("<article><p>a<![foo bar]]>b</p><![if x]></article>", "ab"),
+    "one short text": ("<html><body><p>Hello</p></body></html>", "Hello"),
+    "unnamed parts": (
+        f"<div><a href=1>Home</a> <a href=2>News</a></div><div><h1>Harbour plan</h1><p>{NEWS * 3}</p><p>Short one.</p><p>{NEWS * 2}</p></div>",
+        f"Harbour plan\n\n{NEWS * 3}\n\nShort one.\n\n{NEWS * 2}",
+    ),
+    "blog": (
+        "<div class='site with-sidebar'><header class=site-header><a href=/>Blog</a></header><main><article class='post comments-open'>"
+        f"<header class=entry-header><h1>Title</h1></header><div class=entry-content><p>{NEWS}</p><div class=share-links>Share</div></div></article>"
+        f"<div id=comments><article class=comment><p>{NEWS}</p></article></div></main><aside>Side</aside></div>",
+        f"Title\n\n{NEWS}",
+    ),
+    "many inline tags": ("<article><p>" + "<b>a</b> " * 100_000, " ".join("a" * 100_000)),
+}
+
+
+def test_page_texts_of_several_templates(spark, sf001):
+    model = html_text.fit(spark.read.parquet(os.path.join(sf001, "pages.parquet")))
+    made = [(name, html) for name, (html, _) in TEMPLATES.items()]
+    got = html_text.extract(spark.createDataFrame(made, "page_id string, html string"), model)
+    assert {r.page_id: r.text for r in got.collect()} == {name: text for name, (_, text) in TEMPLATES.items()}
+
+
+def test_any_markup_is_read():
+    rng = random.Random(1)
+    parts = ["<!", "<![", "]]>", "<!--", "-->", "<p", "<p>", ">", "</", "<?", "&", "&#x1F;", "&#99999999;", "'", '"', "=", "a ", "<script>", "<td>", "\0"]
+    for _ in range(5_000):
+        page = html_text.Page("".join(rng.choice(parts) for _ in range(rng.randint(1, 12))))
+        page.text(np.full(len(page.blocks), 0.5))
