@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators import articles, bars, ingest, integers, trades, words
-from tally.plans.storage import fresh_dir, path_exists
+from tally.plans.sizing import bounded_broadcast
+from tally.plans.storage import cut_lineage, fresh_dir, path_exists
 from tally.sources import packed
 from tally.sources.archives import CSV_FIELDS
 from tally.sources.tables import read_table, read_trades
@@ -256,8 +257,9 @@ def packed_read_job(spark: SparkSession, tables_dir: str, out: str | None = None
     """
     base = _out(spark, out, "packed-read")
     blocks = read_table(spark, tables_dir, "packed_blocks").select("file_name", "block_offset", "payload")
-    packed.torn_files(blocks).write.mode("overwrite").parquet(os.path.join(base, "rejected"))
-    return packed.read_u32_blocks(blocks)
+    lengths = cut_lineage(packed.file_lengths(blocks))
+    packed.torn_files(lengths).write.mode("overwrite").parquet(os.path.join(base, "rejected"))
+    return packed.read_u32_blocks(blocks, lengths)
 
 
 def packed_sort_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -269,7 +271,7 @@ def packed_sort_job(spark: SparkSession, tables_dir: str, out: str | None = None
     """
     base = _out(spark, out, "packed-sort")
     blocks = read_table(spark, tables_dir, "packed_blocks").select("file_name", "block_offset", "payload")
-    packed.torn_files(blocks).write.mode("overwrite").parquet(os.path.join(base, "rejected"))
+    packed.torn_files(packed.file_lengths(blocks)).write.mode("overwrite").parquet(os.path.join(base, "rejected"))
     path = os.path.join(base, "sorted")
     packed.write_sorted(integers.sorted_runs(blocks), path)
     return packed.read_sorted(spark, path)
@@ -278,6 +280,7 @@ def packed_sort_job(spark: SparkSession, tables_dir: str, out: str | None = None
 # --- Trade archives --------------------------------------------------------------------------
 
 LEDGER = "_loaded_days"
+JUDGED = "_judged"
 
 
 def write_days(parsed: DataFrame, outcomes: DataFrame, days: DataFrame, path: str) -> None:
@@ -309,13 +312,21 @@ def archive_ingest_job(
     is written to ``<out>/failures`` with its error class.  A ledger ``<out>/_loaded_days``
     records which fetch each loaded day came from; a rerun skips days whose winning fetch is
     already loaded and rewrites only days that changed, so stopping and restarting neither
-    duplicates nor loses days.
+    duplicates nor loses days.  ``<out>/_judged`` keeps the outcome of every fetch, so a rerun
+    unzips only archives that it has not seen.
     """
     base = _out(spark, out, "archive-ingest")
     source = archives if archives is not None else read_table(spark, tables_dir, "trade_archives")
-    parsed = _materialise(ingest.parsed_members(source), os.path.join(base, "_parsed"))
-    outcomes = ingest.fetch_outcomes(source, parsed)
-    outcomes = _materialise(outcomes, os.path.join(base, "_outcomes"))
+    judged_path, fetch = os.path.join(base, JUDGED), ["archive_id", "fetched_at"]
+    unseen = source
+    if path_exists(spark, judged_path):
+        judged = spark.read.parquet(judged_path)
+        unseen = source.join(bounded_broadcast(judged.select(fetch)), fetch, "left_anti")
+    parsed = _materialise(ingest.parsed_members(unseen), os.path.join(base, "_parsed"))
+    fresh = _materialise(ingest.fetch_outcomes(unseen, parsed), os.path.join(base, "_outcomes"))
+    outcomes = fresh
+    if unseen is not source:
+        outcomes = fresh.unionByName(judged.join(source.select(fetch), fetch, "left_semi").select(fresh.columns))
     ingest.failures(outcomes).write.mode("overwrite").parquet(os.path.join(base, "failures"))
 
     winners = ingest.day_status(outcomes).filter(F.col("loaded_archive_id").isNotNull()).select(
@@ -329,8 +340,15 @@ def archive_ingest_job(
         todo = winners
     todo = _materialise(todo, os.path.join(base, "_todo"))
 
+    # A day can fall back to a fetch of an earlier run when ``archives`` lacks the one it had.
+    earlier = todo.join(fresh, "archive_id", "left_anti").select("archive_id")
+    if not earlier.isEmpty():
+        again = source.join(bounded_broadcast(earlier), "archive_id", "left_semi")
+        parsed = parsed.unionByName(ingest.parsed_members(again))
+
     trades_path = os.path.join(base, "trades")
     write_days(parsed, outcomes, todo, trades_path)
-    # Record the loaded days only after their partitions are committed.
+    # Record days and fetches only after the days' partitions are committed.
     todo.write.mode("append").parquet(ledger_path)
+    fresh.write.mode("append").parquet(judged_path)
     return read_days(spark, trades_path)

@@ -132,6 +132,8 @@ def test_ingest_job_rerun_and_late_success(spark, scratch, fetched):
     assert failures.count() == 6
     again = jobs.archive_ingest_job(spark, "", out, archives=fetched)
     assert spark_rows(again) == spark_rows(first)
+    assert spark.read.parquet(os.path.join(out, "_parsed")).count() == 0  # nothing was unzipped again
+    assert spark.read.parquet(os.path.join(out, "failures")).count() == 6
     # A newer successful fetch of day 3 replaces that day only.
     newer = spark.createDataFrame(
         ROWS + [fetch(10, 3, 23, 200, zipped("9,50.0,1.0,50.0,1741000000000,True,True\n"))], ARCHIVE_SCHEMA
@@ -140,6 +142,17 @@ def test_ingest_job_rerun_and_late_success(spark, scratch, fetched):
     day3 = third.filter(F.col("trade_date") == "2025-03-03").collect()
     assert [r.trade_id for r in day3] == [9]
     assert third.filter(F.col("trade_date") == "2025-03-09").count() == 2
+    assert {r.archive_id for r in spark.read.parquet(os.path.join(out, "_parsed")).collect()} == {10}
+
+
+def test_ingest_job_reads_an_earlier_fetch_again_when_its_day_needs_it(spark, scratch, fetched):
+    out = os.path.join(scratch, "ingest")
+    first = spark_rows(jobs.archive_ingest_job(spark, "", out, archives=fetched))
+    late = max(r.archive_id for r in spark.read.parquet(os.path.join(out, "_loaded_days")).collect() if r.trade_date.day == 9)
+    got = jobs.archive_ingest_job(spark, "", out, archives=fetched.where(F.col("archive_id") != late))
+    other = os.path.join(scratch, "other")
+    want = jobs.archive_ingest_job(spark, "", other, archives=fetched.where(F.col("archive_id") != late))
+    assert spark_rows(got) == spark_rows(want) != first
 
 
 def test_newer_archive_without_lines_empties_its_day(spark, scratch, fetched):

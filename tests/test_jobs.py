@@ -20,7 +20,7 @@ def test_daily_write_replaces_only_present_days(spark, sf001, scratch):
     day = raw.filter(F.upper("symbol") == "ZORVUSDQ").select("trade_date").first()[0]
     one = raw.filter((F.upper("symbol") == "ZORVUSDQ") & (F.col("trade_date") == day)).limit(1)
     jobs.write_partitioned(one.withColumn("symbol", F.upper("symbol")), out)
-    after = jobs.read_partitioned(spark, out, list(first.columns))
+    after = jobs.read_partitioned(first, out)
     same_day = (F.col("symbol") == "ZORVUSDQ") & (F.col("trade_date") == day)
     assert after.filter(same_day).count() == 1
     assert spark_rows(after.filter(~same_day)) == spark_rows(first.filter(~same_day))
