@@ -130,7 +130,7 @@ class TextEncoder:
 
     def _word(self, word: bytes) -> list[int]:
         head = word.rstrip(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~")
-        whole = len(head) == len(word) or not self._plain(head.decode())
+        whole = len(head) == len(word) or not (head.isalpha() or self._plain(head.decode()))
         ids: list[int] = []
         for part in (word,) if whole else (head, word[len(head) :]):
             if part not in self.parts:
