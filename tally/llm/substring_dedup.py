@@ -26,6 +26,8 @@ BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 # The filter of passages to compare grows with their number up to this many bits (32 MiB): a fuller
 # filter lets more windows be compared, and loses none.
 MAX_FILTER_BITS = 1 << 28
+# 64-bit words of the filter that one task puts together.
+PAGE_WORDS = 1 << 13
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -146,14 +148,26 @@ def _stretches(window: int):
     return run
 
 
+def _page(rows: pa.Table) -> pa.Table:
+    """``page, words``: the filter words of one page as bytes."""
+    places, words = rows["place"].to_numpy(), np.zeros(PAGE_WORDS, np.int64)
+    words[places % PAGE_WORDS] = rows["bits"].to_numpy()
+    return pa.table({"page": places[:1] // PAGE_WORDS, "words": [words.tobytes()]})
+
+
 def _filter(tags: DataFrame) -> np.ndarray:
-    """A bit for each tag: 32 bits per tag, so few others pass."""
+    """A bit for each tag: 32 bits per tag, so few others pass.
+
+    Tasks put the bits together in pages, so the driver gets a few hundred rows that are as large as the filter.
+    """
     bits = min(MAX_FILTER_BITS, max(1 << 16, 1 << (32 * tags.count()).bit_length()))
     places = tags.select(F.expr(f"tag & {bits - 1}").alias("bit")).groupBy(F.expr("bit div 64").alias("place"))
-    rows = places.agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits")).toPandas()
-    words = np.zeros(bits // 64, np.int64)
-    words[rows["place"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    return words.view(np.uint64)
+    rows = places.agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits"))
+    pages = rows.groupBy(F.expr(f"place div {PAGE_WORDS}")).applyInArrow(_page, "page long, words binary")
+    words = np.zeros(max(bits // 64, PAGE_WORDS), np.int64)
+    for page, content in pages.collect():
+        words[page * PAGE_WORDS : (page + 1) * PAGE_WORDS] = np.frombuffer(content, np.int64)
+    return words[: bits // 64].view(np.uint64)
 
 
 def _windows(window: int, wanted: np.ndarray):

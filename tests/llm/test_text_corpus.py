@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -145,6 +146,19 @@ def test_repeated_passages(docs, none, rows, window):
     assert substring_dedup.drop_repeated_passages(none, window).count() == 0
 
 
+def test_passage_filter_holds_every_tag_in_little_driver_memory(spark):
+    tags = spark.range(200_000).select(F.xxhash64("id").alias("tag"))
+    own = tags.toPandas()["tag"].to_numpy().view(np.uint64)
+    tracemalloc.start()
+    found = substring_dedup._filter(tags)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    want = np.zeros(len(found) * 64, bool)
+    want[own & np.uint64(len(want) - 1)] = True
+    assert (np.unpackbits(found.view(np.uint8), bitorder="little") == want).all()
+    assert peak < 8 * found.nbytes
+
+
 def test_contamination(spark, docs, none, rows):
     def words(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
