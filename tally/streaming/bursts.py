@@ -1,9 +1,9 @@
 """Bursts of rapid trading, kept up to date while trades arrive in any order.
 
-A run is a series of trades of one pair, each less than ``gap_ms`` after the one before.  The stream
-keeps the runs inside every hour and builds an hour anew when a trade arrives for it, however late, so
-a trade may extend a run or join two.  Runs that meet at the turn of an hour are joined on reading:
-at most two runs of an hour reach its ends, so that step stays small.
+A run is a series of trades of one pair, each less than ``gap_ms`` after the one before.  Each batch
+stores the runs that its new trades make inside every hour.  Runs of several batches that overlap or lie
+less than ``gap_ms`` apart are one run, so a late trade may extend a run or join two.  Runs that meet at
+the turn of an hour are joined last: at most two runs of an hour reach its ends, so that step stays small.
 """
 
 from __future__ import annotations
@@ -21,14 +21,16 @@ from tally.streaming.trades import maintain
 GAP_MS = 1000
 LEAST_TRADES = 10
 HOUR_MS = 3_600_000
-RUN = "struct<start_time:bigint,end_time:bigint,num_trades:bigint,volume:double,low:double,high:double>"
-HOURS_SCHEMA = f"symbol string, hour bigint, runs array<{RUN}>"
+RUNS_SCHEMA = (
+    "symbol string, hour bigint, start_time bigint, end_time bigint, num_trades bigint, volume double, low double, high double"
+)
 
 
 def _joined(parts: DataFrame, keys: list[str], gap_ms: int) -> DataFrame:
-    """Runs made of ``parts`` (runs with ``keys``) that follow one another by less than ``gap_ms``."""
-    order = Window.partitionBy(*keys).orderBy("start_time")
-    apart = F.col("start_time") - F.lag("end_time").over(order) >= gap_ms
+    """Runs made of ``parts`` (runs with ``keys``) that overlap or follow one another by less than ``gap_ms``."""
+    order = Window.partitionBy(*keys).orderBy("start_time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    apart = F.col("start_time") - F.max("end_time").over(before) >= gap_ms
     numbered = parts.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
     numbered = numbered.withColumn("run", F.sum("apart").over(order))
     return numbered.groupBy(*keys, "run").agg(
@@ -42,7 +44,7 @@ def _joined(parts: DataFrame, keys: list[str], gap_ms: int) -> DataFrame:
 
 
 def hourly_runs(trades: DataFrame, *, gap_ms: int = GAP_MS) -> DataFrame:
-    """The runs inside each hour of distinct ``trades``: ``symbol, hour, runs``.
+    """The runs inside each hour of distinct ``trades``, one per row with its ``symbol`` and ``hour``.
 
     Trades of one millisecond are merged first, so an hour of the busiest pair is a few million rows.
     """
@@ -53,14 +55,16 @@ def hourly_runs(trades: DataFrame, *, gap_ms: int = GAP_MS) -> DataFrame:
         F.min("price").alias("low"),
         F.max("price").alias("high"),
     )
-    runs = _joined(moments, ["symbol", "hour"], gap_ms)
-    each = F.struct("start_time", "end_time", "num_trades", "volume", "low", "high")
-    return runs.groupBy("symbol", "hour").agg(F.collect_list(each).alias("runs"))
+    return merged_runs(moments, gap_ms=gap_ms)
 
 
-def bursts(hours: DataFrame, *, gap_ms: int = GAP_MS, least_trades: int = LEAST_TRADES) -> DataFrame:
-    """Runs of at least ``least_trades`` trades, those across hours joined, from :func:`hourly_runs`."""
-    runs = hours.select("symbol", "hour", F.inline("runs"))
+def merged_runs(parts: DataFrame, *, gap_ms: int = GAP_MS) -> DataFrame:
+    """The runs inside each hour from runs of parts of its trades."""
+    return _joined(parts, ["symbol", "hour"], gap_ms)
+
+
+def bursts(runs: DataFrame, *, gap_ms: int = GAP_MS, least_trades: int = LEAST_TRADES) -> DataFrame:
+    """Runs of at least ``least_trades`` trades, those across hours joined, from :func:`merged_runs`."""
     early = F.col("start_time") < F.col("hour") + gap_ms
     late = F.col("end_time") + gap_ms > F.col("hour") + HOUR_MS
     inner = runs.where(~(early | late)).drop("hour")
@@ -74,15 +78,15 @@ def trade_bursts_stream(
     """Keep the bursts of ``spot_trades`` up to date and return them all.
 
     A burst is a run of at least 10 trades with less than a second between them.  ``<out>/changes``
-    holds the hours that each batch built anew, a new version in ``<out>/bursts`` the bursts after each run.
+    holds the runs that each batch added, a new version in ``<out>/bursts`` the bursts after each run.
     Restarting with the same ``out`` goes on after the last finished batch.  Returns ``symbol,
     start_time, end_time, num_trades, volume, low, high``.
     """
     base = out or fresh_dir(spark, "bursts-stream")
     stream = stream_table(spark, tables_dir, "spot_trades", max_files_per_trigger=max_files_per_trigger)
-    maintain(stream, base, hourly_runs, HOUR_MS)
+    maintain(stream, base, ["symbol", "trade_id", "price", "quantity", "timestamp"], hourly_runs)
     changes = os.path.join(base, "changes")
     version = new_version(spark, os.path.join(base, "bursts"))
-    bursts(current_table(spark, changes, HOURS_SCHEMA, ["symbol", "hour"])).write.parquet(version)
+    bursts(current_table(spark, changes, RUNS_SCHEMA, merge=merged_runs)).write.parquet(version)
     publish(spark, version)
     return spark.read.parquet(version)

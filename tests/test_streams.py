@@ -114,6 +114,20 @@ def test_bursts_equal_a_plain_version_in_any_order(spark, sf001, scratch):
     assert_rows_close(spark_rows(got), rows_of(want))
 
 
+@pytest.mark.parametrize("run", [bursts.trade_bursts_stream])
+def test_trade_streams_work_on_each_trade_once(spark, scratch, run):
+    """Made-up trades of one hour, dealt over three files, the last of which repeats one of the first."""
+    rows = spark.range(300).selectExpr(
+        "'AB' symbol", "id trade_id", "1.0D price", "2.0D quantity", "2.0D quote_qty", "id * 100 timestamp", "id % 2 = 0 is_buyer_maker"
+    )
+    table, out = os.path.join(scratch, "tables", "spot_trades.parquet"), os.path.join(scratch, "out")
+    write_parts(spark, table, [rows.where(f"trade_id % 3 = {i}") for i in range(3)] + [rows.where("trade_id < 50")])
+    got = run(spark, os.path.dirname(table), out, max_files_per_trigger=1)
+    assert got.agg(F.sum("num_trades")).first()[0] == 300
+    changes = spark.read.parquet(os.path.join(out, "changes"))
+    assert changes.selectExpr("count(distinct batch)", "sum(num_trades)").first() == (3, 300)
+
+
 def test_packed_stream(spark, sf001, scratch):
     blocks = spark.read.parquet(f"{sf001}/packed_blocks.parquet")
     table = os.path.join(scratch, "tables", "packed_blocks.parquet")
