@@ -16,21 +16,32 @@ nothing before it is decoded.  Layout, little-endian: ``u4`` number of levels; t
 
 from __future__ import annotations
 
-import unicodedata
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tally.llm.textbytes import pieces
+
 SEGMENT_IDS = 1 << 18
 RANK_BLOCK = 512
-# Distinct words whose ids a task remembers at a time.
+# Distinct words whose ids a task remembers at a time, and text bytes encoded together.
 REMEMBERED_WORDS = 2_000_000
+PIECE_BYTES = 4_000_000
+
+
+def _runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` with these starts and sizes, one after another."""
+    before = np.cumsum(sizes) - sizes
+    return values[np.repeat(starts - before, sizes) + np.arange(sizes.sum())]
 
 
 def pack_ids(ids: np.ndarray) -> bytes:
@@ -86,10 +97,15 @@ class TextEncoder:
     """Ids of whole texts, remembering the ids of words.
 
     A tokenizer that drops white space and encodes runs of letters on their own gives a text the ids
-    of its words in a row.  For such a tokenizer, each distinct word is encoded once; for others, and
-    for texts that may hold special tokens, the tokenizer gets the whole text.
+    of its words in a row.  For such a tokenizer, each distinct word is encoded once, apart from the
+    punctuation after it; for others, and for texts that may hold special tokens, the tokenizer gets
+    the whole text.
     """
 
+    # Letters that stay letters, with no mark after them, when normalized and lower-cased.
+    _LETTERS = "[A-Za-zªµºÀ-ÖØ-öø-įı-ɏ]+"
+    _ENDED = rf"^(?P<word>{_LETTERS})(?P<end>[!-/:-@\[-`{{-~]+)$"
+
     _PROBE = "Straße d'été, THE  end...x1\n«naïve» co-op’s (a)b; Ünïcode!\t42nd"
 
     def __init__(self, tokenizer_path: str):
@@ -101,67 +117,73 @@ class TextEncoder:
         hidden = [b for b in range(256) if b not in shown]
         # Byte-level models write each byte as a visible character; the others follow from 256 on.
         self.letters = {b: b for b in shown} | {b: 256 + i for i, b in enumerate(hidden)}
-        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [t.content.encode().lower().decode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
-        self.by_word = np.array_equal(self._from_words(self._PROBE.encode().lower()), self._whole(self._PROBE))
+        probe = pc.ascii_lower(pa.array([self._PROBE], pa.large_string()))
+        self.by_word = np.array_equal(self._from_words(probe)[0], self._whole(self._PROBE))
 
     def _forget(self) -> None:
-        self.places: dict[bytes, int] = {}
-        self.parts: dict[bytes, list[int]] = {}
+        self.places: dict[str, int] = {}
         self.ids, self.starts = array("I"), array("q", [0])
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    @staticmethod
-    def _plain(text: str) -> bool:
-        """Whether ``text`` is letters that stay letters, with no mark after them, when normalized and lower-cased."""
-        return text.isalpha() and max(text) < "ɐ" and "İ" not in text and unicodedata.is_normalized("NFC", text)
-
-    def _part(self, part: bytes) -> list[int]:
+    def _part(self, part: str) -> list[int]:
         """The ids of a word, or of the punctuation after it."""
-        if part.isalpha():  # ASCII letters only
-            return [t.id for t in self.model.tokenize(part.decode())]
-        text = part.decode()
-        if self._plain(text):
-            visible = text.lower().encode().decode("latin-1").translate(self.letters)
+        if part.isascii() and part.isalpha():
+            return [t.id for t in self.model.tokenize(part)]
+        if re.fullmatch(self._LETTERS, part):
+            visible = part.lower().encode().decode("latin-1").translate(self.letters)
             return [t.id for t in self.model.tokenize(visible)]
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _word(self, word: bytes) -> list[int]:
-        head = word.rstrip(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~")
-        whole = len(head) == len(word) or not (head.isalpha() or self._plain(head.decode()))
-        ids: list[int] = []
-        for part in (word,) if whole else (head, word[len(head) :]):
-            if part not in self.parts:
-                self.parts[part] = self._part(part)
-            ids = ids + self.parts[part]
-        return ids
-
-    def _from_words(self, text: bytes) -> np.ndarray:
-        """The ids of ``text``, whose A-Z are lower-cased."""
-        words = text.split()
-        for word in [w for w in set(words) if w not in self.places]:
-            self.places[word] = len(self.places)
-            self.ids.extend(self._word(word))
-            self.starts.append(len(self.ids))
-        at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        return self.tokenizer.encode(part, add_special_tokens=False).ids
+
+    def _learn(self, parts: list[str]) -> np.ndarray:
+        """Where the ids of each part are kept."""
+        for part in parts:
+            if part not in self.places:
+                self.places[part] = len(self.places)
+                self.ids.extend(self._part(part))
+                self.starts.append(len(self.ids))
+        return np.fromiter(map(self.places.__getitem__, parts), np.int64, len(parts))
+
+    def _from_words(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each of ``texts``, whose A-Z are lower-cased."""
+        lists = pc.ascii_split_whitespace(texts)
+        words = lists.flatten().dictionary_encode()
+        heads, ends = pc.extract_regex(words.dictionary, self._ENDED).flatten()
+        parts = pa.concat_arrays([pc.coalesce(heads, words.dictionary), ends.fill_null("")]).dictionary_encode()
+        places = self._learn(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
+        # Each distinct word's ids, then those of the texts.
+        at = places[parts.indices.to_numpy()].reshape(2, -1).T
         starts = np.frombuffer(self.starts, np.int64)
-        first, sizes = starts[at], starts[at + 1] - starts[at]
-        before = np.cumsum(sizes) - sizes
-        found = np.repeat(first - before, sizes) + np.arange(sizes.sum())
-        return np.frombuffer(self.ids, np.uint32)[found] if len(found) else np.zeros(0, np.uint32)
+        sizes = starts[at + 1] - starts[at]
+        known = _runs(np.frombuffer(self.ids, np.uint32), starts[at].ravel(), sizes.ravel())
+        sizes, at = sizes.sum(axis=1), words.indices.to_numpy()
+        found = _runs(known, (np.cumsum(sizes) - sizes)[at], sizes[at])
+        bounds = np.append(0, np.cumsum(sizes[at]))[lists.offsets.to_numpy()]
+        return [found[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; none for null."""
+        # A copy, not fill_null: lower-casing a slice of a longer array gives broken strings.
+        texts = pc.if_else(texts.is_valid(), texts.cast(pa.large_string()), "")
+        if not self.by_word:
+            return [self._whole(t) for t in texts.to_pylist()]
+        if len(self.places) > REMEMBERED_WORDS:
+            self._forget()
+        lower = pc.ascii_lower(texts)  # a special token in other letters must not become one as a word
+        special = np.zeros(len(texts), bool)
+        for token in self.special:
+            special |= pc.match_substring(lower, token).to_numpy(zero_copy_only=False)
+        found = self._from_words(pc.if_else(pa.array(special), "", lower))
+        for i in np.flatnonzero(special):
+            found[i] = self._whole(texts[int(i)].as_py())
+        return found
 
     def encode(self, text: bytes | None) -> np.ndarray:
         """The ids of UTF-8 ``text``; none for null."""
-        if not text:
-            return np.zeros(0, np.uint32)
-        lower = text.lower()  # a special token in other letters must not become one as a word
-        if not self.by_word or any(s in lower for s in self.special):
-            return self._whole(text.decode())
-        if len(self.places) > REMEMBERED_WORDS:
-            self._forget()
-        return self._from_words(lower)
+        return self.encode_all(pa.array([text], pa.large_binary()))[0]
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
@@ -188,8 +210,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -
             return pa.RecordBatch.from_arrays(columns, names=["part", "segment", "start", "docs", "doc_ends", "codes"])
 
         for batch in batches:
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary()), strict=True):
-                held.append(np.append(encoder.encode(text.as_py()), np.uint32(end_id)))
+            runs = (batch.column(1).slice(a, b - a) for a, b, *_ in pieces(batch.column(1), PIECE_BYTES))
+            encoded = chain.from_iterable(map(encoder.encode_all, runs))
+            for name, ids in zip(batch.column(0).to_pylist(), encoded, strict=True):
+                held.append(np.append(ids, np.uint32(end_id)))
                 size += len(held[-1])
                 names.append(name)
                 ends.append(size)

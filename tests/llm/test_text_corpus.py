@@ -9,6 +9,7 @@ import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -195,6 +196,18 @@ def test_token_ids_equal_the_tokenizers():
         assert encoder.encode(text.encode()).tolist() == want, text
 
 
+def test_words_are_encoded_once_whatever_ends_them():
+    encoder = token_codes.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder._forget()
+    words = ["the", "straße", "Été", "corpus", "x", "don't"]
+    texts = pa.array(["left out", None, "", *(f" {w}{a}{b}\n{w}" for w in words for a in ".,;:!?" for b in ")]*-"), "a <|EndOfText|> b"])
+    got = encoder.encode_all(texts[1:])
+    want = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts[1:].to_pylist()]
+    assert [ids.tolist() for ids in got] == want
+    # Five words, 24 endings, the word that holds an apostrophe alone and with each of them, and nothing.
+    assert len(encoder.places) <= 5 + 24 + 25 + 1
+
+
 def test_token_codes(spark, docs, none, rows, scratch):
     from tokenizers import Tokenizer
 
