@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from itertools import count as count_from
 
@@ -50,11 +51,16 @@ class Vocabulary:
         ids = [i for i in every if not (m.is_byte(i) or m.is_control(i) or m.is_unknown(i) or m.is_unused(i))]
         pieces = [m.id_to_piece(i) for i in ids]
         self.longest = max(map(len, pieces))
-        hashes = np.array([self._hash(p) for p in pieces], np.uint64)
+        beginnings = [self._hashes(p) for p in pieces]
+        hashes = np.array([b[-1] for b in beginnings], np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(ids, np.int32)[order]
-        self.may_be = np.zeros(1 << 20, bool)
-        self.may_be[self.hashes >> np.uint64(44)] = True
+        # Pieces by the first bits of their hashes: where they stand, and the most that share these bits.
+        shared = np.bincount((self.hashes >> np.uint64(44)).astype(np.int64), minlength=1 << 20)
+        self.may_be, self.most, self.places = shared > 0, int(shared.max()), (np.cumsum(shared) - shared).astype(np.int32)
+        # The same bits of what longer pieces begin with.
+        self.goes_on = np.zeros(1 << 20, bool)
+        self.goes_on[np.array([h >> 44 for b in beginnings for h in b[:-1]], np.int64)] = True
         self.logs = np.full(m.vocab_size(), -2 * np.log(m.vocab_size()))
         self.logs[ids] = -np.log(2 - np.array([m.get_score(i) for i in ids]))
         self.bytes = {m.id_to_piece(i): i for i in every if m.is_byte(i)}
@@ -63,23 +69,32 @@ class Vocabulary:
         self.surfaces = np.frombuffer(b"".join(surfaces), np.uint8)
         self.surface_sizes = np.array([len(x) for x in surfaces])
         self.surface_starts = np.cumsum(self.surface_sizes) - self.surface_sizes
-        # The byte pieces of ASCII characters; -2 for what takes several, or the unknown piece.
-        self.single = np.array([self.bytes.get(f"<0x{b:02X}>", -2) for b in range(128)] + [-2], np.int32)
+        # The pieces of single characters up to U+FFFF, or the byte pieces of ASCII ones; -2 for what takes several.
+        self.single = np.full((1 << 16) + 1, -2, np.int32)
+        self.single[:128] = [self.bytes.get(f"<0x{b:02X}>", -2) for b in range(128)]
+        for i, p in zip(ids, pieces, strict=True):
+            if len(p) == 1 and ord(p) < 1 << 16:
+                self.single[ord(p)] = i
 
     @staticmethod
-    def _hash(piece: str) -> int:
-        value = 0
+    def _hashes(piece: str) -> list[int]:
+        """The hashes of the piece's first character, its first two, and so on up to the whole piece."""
+        base, value, values = int(HASH_BASE), 0, []
         for c in piece:
-            value = (value * int(HASH_BASE) + ord(c) + 1) % (1 << 64)
-        return value
+            value = (value + ord(c) + 1) * base & 0xFFFFFFFFFFFFFFFF
+            values.append(value)
+        return values
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Piece ids, or -1."""
         found = np.full(len(hashes), -1, np.int32)
-        maybe = np.flatnonzero(self.may_be[hashes >> np.uint64(44)])
-        at = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), len(self.hashes) - 1)
-        hit = self.hashes[at] == hashes[maybe]
-        found[maybe[hit]] = self.ids[at[hit]]
+        bits = (hashes >> np.uint64(44)).view(np.int64)
+        maybe = np.flatnonzero(self.may_be[bits])
+        at = self.places[bits[maybe]]
+        for _ in range(self.most):
+            hit = self.hashes[at] == hashes[maybe]
+            found[maybe[hit]] = self.ids[at[hit]]
+            maybe, at = maybe[~hit], np.minimum(at[~hit] + 1, len(self.hashes) - 1)
         return found
 
     def decode(self, ids: np.ndarray) -> str:
@@ -97,6 +112,12 @@ class Vocabulary:
         return [self.bytes[f"<0x{b:02X}>"] for b in character.encode()]
 
 
+@lru_cache(maxsize=1)
+def _vocabulary(model_path: str) -> Vocabulary:
+    """The model's vocabulary, which a worker keeps for its next tasks."""
+    return Vocabulary(model_path)
+
+
 class Lattice:
     """All paths through some distinct units: nodes are places in them, each unit ending in a last one.
 
@@ -111,48 +132,61 @@ class Lattice:
         codes = np.frombuffer(self.text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64) + np.uint64(1)
         n = len(codes)
         self.left = np.repeat(self.starts + sizes, sizes + 1) - np.arange(n)
-        nodes, found = np.flatnonzero(self.left), []
-        hashes = np.zeros(len(nodes), np.uint64)
+        # All nodes that have edges; the few bytes of a distance make this sort a quick one.
+        distance = self.left.astype(np.min_scalar_type(self.left.max()))
+        nodes = np.argsort(distance, kind="stable")[len(units) :]
+        distance = distance[nodes]
+        rows, found = np.arange(len(nodes)), []
+        counts, hashes = np.zeros(len(nodes), np.int64), np.zeros(len(nodes), np.uint64)
         for size in range(1, vocabulary.longest + 1):
-            hashes = hashes * HASH_BASE + codes[nodes + size - 1]
-            ids = vocabulary.find(hashes)
+            begins = nodes[rows]
+            hashes = (hashes + codes[begins + size - 1]) * HASH_BASE
             if size == 1:
-                ids[ids == -1] = vocabulary.single[np.minimum(codes[nodes[ids == -1]] - np.uint64(1), np.uint64(128))]
+                characters = codes[begins] - np.uint64(1)
+                ids = vocabulary.single[np.minimum(characters, np.uint64(1 << 16)).view(np.int64)]
+                rare = np.flatnonzero(characters >> np.uint64(16))
+                ids[rare] = np.where((known := vocabulary.find(hashes[rare])) == -1, -2, known)
+            else:
+                ids = vocabulary.find(hashes)
             hit = np.flatnonzero(ids != -1)
-            found.append((nodes[hit], np.full(len(hit), size), ids[hit]))
-            longer = self.left[nodes] > size
-            nodes, hashes = nodes[longer], hashes[longer]
-        begins, steps, pieces = (np.concatenate(x) for x in zip(*reversed(found), strict=True))
-        distance = self.left[begins]
-        order = np.argsort(distance * n + begins, kind="stable")  # a node's longest pieces first: the likely ones
-        self.piece, distance, begins = pieces[order], distance[order], begins[order]
-        self.begin, self.end = begins, begins + steps[order]
-        new = np.flatnonzero(np.append(True, begins[1:] != begins[:-1]))
+            found.append((rows[hit], ids[hit]))
+            counts[rows[hit]] += 1
+            # Nodes farther from their unit's end than this stand last.
+            far = int(np.searchsorted(rows, np.searchsorted(distance, size, side="right")))
+            longer = np.flatnonzero(vocabulary.goes_on[(hashes[far:] >> np.uint64(44)).view(np.int64)]) + far
+            rows, hashes = rows[longer], hashes[longer]
+        firsts = np.cumsum(counts) - counts
+        self.begin, free = np.repeat(nodes, counts), firsts.copy()
+        self.piece, self.end = np.zeros(len(self.begin), np.int32), self.begin.copy()
+        for size, (rows, ids) in reversed([*enumerate(found, 1)]):  # a node's longest pieces first: the likely ones
+            at = free[rows]
+            self.piece[at] = ids
+            self.end[at] += size
+            free[rows] += 1
         self.first, self.count = np.zeros(n, np.int64), np.zeros(n, np.int64)
-        self.first[begins[new]], self.count[begins[new]] = new, np.diff(np.append(new, len(begins)))
+        self.first[nodes], self.count[nodes] = firsts, counts
 
         # From the units' ends backwards: the log of the summed frequencies of all ways to the end.
         rest = np.zeros(n)
         self.log = np.append(vocabulary.logs, [2 * vocabulary.logs.min(), 0.0])[self.piece]
-        groups = np.flatnonzero(np.append(True, distance[1:] != distance[:-1]))
-        for a, b in zip(groups, [*groups[1:], len(begins)], strict=True):
-            heads = new[np.searchsorted(new, a) : np.searchsorted(new, b)]
-            counts = self.count[begins[heads]]
+        groups = np.flatnonzero(np.diff(distance, prepend=0))
+        for i, j in zip(groups, [*groups[1:], len(nodes)], strict=True):
+            a, b = firsts[i], firsts[j - 1] + counts[j - 1]
             values = self.log[a:b] + rest[self.end[a:b]]
-            top = np.maximum.reduceat(values, heads - a)
-            total = top + np.log(np.add.reduceat(np.exp(values - np.repeat(top, counts)), heads - a))
-            rest[begins[heads]] = total
-            self.log[a:b] = values - np.repeat(total, counts)
+            top = np.maximum.reduceat(values, firsts[i:j] - a)
+            total = top + np.log(np.add.reduceat(np.exp(values - np.repeat(top, counts[i:j])), firsts[i:j] - a))
+            rest[nodes[i:j]] = total
+            self.log[a:b] = values - np.repeat(total, counts[i:j])
         # The chance of a node's edges up to each one.
-        sums = np.cumsum(np.exp(self.log))
-        before = np.append(0.0, sums)[new]
-        self.upto = sums - np.repeat(before, self.count[begins[new]])
-        self.last = np.append(new[1:], len(begins)) - 1
+        self.chance = np.exp(self.log)
+        sums = np.cumsum(self.chance)
+        self.upto = sums - np.repeat(np.append(0.0, sums)[firsts], counts)
+        self.last = np.zeros(len(sums), bool)
+        self.last[firsts + counts - 1] = True
         self.upto[self.last] = 1.0
-        self.last = np.bincount(self.last, minlength=len(begins)).astype(bool)
         # The log of the chance of a node's other edges; only a node's single edge has none.
         self.other = np.log(np.maximum(-np.expm1(self.log), 1e-300))
-        self.other[self.count[begins] == 1] = -np.inf
+        self.other[firsts[counts == 1]] = -np.inf
 
     def walk(self, nodes: np.ndarray, seeds: np.ndarray, places: np.ndarray, sample: int) -> tuple[np.ndarray, np.ndarray]:
         """Random ways from each node to its unit's end: the walker and edge of each step, in order."""
@@ -171,8 +205,7 @@ class Lattice:
             steps.append((walkers, edges))
             lengths[walkers] += 1
             # What a draw tells beyond the edge taken is as good as a new draw, for a few turns.
-            chances = np.exp(self.log[edges])
-            draws = np.clip((draws - self.upto[edges]) / chances + 1, 0.0, 1 - 2.0**-53)
+            draws = np.clip((draws - self.upto[edges]) / self.chance[edges] + 1, 0.0, 1 - 2.0**-53)
             nodes = self.end[edges]
             on = np.flatnonzero(self.left[nodes])
             walkers, nodes, draws, turn = walkers[on], nodes[on], draws[on], turn + 1
@@ -303,7 +336,7 @@ def sample_segmentations(docs: DataFrame, model_path: str, count: int = 2, id_co
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(model_path)
+        vocabulary = _vocabulary(model_path)
         for batch in batches:
             sizes = np.cumsum([len(t.as_buffer()) if t.is_valid else 0 for t in batch.column(1).cast(pa.large_binary())])
             cuts = np.flatnonzero(np.diff(sizes // PIECE_BYTES)) + 1

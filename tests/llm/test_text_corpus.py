@@ -251,6 +251,18 @@ def test_sampled_pieces(docs, none, rows):
     assert abs(sum(shares.values()) - 1) < 0.05
 
 
+def test_pieces_are_looked_up_only_where_one_goes_on(monkeypatch):
+    vocabulary = piece_sampling.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    looked, find = [], vocabulary.find
+    monkeypatch.setattr(vocabulary, "find", lambda hashes: looked.append(len(hashes)) or find(hashes))
+    text = "qxzjkvw" * 100
+    lattice = piece_sampling.Lattice([text], vocabulary)
+    assert sum(looked) < 4 * len(text)
+    pieces = {vocabulary.model.id_to_piece(i) for i in range(vocabulary.model.vocab_size())}
+    spans = {(a, b) for a in range(len(text)) for b in range(a + 1, a + 17) if b <= len(text) and (b == a + 1 or text[a:b] in pieces)}
+    assert set(zip(lattice.begin.tolist(), lattice.end.tolist(), strict=True)) == spans
+
+
 def test_decoding_equals_the_models():
     rng = random.Random(12)
     vocabulary = piece_sampling.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
